@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelwise.jobs.common import quarantine_dir, report_dir, run_name, table_dir
 from barrelwise.operators import commodities as dim_ops
 from barrelwise.operators import prices as ops
 from barrelwise.plans import price_reports
+from barrelwise.sources import sinks
+from barrelwise.sources.price_store import read_price_series, write_price_series
 from barrelwise.sources.tables import Tables
 
 AS_OF = ops.DEFAULT_AS_OF
@@ -24,11 +27,27 @@ def _dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dim_ops.current_dimension(Tables(spark, folder).energy_commodities)
 
 
-def load_price_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed price_series rows (see :mod:`barrelwise.jobs.storage` for the persisted load)."""
+def _series(spark: SparkSession, folder: str) -> DataFrame:
     return ops.load_price_series(Tables(spark, folder).price_landing)
 
 
+def price_series_dir(spark: SparkSession, folder: str) -> str:
+    return table_dir(spark, folder, "price_series")
+
+
+def load_price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed rows into the typed price_series table, partitioned by month.
+
+    Rejected rows go to the quarantine with their reason.  The load replaces the
+    whole table, so a rerun over the same input changes nothing.
+    """
+    landing = Tables(spark, folder).price_landing
+    sinks.write_table(ops.rejected_prices(landing), quarantine_dir(spark, folder, "price_landing"))
+    path = price_series_dir(spark, folder)
+    write_price_series(ops.load_price_series(landing), path)
+    return read_price_series(spark, path)
+
+
 def select_prices(spark: SparkSession, folder: str,
                   commodities: Sequence[str] = ops.SCORED_CODES, days: int = 30,
                   as_of: dt.date | str = AS_OF) -> DataFrame:
@@ -88,7 +107,7 @@ def price_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.source_spread(load_price_series(spark, folder))
+    return ops.source_spread(_series(spark, folder))
 
 
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +122,7 @@ def market_features(spark: SparkSession, folder: str,
 
 
 def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:
-    series = load_price_series(spark, folder).select(
+    series = _series(spark, folder).select(
         "commodity_code", "price_date", "source", "price_value")
     return dim_ops.enrich_commodity(series, _dimension(spark, folder))
 
@@ -112,3 +131,28 @@ def price_dashboard(spark: SparkSession, folder: str, as_of: dt.date | str = AS_
     """The price dashboard, also registered as the SQL view ``price_dashboard``."""
     report = price_reports.price_dashboard(_daily(spark, folder), _dimension(spark, folder), as_of)
     return price_reports.register_view(report, "price_dashboard")
+
+
+def price_snapshot(spark: SparkSession, folder: str,
+                   commodities: Sequence[str] = ops.SCORED_CODES, days: int = 30,
+                   as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Snapshot per requested code, persisted under the report's output prefix."""
+    names = dim_ops.names_with_fallback(_dimension(spark, folder))
+    report = ops.price_snapshot(_daily(spark, folder), names, commodities, days, as_of)
+    path = report_dir(spark, folder, "price_snapshot",
+                      run_name("-".join(commodities), days, ops.as_date(as_of).isoformat()))
+    return sinks.persist(report, path)
+
+
+def export_price_report(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF,
+                        run: str | None = None) -> DataFrame:
+    """Write the price dashboard as CSV with a header under a per-report prefix.
+
+    The rows are read back from the written files; a rerun with the same run
+    name replaces them.
+    """
+    report = price_reports.price_dashboard(_daily(spark, folder), _dimension(spark, folder), as_of)
+    name = run or run_name("as_of", ops.as_date(as_of).isoformat())
+    path = report_dir(spark, folder, "price_dashboard_csv", name)
+    back = sinks.write_csv_report(report, path)
+    return back.orderBy(F.col("latest_price").desc_nulls_last(), F.col("commodity_code"))
