@@ -43,6 +43,34 @@ def exact_round(decimal_value: Column, scale: int) -> Column:
     return F.round(decimal_value, scale).cast("double")
 
 
+# Scale used for exact ratios: inputs keep 6 decimals, quotients about 17.
+RATIO_DECIMAL = "decimal(20,6)"
+
+
+def exact_ratio_round(numerator: Column, denominator: Column, scale: int,
+                      factor: int = 1) -> Column:
+    """numerator / denominator x factor rounded half-up, computed on decimal values.
+
+    The operands are taken at their decimal value (a price of 39.17 is exactly
+    39.17), so a quotient that is exactly on a half rounds up instead of
+    landing on whichever side the binary double falls.  Falls back to double
+    arithmetic when an operand does not fit the decimal type.  Callers guard
+    against a zero denominator.
+    """
+    n, d = numerator.try_cast(RATIO_DECIMAL), denominator.try_cast(RATIO_DECIMAL)
+    exact = F.round(n / d * F.lit(factor), scale).cast("double")
+    approx = F.round(numerator / denominator * float(factor), scale)
+    return F.when(n.isNotNull() & d.isNotNull(), exact).otherwise(approx)
+
+
+def exact_pct_change(price: Column, base: Column, scale: int = 2) -> Column:
+    """(price - base) / base x 100 rounded half-up on decimal values."""
+    p, b = price.try_cast(RATIO_DECIMAL), base.try_cast(RATIO_DECIMAL)
+    exact = F.round((p - b) / b * F.lit(100), scale).cast("double")
+    approx = F.round((price - base) / base * 100.0, scale)
+    return F.when(p.isNotNull() & b.isNotNull(), exact).otherwise(approx)
+
+
 def is_finite(c: Column | str) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     c = col(c)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import round_half_up, strip_underscores
+from barrelwise.functions.columns import as_exact, exact_ratio_round, exact_round, strip_underscores
 from barrelwise.sources.schemas import BALANCE_MEASURES
 
 BALANCE_COLUMNS = ("commodity_code", "period", "date", *BALANCE_MEASURES)
@@ -60,18 +60,29 @@ def view_drawdown_risk() -> Column:
     return risk_class(cov)
 
 
+def exact_implied_balance() -> Column:
+    """Implied balance in exact decimal arithmetic on the measures' decimal values."""
+    p, c, i, e = (as_exact(m) for m in ("production_mbd", "consumption_mbd", "imports_mbd",
+                                         "exports_mbd"))
+    return p - c + i - e
+
+
 def balance_vs_4w_avg() -> Column:
-    """Implied balance minus the mean balance of the code's previous 28 days."""
+    """Implied balance minus the mean balance of the code's previous 28 days.
+
+    Computed on exact decimals so a difference ending on a half rounds up; the
+    range frame covers dates [d - 28, d - 1] per commodity.
+    """
     w = (Window.partitionBy("commodity_code").orderBy(F.unix_date("date"))
          .rangeBetween(-TREND_LOOKBACK_DAYS, -1))
-    mean = F.coalesce(F.avg("__bal").over(w), F.lit(0.0))
-    return F.when(F.col("__bal").isNotNull(), round_half_up(F.col("__bal") - mean, 2))
+    mean = F.coalesce(F.avg("__bal").over(w), F.lit(0).cast("decimal(38,14)"))
+    return F.when(F.col("__bal").isNotNull(), exact_round(F.col("__bal") - mean, 2))
 
 
 def with_trend(balances: DataFrame) -> DataFrame:
-    return (balances.withColumn("__bal", implied_balance())
+    return (balances.withColumn("__bal", exact_implied_balance())
             .withColumn("balance_vs_4w_avg_mbd", balance_vs_4w_avg())
-            .withColumn("implied_balance_mbd", F.col("__bal")).drop("__bal"))
+            .withColumn("implied_balance_mbd", implied_balance()).drop("__bal"))
 
 
 def latest_periods(balances: DataFrame, k: int = 52) -> DataFrame:
@@ -111,7 +122,7 @@ def supply_demand_fundamentals(balances: DataFrame, names: DataFrame) -> DataFra
     ``names`` holds one ``commodity_code, commodity_name`` row per code.
     """
     rounded_cov = F.when(F.col("consumption_mbd") > 0,
-                         round_half_up(F.col("inventory_mmbl") / F.col("consumption_mbd"), 1)) \
+                         exact_ratio_round(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
         .otherwise(F.lit(0.0))
     rows = (with_trend(balances)
             .withColumn("inventory_coverage_days", rounded_cov)
@@ -155,12 +166,12 @@ def conform_balances(balances: DataFrame) -> tuple[DataFrame, DataFrame]:
 def balance_records(conformed: DataFrame) -> DataFrame:
     """Conformed balances as JSON records with their derived fields."""
     cov = F.when(F.col("consumption_mbd") > 0,
-                 round_half_up(F.col("inventory_mmbl") / F.col("consumption_mbd"), 1)) \
+                 exact_ratio_round(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
         .otherwise(F.lit(0.0))
     record = F.to_json(F.struct(
         "commodity_code", "period", F.date_format("date", "yyyy-MM-dd").alias("date"),
         *BALANCE_MEASURES,
-        round_half_up(implied_balance(), 2).alias("implied_balance_mbd"),
+        exact_round(exact_implied_balance(), 2).alias("implied_balance_mbd"),
         cov.alias("inventory_coverage_days"),
         drawdown_risk().alias("drawdown_risk")))
     return conformed.select("commodity_code", "date", record.alias("record"))

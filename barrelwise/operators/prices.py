@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelwise.functions.columns import (
-    as_exact, exact_round, is_finite, round_half_up, strict_iso_date)
+    as_exact, exact_pct_change, exact_round, is_finite, round_half_up, strict_iso_date)
 
 # Commodities the scheduled jobs price and score by default.
 SCORED_CODES = ("WTI", "BRENT", "HH", "RBOB", "HO")
@@ -147,7 +147,7 @@ def up_to(daily: DataFrame, as_of: dt.date | str | None) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _pct_change(price: Column, base: Column) -> Column:
-    return F.when(base > 0, round_half_up((price - base) / base * 100.0, 2))
+    return F.when(base > 0, exact_pct_change(price, base, 2))
 
 
 def return_pct_column(n: int = 30) -> Column:
@@ -287,7 +287,7 @@ def anchored_return(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
         F.min(F.when(in_range, F.struct("price_date", "price_value"))).alias("base"))
     latest = F.col("latest.price_value")
     base = F.col("base.price_value")
-    ret = F.when((latest > 0) & (base > 0), round_half_up((latest - base) / base * 100.0, 2)) \
+    ret = F.when((latest > 0) & (base > 0), exact_pct_change(latest, base, 2)) \
         .otherwise(F.lit(0.0))
     return agg.select("commodity_code", latest.alias("latest_price"), base.alias("base_price"),
                       ret.alias("return_30d_pct"))
