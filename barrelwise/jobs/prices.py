@@ -19,8 +19,12 @@ from barrelwise.sources.tables import Tables
 AS_OF = ops.DEFAULT_AS_OF
 
 
-def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.daily_prices(Tables(spark, folder).price_landing)
+def _daily(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
+           days: int | None = None) -> DataFrame:
+    """Daily prices; with ``as_of`` (and ``days``) the scan reads only that window."""
+    end = ops.as_date(as_of) if as_of is not None else None
+    start = end - dt.timedelta(days=days) if end is not None and days is not None else None
+    return ops.daily_prices(Tables(spark, folder).price_landing, start, end)
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def load_price_series(spark: SparkSession, folder: str) -> DataFrame:
 def select_prices(spark: SparkSession, folder: str,
                   commodities: Sequence[str] = ops.SCORED_CODES, days: int = 30,
                   as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.select_prices(_daily(spark, folder), commodities, days, as_of) \
+    return ops.select_prices(_daily(spark, folder, as_of, days), commodities, days, as_of) \
         .select("commodity_code", "price_date", "price_value", "source")
 
 
@@ -72,34 +76,34 @@ def price_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lagged_returns(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.lagged_returns(_daily(spark, folder), as_of)
+    return ops.lagged_returns(_daily(spark, folder, as_of, 30), as_of)
 
 
 def price_stats(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.price_stats(_daily(spark, folder), as_of)
+    return ops.price_stats(_daily(spark, folder, as_of, 30), as_of)
 
 
 def latest_day_returns(spark: SparkSession, folder: str,
                        as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.latest_day_returns(_daily(spark, folder), as_of)
+    return ops.latest_day_returns(_daily(spark, folder, as_of, 30), as_of)
 
 
 def level_volatility(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.level_volatility(_daily(spark, folder), as_of)
+    return ops.level_volatility(_daily(spark, folder, as_of, 25), as_of)
 
 
 def anchored_return(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.anchored_return(_daily(spark, folder), as_of)
+    return ops.anchored_return(_daily(spark, folder, as_of), as_of)
 
 
 def series_summary(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     codes = Tables(spark, folder).energy_commodities.select(
         F.trim("code").alias("commodity_code"))
-    return ops.series_summary(_daily(spark, folder), codes, as_of)
+    return ops.series_summary(_daily(spark, folder, as_of), codes, as_of)
 
 
 def stale_series(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    return ops.stale_series(_daily(spark, folder), as_of)
+    return ops.stale_series(_daily(spark, folder, as_of), as_of)
 
 
 def price_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +122,7 @@ def market_features(spark: SparkSession, folder: str,
                     codes: Sequence[str] = ops.SCORED_CODES,
                     as_of: dt.date | str = AS_OF) -> DataFrame:
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "commodity_code string")
-    return ops.market_features(_daily(spark, folder), requested, as_of)
+    return ops.market_features(_daily(spark, folder, as_of), requested, as_of)
 
 
 def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +133,8 @@ def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_dashboard(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """The price dashboard, also registered as the SQL view ``price_dashboard``."""
-    report = price_reports.price_dashboard(_daily(spark, folder), _dimension(spark, folder), as_of)
+    report = price_reports.price_dashboard(_daily(spark, folder, as_of, 30),
+                                           _dimension(spark, folder), as_of)
     return price_reports.register_view(report, "price_dashboard")
 
 
@@ -138,7 +143,8 @@ def price_snapshot(spark: SparkSession, folder: str,
                    as_of: dt.date | str = AS_OF) -> DataFrame:
     """Snapshot per requested code, persisted under the report's output prefix."""
     names = dim_ops.names_with_fallback(_dimension(spark, folder))
-    report = ops.price_snapshot(_daily(spark, folder), names, commodities, days, as_of)
+    report = ops.price_snapshot(_daily(spark, folder, as_of, days), names, commodities, days,
+                                as_of)
     path = report_dir(spark, folder, "price_snapshot",
                       run_name("-".join(commodities), days, ops.as_date(as_of).isoformat()))
     return sinks.persist(report, path)
@@ -151,7 +157,8 @@ def export_price_report(spark: SparkSession, folder: str, as_of: dt.date | str =
     The rows are read back from the written files; a rerun with the same run
     name replaces them.
     """
-    report = price_reports.price_dashboard(_daily(spark, folder), _dimension(spark, folder), as_of)
+    report = price_reports.price_dashboard(_daily(spark, folder, as_of, 30),
+                                           _dimension(spark, folder), as_of)
     name = run or run_name("as_of", ops.as_date(as_of).isoformat())
     path = report_dir(spark, folder, "price_dashboard_csv", name)
     back = sinks.write_csv_report(report, path)

@@ -112,9 +112,31 @@ def daily_from_accepted(accepted: DataFrame) -> DataFrame:
                     F.col("w.source").alias("source")))
 
 
-def daily_prices(landing: DataFrame) -> DataFrame:
-    """Landed rows -> one daily price per commodity and date."""
-    return daily_from_accepted(accepted_prices(landing))
+def landed_in_range(landing: DataFrame, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Keep landed rows whose date text can fall in [start, end].
+
+    A valid date is fixed-width yyyy-MM-dd text, so it orders as a string the
+    way it orders as a date; this plain string range therefore drops no row the
+    exact date filter keeps, and Parquet can use it to skip row groups.
+    """
+    cond = None
+    if start is not None:
+        cond = F.col("price_date") >= F.lit(start.isoformat())
+    if end is not None:
+        upper = F.col("price_date") <= F.lit(end.isoformat())
+        cond = upper if cond is None else cond & upper
+    return landing if cond is None else landing.filter(cond)
+
+
+def daily_prices(landing: DataFrame, start: dt.date | None = None,
+                 end: dt.date | None = None) -> DataFrame:
+    """Landed rows -> one daily price per commodity and date.
+
+    ``start`` and ``end`` only narrow the scan; callers still apply their exact
+    date window to the result.
+    """
+    return daily_from_accepted(accepted_prices(landed_in_range(landing, start, end)))
 
 
 def daily_from_series(series: DataFrame) -> DataFrame:
@@ -218,6 +240,45 @@ def lagged_returns(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
 # Per-commodity aggregates
 # ---------------------------------------------------------------------------
 
+def _window_summary(daily: DataFrame, as_of: dt.date | str, days: int) -> DataFrame:
+    """Per code over [as_of - days, as_of]: statistics plus its last row with returns.
+
+    One shuffle by code feeds both the lag window and the aggregate; the global
+    newest date is a one-row aggregate broadcast onto the per-code rows.
+    """
+    window = select_prices(daily, None, days, as_of)
+    w = by_code()
+    lagged = window.select(
+        "commodity_code", "price_date", "price_value",
+        _pct_change(F.col("price_value"), F.lag("price_value", 1).over(w)).alias("r1"),
+        _pct_change(F.col("price_value"), F.lag("price_value", 20).over(w)).alias("r20"))
+    agg = lagged.groupBy("commodity_code").agg(
+        F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"),
+        F.avg(as_exact("price_value")).alias("mean_exact"),
+        F.avg("price_value").alias("mean"),
+        F.stddev_samp("price_value").alias("sd"),
+        F.max(F.struct("price_date", "price_value", "r1", "r20")).alias("last"))
+    return agg.crossJoin(F.broadcast(global_latest_date(window)))
+
+
+def _stats_columns() -> list[Column]:
+    cv = (F.when(~(F.coalesce(F.col("sd"), F.lit(0.0)) > 0), F.lit(0.0))
+          .when(F.col("mean") == 0, F.lit(None).cast("double"))
+          .otherwise(round_half_up(F.col("sd") / F.col("mean") * 100.0, 2)))
+    return ["commodity_code", "first_date", "last_date",
+            F.coalesce(exact_round(F.col("mean_exact"), 2), round_half_up("mean", 2))
+            .alias("avg_price_30d"),
+            round_half_up("sd", 2).alias("std_dev_30d"),
+            cv.alias("coefficient_of_variation_pct")]
+
+
+def _returns_on_global_date() -> list[Column]:
+    """A code has a row on the global newest date exactly when it is its last row."""
+    on_g = F.col("last.price_date") == F.col("global_latest_date")
+    return [F.when(on_g, F.col("last.r1")).alias("daily_return_pct"),
+            F.when(on_g, F.col("last.r20")).alias("return_20d_pct")]
+
+
 def price_stats(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """First/last date, mean, sample deviation and coefficient of variation per code."""
     window = select_prices(daily, None, days, as_of)
@@ -226,14 +287,7 @@ def price_stats(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: in
         F.avg(as_exact("price_value")).alias("mean_exact"),
         F.avg("price_value").alias("mean"),
         F.stddev_samp("price_value").alias("sd"))
-    cv = (F.when(~(F.coalesce(F.col("sd"), F.lit(0.0)) > 0), F.lit(0.0))
-          .when(F.col("mean") == 0, F.lit(None).cast("double"))
-          .otherwise(round_half_up(F.col("sd") / F.col("mean") * 100.0, 2)))
-    return agg.select(
-        "commodity_code", "first_date", "last_date",
-        F.coalesce(exact_round(F.col("mean_exact"), 2), round_half_up("mean", 2)).alias("avg_price_30d"),
-        round_half_up("sd", 2).alias("std_dev_30d"),
-        cv.alias("coefficient_of_variation_pct"))
+    return agg.select(*_stats_columns())
 
 
 def global_latest_date(daily: DataFrame) -> DataFrame:
@@ -245,25 +299,19 @@ def latest_day_returns(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
                        days: int = 30) -> DataFrame:
     """price_stats plus the returns of each code's row on the globally newest date.
 
-    A stale series (no row on that date) gets NULL returns.  The newest date is a
-    one-row aggregate, so joining it is a broadcast of a single row.
+    A stale series (no row on that date) gets NULL returns.
     """
-    stats = price_stats(daily, as_of, days)
-    window = select_prices(daily, None, days, as_of)
-    g = global_latest_date(window)
-    on_g = (lagged_returns(daily, as_of, days)
-            .join(F.broadcast(g), F.col("price_date") == F.col("global_latest_date"))
-            .select("commodity_code", "daily_return_pct", "return_20d_pct"))
-    return stats.join(on_g, "commodity_code", "left")
+    return _window_summary(daily, as_of, days).select(*_stats_columns(),
+                                                      *_returns_on_global_date())
 
 
-def latest_in_window(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
-                     days: int = 30) -> DataFrame:
-    window = select_prices(daily, None, days, as_of)
-    return (window.groupBy("commodity_code")
-            .agg(F.max(F.struct("price_date", "price_value")).alias("l"))
-            .select("commodity_code", F.col("l.price_value").alias("latest_price"),
-                    F.col("l.price_date").alias("latest_date")))
+def window_report(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                  days: int = 30) -> DataFrame:
+    """latest_day_returns plus each code's latest price and date in the window."""
+    return _window_summary(daily, as_of, days).select(
+        *_stats_columns(), *_returns_on_global_date(),
+        F.col("last.price_value").alias("latest_price"),
+        F.col("last.price_date").alias("latest_date"))
 
 
 def level_volatility(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,

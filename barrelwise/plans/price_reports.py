@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.operators.commodities import enrich_commodity
-from barrelwise.operators.prices import DEFAULT_AS_OF, latest_day_returns, latest_in_window
+from barrelwise.operators.prices import DEFAULT_AS_OF, window_report
 
 PRICE_DASHBOARD_COLUMNS = (
     "commodity_code", "commodity_name", "energy_type", "latest_price", "unit", "avg_price_30d",
@@ -23,9 +23,7 @@ def price_dashboard(daily: DataFrame, dimension: DataFrame,
     Commodities with no price in the window are absent.  Ordered by latest price
     descending (NULLs last), then code.
     """
-    stats = latest_day_returns(daily, as_of, days)
-    latest = latest_in_window(daily, as_of, days)
-    rows = enrich_commodity(stats.join(latest, "commodity_code", "left"), dimension)
+    rows = enrich_commodity(window_report(daily, as_of, days), dimension)
     return (rows.select(*PRICE_DASHBOARD_COLUMNS)
             .orderBy(F.col("latest_price").desc_nulls_last(), F.col("commodity_code")))
 
