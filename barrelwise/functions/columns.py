@@ -109,17 +109,20 @@ def number_status(text: Column | str) -> Column:
 
 
 def strict_iso_date(text: Column | str) -> Column:
-    """Date from text written exactly yyyy-MM-dd, else NULL."""
+    """Date from text written exactly yyyy-MM-dd, else NULL.
+
+    The pattern fixes the layout; the cast then rejects impossible dates such as
+    2026-02-30.  A plain cast is several times cheaper than a formatted parse.
+    """
     t = col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def iso_date_or_month(text: Column | str) -> Column:
     """yyyy-MM-dd as that date, yyyy-MM as the first day of the month, else NULL."""
     t = col(text)
-    return (F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-            .when(t.rlike(ISO_MONTH_PATTERN),
-                  F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd")))
+    return (F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
+            .when(t.rlike(ISO_MONTH_PATTERN), F.concat(t, F.lit("-01")).try_cast("date")))
 
 
 def utc_date(ts: Column | str) -> Column:
