@@ -68,3 +68,26 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, name):
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
     assert normalise(got) == normalise(expected)
+
+
+def _desc(value):
+    return (value is None, -(value or 0))
+
+
+ORDERED_REPORTS = {
+    "price_dashboard": lambda r: (*_desc(r["latest_price"]), r["commodity_code"]),
+    "export_price_report": lambda r: (*_desc(r["latest_price"]), r["commodity_code"]),
+    "supply_demand_fundamentals": lambda r: (r["commodity_code"], -r["date"].toordinal()),
+    "infrastructure_disruption": lambda r: (not r["is_disrupted"], *_desc(r["estimated_offline_bpd"]),
+                                            r["asset_type"], r["asset_id"]),
+    "pipe_metrics": lambda r: (not r["is_disrupted"], *_desc(r["utilization_pct"]), r["pipeline_id"]),
+    "refinery_metrics": lambda r: (*_desc(r["estimated_offline_bpd"]), r["refinery_id"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED_REPORTS))
+def test_report_rows_come_in_report_order(spark, data_root, name):
+    rows = job(name)(spark, os.path.join(data_root, "odd")).collect()
+    keys = [ORDERED_REPORTS[name](r) for r in rows]
+    assert len(rows) > 1
+    assert keys == sorted(keys)
