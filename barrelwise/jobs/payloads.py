@@ -45,20 +45,24 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the days present in this run are replaced, so rerunning the same input
     leaves the landed files and counts unchanged, and an empty day writes
-    nothing.  Counts are read back from the landed files.
+    nothing.  Each day is written as one file set by the task that owns it (a
+    day of payload deliveries is bounded by the number of series fetched).
+    Counts are read back from the landed files for the days this input covers.
     """
     t = Tables(spark, folder)
     accepted, _ = ops.eia_price_rows(t.eia_payloads, t.energy_commodities)
     day = utc_date("ingested_at")
-    rows = accepted.select(*LANDED_COLUMNS,
-                           F.date_format(day, "yyyy").alias("year"),
-                           F.date_format(day, "MM").alias("month"),
-                           F.date_format(day, "dd").alias("day"))
+    rows = (accepted.select(*LANDED_COLUMNS,
+                            F.date_format(day, "yyyy").alias("year"),
+                            F.date_format(day, "MM").alias("month"),
+                            F.date_format(day, "dd").alias("day"))
+            .repartition("year", "month", "day"))
     root = landing_root(spark, folder)
     sinks.write_json_lines(rows, root, ["year", "month", "day"])
     landed = (spark.read.schema("commodity_code string, year string, month string, day string")
               .option("basePath", root).json(root))
-    touched = rows.select(F.make_date("year", "month", "day").alias("ingest_date")).distinct()
+    touched = (t.eia_payloads.filter(ops.usable_daily_payload())
+               .select(utc_date("fetched_at").alias("ingest_date")).distinct())
     counts = (landed.groupBy(F.make_date("year", "month", "day").alias("ingest_date"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("records_written")))
     return counts.join(touched, "ingest_date", "left_semi")

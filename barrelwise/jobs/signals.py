@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, run_name, table_dir)
 from barrelwise.operators import narrative, scoring
-from barrelwise.operators.prices import DEFAULT_AS_OF, SCORED_CODES, daily_prices
+from barrelwise.operators.prices import DEFAULT_AS_OF, SCORED_CODES, as_date, daily_prices
 from barrelwise.plans import signal_run as plan
 from barrelwise.session import job_dir
 from barrelwise.sources import sinks
@@ -96,7 +96,8 @@ def append_signals(spark: SparkSession, folder: str, run_id: str = "candidates")
 def derive_signal_features(spark: SparkSession, folder: str,
                            as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    features = plan.derive_signal_features(daily_prices(t.price_landing), t.supply_demand_balance,
+    daily = daily_prices(t.price_landing, None, as_date(as_of))
+    features = plan.derive_signal_features(daily, t.supply_demand_balance,
                                            plan.codes_frame(spark), as_of)
     return features.select(*plan.FEATURE_COLUMNS)
 
@@ -112,7 +113,8 @@ def signal_run(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
     """
     t = Tables(spark, folder)
     run = run_name("run", run_at.strftime("%Y%m%dT%H%M%S"))
-    rows = plan.narrated_run(daily_prices(t.price_landing), t.supply_demand_balance,
+    rows = plan.narrated_run(daily_prices(t.price_landing, None, as_date(as_of)),
+                             t.supply_demand_balance,
                              plan.codes_frame(spark, codes), as_of, run_at, client_factory)
     narrated = sinks.persist(rows, job_dir(spark, folder, "runs", "signal_run", f"run={run}"))
     sinks.persist_run(plan.appendable(narrated), table_dir(spark, folder, "signals"), run)
@@ -121,8 +123,7 @@ def signal_run(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
 
 def _feature_signals_with_context(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    signals = scoring.generate_signals(t.signal_features).join(
-        t.signal_features.select("feature_id", "return_30d", "volatility"), "feature_id")
+    signals = scoring.generate_signals(t.signal_features, keep=("return_30d", "volatility"))
     return plan.price_as_of(daily_prices(t.price_landing), signals)
 
 

@@ -343,14 +343,17 @@ def anchored_return(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
 
 def series_summary(daily: DataFrame, dimension_codes: DataFrame,
                    as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
-    """Points and newest price per code, including dimension codes without prices."""
+    """Points and newest price per code, including dimension codes without prices.
+
+    A full outer join of the per-code aggregate with the distinct dimension
+    codes keeps both sides to one scan each.
+    """
     rows = up_to(daily, as_of)
     per_code = rows.groupBy("commodity_code").agg(
         F.count(F.lit(1)).alias("points"),
         F.max(F.struct("price_date", "price_value", "source")).alias("l"))
-    codes = dimension_codes.select("commodity_code").union(
-        per_code.select("commodity_code")).distinct()
-    return (codes.join(per_code, "commodity_code", "left")
+    codes = dimension_codes.select("commodity_code").distinct()
+    return (per_code.join(codes, "commodity_code", "full")
             .select("commodity_code", F.lit("daily").alias("frequency"),
                     F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
                     F.col("l.price_date").alias("latest_date"),
@@ -470,13 +473,26 @@ def price_snapshot(daily: DataFrame, names: DataFrame,
 
 
 def market_features(daily: DataFrame, codes: DataFrame,
-                    as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Latest price, anchored return and level volatility for every requested code."""
-    anchored = anchored_return(daily, as_of)
-    vol = level_volatility(daily, as_of)
-    return (codes.join(anchored, "commodity_code", "left")
-            .join(vol, "commodity_code", "left")
-            .select("commodity_code", "latest_price",
-                    F.coalesce("return_30d_pct", F.lit(0.0)).alias("return_30d_pct"),
-                    F.coalesce("annualized_volatility_pct", F.lit(0.0))
+                    as_of: dt.date | str = DEFAULT_AS_OF, lookback_days: int = 35,
+                    volatility_days: int = 25) -> DataFrame:
+    """Latest price, anchored return and level volatility for every requested code.
+
+    Both figures come out of one aggregate per code, so prices are read once.
+    """
+    as_of = as_date(as_of)
+    anchor = F.lit(as_of - dt.timedelta(days=lookback_days))
+    vol_start = F.lit(as_of - dt.timedelta(days=volatility_days))
+    rows = up_to(daily, as_of).join(codes, "commodity_code", "left_semi")
+    agg = rows.groupBy("commodity_code").agg(
+        F.max(F.struct("price_date", "price_value")).alias("latest"),
+        F.min(F.when(F.col("price_date") >= anchor, F.struct("price_date", "price_value")))
+        .alias("base"),
+        F.stddev_samp(F.when(F.col("price_date") >= vol_start, F.col("price_value"))).alias("sd"))
+    latest = F.col("latest.price_value")
+    base = F.col("base.price_value")
+    ret = F.when((latest > 0) & (base > 0), exact_pct_change(latest, base, 2))
+    return (codes.join(agg, "commodity_code", "left")
+            .select("commodity_code", latest.alias("latest_price"),
+                    F.coalesce(ret, F.lit(0.0)).alias("return_30d_pct"),
+                    round_half_up(F.coalesce(F.col("sd"), F.lit(0.0)) * ANNUALISE, 2)
                     .alias("annualized_volatility_pct")))

@@ -150,14 +150,17 @@ def with_signal(features: DataFrame, use_overrides: bool = True) -> DataFrame:
             .withColumn("signal_rating", signal_rating(F.col("composite_score"))))
 
 
-def generate_signals(features: DataFrame) -> DataFrame:
-    """One full signal per feature row: components (with overrides), composite, rating."""
+def generate_signals(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One full signal per feature row: components (with overrides), composite, rating.
+
+    ``keep`` names feature columns to carry along after the signal columns.
+    """
     signal_id = F.concat(F.col("commodity_code"), F.lit("_"),
                          F.date_format("as_of", "yyyyMMdd"), F.lit("_"),
                          F.col("feature_id").cast("string"))
     return with_signal(features).select(
         "feature_id", signal_id.alias("signal_id"), "commodity_code", "as_of", *COMPONENTS,
-        "composite_score", "signal_rating")
+        "composite_score", "signal_rating", *keep)
 
 
 def signal_records(signals: DataFrame) -> DataFrame:

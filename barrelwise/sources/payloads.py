@@ -26,6 +26,11 @@ def _usable_response(frequencies: tuple[str, ...]) -> Column:
             & F.col("response.error").isNull())
 
 
+def usable_daily_payload() -> Column:
+    """A daily payload with a response and no error."""
+    return _usable_response(("daily",))
+
+
 def _elements(payloads: DataFrame, frequencies: tuple[str, ...]) -> DataFrame:
     """One row per data element of the usable payloads, position counted from 1."""
     return (payloads.filter(_usable_response(frequencies))
