@@ -26,9 +26,20 @@ def with_month(series: DataFrame) -> DataFrame:
     return series.withColumn(MONTH, F.date_format("price_date", "yyyy-MM"))
 
 
+def clustered_by_month(series: DataFrame) -> DataFrame:
+    """Range-partition rows by (month, commodity, date) before a partitioned write.
+
+    Each task then holds a contiguous slice of one month, so the write makes
+    about one file per task instead of one per task and month, files come out
+    sorted for row-group skipping, and a commodity that dominates a month is
+    still split across tasks by date.  Adaptive execution coalesces the ranges.
+    """
+    return with_month(series).repartitionByRange(MONTH, "commodity_code", "price_date")
+
+
 def write_price_series(series: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write price_series partitioned by month of price_date."""
-    sinks.write_table(with_month(series), path, [MONTH], dynamic=dynamic)
+    sinks.write_table(clustered_by_month(series), path, [MONTH], dynamic=dynamic)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +67,6 @@ def upsert_price_series(batch_series: DataFrame, path: str, staging: str) -> Non
     stored = read_stored(spark, path).join(months, MONTH, "left_semi")
     merged = newest_delivery(stored.select(*PRICE_SERIES_COLUMNS)
                              .unionByName(batch.select(*PRICE_SERIES_COLUMNS)))
-    sinks.write_table(with_month(merged), staging, [MONTH])
+    sinks.write_table(clustered_by_month(merged), staging, [MONTH])
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
     sinks.write_table(staged, path, [MONTH], dynamic=True)
