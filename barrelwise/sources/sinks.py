@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +48,17 @@ def persist_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace the ``run_id`` partition of a history table; return that run's rows.
 
     Appending through a run partition makes each run land exactly once: running
-    the same run again replaces its rows instead of adding a copy.
+    the same run again replaces its rows instead of adding a copy.  A run with
+    no rows writes nothing and returns no rows.
     """
     write_table(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"], dynamic=True)
-    return (df.sparkSession.read.schema(df.schema).parquet(f"{path}/run_id={run_id}"))
+    spark = df.sparkSession
+    stored_schema = T.StructType([*df.schema.fields, T.StructField("run_id", T.StringType())])
+    try:
+        stored = spark.read.schema(stored_schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], df.schema)
+    return stored.filter(F.col("run_id") == run_id).drop("run_id")
 
 
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
