@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     root = resources.files("barrelwise.jobs") / "sql"
     return {p.name[:-4]: p.read_text(encoding="utf-8")

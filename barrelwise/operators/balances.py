@@ -22,7 +22,7 @@ RISK_LADDER = ((20.0, "Critical"), (30.0, "Low"), (50.0, "Adequate"))
 RISK_OTHERWISE = "Comfortable"
 # Coverage the fundamentals view assigns when consumption is not positive.
 NO_CONSUMPTION_COVERAGE = 999.0
-# Days before a week that feed its four-week reference mean.
+# Days before a week that feed its trailing four-week mean.
 TREND_LOOKBACK_DAYS = 28
 
 

@@ -3,7 +3,7 @@
 Only :func:`enrich_narratives` runs Python on executors: ``mapInPandas`` hands
 each task an Arrow batch of prompts, and one model client per task answers them
 with bounded retries.  The client is injected as a zero-argument factory so the
-executors build it themselves (nothing unpicklable crosses from the driver).
+executors build it themselves (nothing unpicklable crosses from the Spark driver).
 """
 
 from __future__ import annotations

@@ -12,10 +12,10 @@ import pytest
 
 from barrelwise.jobs import (balances, commodities, infrastructure, payloads, prices, quality,
                              signals)
-from barrelwise.jobs.reference_sql import reference_sql
+from barrelwise.jobs.sql_statements import sql_statements
 
 JOB_MODULES = (prices, balances, infrastructure, payloads, quality, signals, commodities)
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 def job(name):
@@ -61,7 +61,7 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_sql(spark, data_root, folder_name, name):
+def test_job_matches_its_sql_statement(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
     expected = duck(folder, STATEMENTS[name])
     got = job(name)(spark, folder).toPandas()
