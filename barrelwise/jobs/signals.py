@@ -160,3 +160,23 @@ def model_usage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_requests(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.conversation_requests(Tables(spark, folder).conversations)
+
+
+OUTCOME_COLUMNS = ("feature_id", "signal_id", "commodity_code", "as_of", "signal_rating",
+                   "composite_score", "base_date", "base_price", "outcome_date", "outcome_price",
+                   "forward_return_pct")
+
+
+def signal_outcomes(spark: SparkSession, folder: str, horizon: int = plan.OUTCOME_HORIZON
+                    ) -> DataFrame:
+    """Each scored feature row with the price move over the next ``horizon`` observations."""
+    t = Tables(spark, folder)
+    signals = scoring.generate_signals(t.signal_features)
+    return plan.signal_outcomes(daily_prices(t.price_landing), signals, horizon) \
+        .select(*OUTCOME_COLUMNS)
+
+
+def rating_performance(spark: SparkSession, folder: str, horizon: int = plan.OUTCOME_HORIZON
+                       ) -> DataFrame:
+    """How each rating's signals moved afterwards: counts, mean return, share that rose."""
+    return plan.rating_performance(signal_outcomes(spark, folder, horizon))

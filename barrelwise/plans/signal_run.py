@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import utc_compact_stamp
+from barrelwise.functions.columns import exact_pct_change, utc_compact_stamp
 from barrelwise.operators import balances as bal
 from barrelwise.operators import narrative, scoring
 from barrelwise.operators.prices import (
@@ -132,20 +132,68 @@ def appendable(rows: DataFrame) -> DataFrame:
             .select(*SIGNAL_RUN_COLUMNS[:-1]))
 
 
-def price_as_of(daily: DataFrame, requests: DataFrame) -> DataFrame:
-    """Latest daily price on or before each request's ``as_of``, per commodity.
+def in_force_by_day(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Repeat each dated row for every day on which it is its commodity's latest row.
 
-    An as-of join expressed as an equi-join: each price is spread over the days
-    until the next price (and the last one up to the newest requested date), so
-    the dense side grows with the calendar, never with the number of requests,
-    and the request side joins on (code, day) like any fact table.
+    The last row of a commodity stays in force up to the newest requested
+    ``as_of``.  The result grows with the calendar, never with the number of
+    requests, and adds an ``as_of`` column to join requests on (code, day).
     """
     end = requests.agg(F.max("as_of").alias("__end"))
     nxt = F.lead("price_date", 1).over(Window.partitionBy("commodity_code").orderBy("price_date"))
-    spans = (daily.select("commodity_code", "price_date", "price_value")
-             .withColumn("__next", nxt).crossJoin(F.broadcast(end))
+    spans = (rows.withColumn("__next", nxt).crossJoin(F.broadcast(end))
              .withColumn("__stop", F.coalesce(F.date_sub("__next", 1),
                                               F.greatest("price_date", "__end"))))
-    dense = spans.select("commodity_code", F.explode(F.sequence("price_date", "__stop"))
-                         .alias("as_of"), F.col("price_value").alias("context_price"))
-    return requests.join(dense, ["commodity_code", "as_of"], "left")
+    return (spans.withColumn("as_of", F.explode(F.sequence("price_date", "__stop")))
+            .drop("__next", "__end", "__stop"))
+
+
+def price_as_of(daily: DataFrame, requests: DataFrame) -> DataFrame:
+    """Latest daily price on or before each request's ``as_of``, per commodity.
+
+    An as-of join expressed as an equi-join on (code, day) against
+    :func:`in_force_by_day`; a hot (code, day) on the request side is split by
+    adaptive skew-join handling, while the dense side has one row per key.
+    """
+    dense = in_force_by_day(daily.select("commodity_code", "price_date", "price_value"), requests)
+    return requests.join(dense.select("commodity_code", "as_of",
+                                      F.col("price_value").alias("context_price")),
+                         ["commodity_code", "as_of"], "left")
+
+
+OUTCOME_HORIZON = 20
+
+
+def price_path(daily: DataFrame, horizon: int = OUTCOME_HORIZON) -> DataFrame:
+    """Each daily price with the price ``horizon`` observations later (NULL at the end)."""
+    w = Window.partitionBy("commodity_code").orderBy("price_date")
+    return daily.select("commodity_code", "price_date", "price_value",
+                        F.lead("price_date", horizon).over(w).alias("outcome_date"),
+                        F.lead("price_value", horizon).over(w).alias("outcome_price"))
+
+
+def signal_outcomes(daily: DataFrame, signals: DataFrame,
+                    horizon: int = OUTCOME_HORIZON) -> DataFrame:
+    """Each signal with the price in force on its as_of date and ``horizon`` rows later.
+
+    The base is the commodity's latest price on or before ``as_of``; the outcome
+    is the price ``horizon`` observations after the base.
+    """
+    dense = in_force_by_day(price_path(daily, horizon), signals).select(
+        "commodity_code", "as_of", F.col("price_date").alias("base_date"),
+        F.col("price_value").alias("base_price"), "outcome_date", "outcome_price")
+    joined = signals.join(dense, ["commodity_code", "as_of"], "left")
+    ret = F.when(F.col("base_price") > 0,
+                 exact_pct_change(F.col("outcome_price"), F.col("base_price"), 2))
+    return joined.withColumn("forward_return_pct", ret)
+
+
+def rating_performance(outcomes: DataFrame) -> DataFrame:
+    """Per rating: signals, signals with an outcome, mean forward return, share that rose."""
+    has = F.col("forward_return_pct").isNotNull()
+    return outcomes.groupBy("signal_rating").agg(
+        F.count(F.lit(1)).cast("bigint").alias("signals"),
+        F.count_if(has).cast("bigint").alias("with_outcome"),
+        F.round(F.avg("forward_return_pct"), 2).alias("mean_forward_return_pct"),
+        F.round(F.count_if(F.col("forward_return_pct") > 0) * 100.0
+                / F.nullif(F.count_if(has), F.lit(0)), 2).alias("rose_pct"))

@@ -160,3 +160,34 @@ def test_signal_features_match_a_brute_force_restatement(spark, data_root):
         assert close(util, r["utilization_pct"], 1e-9), code
         assert close(days, r["inventory_days"], 1e-9), code
         assert r["month"] == 12
+
+
+def test_signal_outcomes_match_a_brute_force_lookup(spark, data_root):
+    folder = folder_of(data_root)
+    t = Tables(spark, folder)
+    daily = price_ops.daily_prices(t.price_landing).toPandas()
+    got = {r["feature_id"]: r for r in signals.signal_outcomes(spark, folder).collect()}
+    features = t.signal_features.select("feature_id", "commodity_code", "as_of").toPandas()
+    by_code = {c: g.sort_values("price_date").reset_index(drop=True)
+               for c, g in daily.groupby("commodity_code")}
+    checked = 0
+    for f in features.itertuples(index=False):
+        r = got[f.feature_id]
+        series = by_code.get(f.commodity_code)
+        before = None if series is None else series[series.price_date <= f.as_of]
+        if before is None or before.empty:
+            assert r["base_price"] is None and r["forward_return_pct"] is None
+            continue
+        i = before.index[-1]
+        assert r["base_date"] == series.price_date[i] and r["base_price"] == series.price_value[i]
+        if i + 20 < len(series):
+            base, out = series.price_value[i], series.price_value[i + 20]
+            assert r["outcome_price"] == out
+            expected = round((out - base) / base * 100, 2) if base > 0 else None
+            assert close(expected, r["forward_return_pct"], 0.011)
+            checked += 1
+        else:
+            assert r["outcome_price"] is None
+    assert checked > 0
+    perf = {r["signal_rating"]: r for r in signals.rating_performance(spark, folder).collect()}
+    assert sum(r["signals"] for r in perf.values()) == len(features)
