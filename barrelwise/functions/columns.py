@@ -77,11 +77,6 @@ def is_finite(c: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def finite_or_null(c: Column | str) -> Column:
-    c = col(c)
-    return F.when(is_finite(c), c)
-
-
 def parse_number(text: Column | str) -> Column:
     """Trimmed text parsed as a finite decimal or exponent number, else NULL.
 
