@@ -45,8 +45,8 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the days present in this run are replaced, so rerunning the same input
     leaves the landed files and counts unchanged, and an empty day writes
-    nothing.  Each day is written as one file set by the task that owns it (a
-    day of payload deliveries is bounded by the number of series fetched).
+    nothing.  Rows are rebalanced by day before the write, so each task writes
+    one day (adaptive execution splits an unusually large day).
     Counts are read back from the landed files for the days this input covers.
     """
     t = Tables(spark, folder)
@@ -56,7 +56,7 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
                             F.date_format(day, "yyyy").alias("year"),
                             F.date_format(day, "MM").alias("month"),
                             F.date_format(day, "dd").alias("day"))
-            .repartition("year", "month", "day"))
+            .hint("rebalance", "year", "month", "day"))
     root = landing_root(spark, folder)
     sinks.write_json_lines(rows, root, ["year", "month", "day"])
     landed = (spark.read.schema("commodity_code string, year string, month string, day string")

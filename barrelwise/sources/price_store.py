@@ -27,14 +27,16 @@ def with_month(series: DataFrame) -> DataFrame:
 
 
 def clustered_by_month(series: DataFrame) -> DataFrame:
-    """Range-partition rows by (month, commodity, date) before a partitioned write.
+    """Rebalance rows by month before a partitioned write, sorted by code and date.
 
-    Each task then holds a contiguous slice of one month, so the write makes
-    about one file per task instead of one per task and month, files come out
-    sorted for row-group skipping, and a commodity that dominates a month is
-    still split across tasks by date.  Adaptive execution coalesces the ranges.
+    Each task then holds rows of one month, so the write makes about one file
+    per task instead of one per task and month.  The rebalance shuffle lets
+    adaptive execution split a month that is too large and merge small ones,
+    without the sampling pass a range partitioning would need; the sort makes
+    Parquet statistics on code and date useful for skipping.
     """
-    return with_month(series).repartitionByRange(MONTH, "commodity_code", "price_date")
+    return (with_month(series).hint("rebalance", MONTH)
+            .sortWithinPartitions(MONTH, "commodity_code", "price_date"))
 
 
 def write_price_series(series: DataFrame, path: str, dynamic: bool = False) -> None:
