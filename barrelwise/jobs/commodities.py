@@ -15,3 +15,9 @@ def conform_commodities(spark: SparkSession, folder: str) -> DataFrame:
     dimension, quarantine = ops.conform_commodities(Tables(spark, folder).energy_commodities)
     sinks.write_table(quarantine, quarantine_dir(spark, folder, "energy_commodities"))
     return sinks.persist(dimension, table_dir(spark, folder, "energy_commodities"))
+
+
+def export_commodity_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The conformed commodity dimension serialised as JSON records."""
+    dimension, _ = ops.conform_commodities(Tables(spark, folder).energy_commodities)
+    return ops.commodity_records(dimension)

@@ -101,3 +101,10 @@ def conform_refineries(spark: SparkSession, folder: str) -> DataFrame:
     accepted, quarantine = ops.conform_refineries(_refineries(spark, folder))
     sinks.write_table(quarantine, quarantine_dir(spark, folder, "refineries"))
     return sinks.persist(accepted, table_dir(spark, folder, "refineries"))
+
+
+def export_asset_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed pipelines and refineries serialised with their derived fields."""
+    pipes, _ = ops.conform_pipes(_pipes(spark, folder))
+    refineries, _ = ops.conform_refineries(_refineries(spark, folder))
+    return ops.asset_records(pipes, refineries)

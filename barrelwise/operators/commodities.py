@@ -106,3 +106,12 @@ def conform_commodities(commodities: DataFrame) -> tuple[DataFrame, DataFrame]:
     seeds = seeded_commodities(spark)
     missing = seeds.join(best.select("code"), "code", "left_anti")
     return best.unionByName(missing), quarantine
+
+
+def commodity_records(dimension: DataFrame) -> DataFrame:
+    """Conformed commodity rows as JSON records, update time as ISO text in UTC."""
+    record = F.to_json(F.struct(
+        "commodity_id", "code", "name", "energy_type", "current_price", "unit", "eia_series_id",
+        "updated_at"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+                        "ignoreNullFields": "false"})
+    return dimension.select("code", record.alias("record"))

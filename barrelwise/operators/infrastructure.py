@@ -270,3 +270,27 @@ def derive_ids(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
     r = refineries.select(F.lit("Refinery").alias("asset_type"), "name", rid.alias("asset_id"),
                           rflag.alias("derived"))
     return p.unionByName(r)
+
+
+def asset_records(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
+    """Conformed pipelines and refineries as JSON records with their derived fields.
+
+    A record carries utilisation as 0.0 when capacity is not positive (reports
+    leave it NULL), the disruption flag, and for refineries throughput and
+    offline capacity; output is (asset_type, asset_id, record).
+    """
+    util = F.when(F.col("capacity_bpd") > 0,
+                  exact_ratio_round(F.col("current_flow_bpd"), F.col("capacity_bpd"), 1, 100)) \
+        .otherwise(F.lit(0.0))
+    p = pipes.select(
+        F.lit("Pipeline").alias("asset_type"), F.col("pipeline_id").alias("asset_id"),
+        F.to_json(F.struct(*PIPE_COLUMNS[:-1], F.col("countries").alias("countries_crossed"),
+                           util.alias("utilization_pct"),
+                           pipe_is_disrupted().alias("is_disrupted"))).alias("record"))
+    r = refineries.select(
+        F.lit("Refinery").alias("asset_type"), F.col("refinery_id").alias("asset_id"),
+        F.to_json(F.struct(
+            "refinery_id", "name", "region", "country", "capacity_bpd", "utilization_pct",
+            "status", "crude_type", "throughput_bpd",
+            refinery_offline(F.col("throughput_bpd")).alias("offline_bpd"))).alias("record"))
+    return p.unionByName(r)

@@ -138,3 +138,13 @@ def test_conformed_ids_and_countries(spark):
     assert quarantine.count() == 1
     ids = infra.derive_ids(df, refineries(spark, [])).select("asset_id", "derived").collect()
     assert ("PIPE_New_Line_1", True) in [(r[0], r[1]) for r in ids]
+
+
+def test_asset_records_carry_derived_fields(spark):
+    import json
+    p, _ = infra.conform_pipes(pipes(spark, [(0.0, 5.0, "Operational"), (200.0, 50.0, "Shutdown")]))
+    r, _ = infra.conform_refineries(refineries(spark, [(1000.0, 90.0, "Operating")]))
+    recs = {row["asset_id"]: json.loads(row["record"]) for row in infra.asset_records(p, r).collect()}
+    assert recs["P0"]["utilization_pct"] == 0.0 and recs["P0"]["countries_crossed"] == []
+    assert recs["P1"]["utilization_pct"] == 25.0 and recs["P1"]["is_disrupted"] is True
+    assert (recs["R0"]["throughput_bpd"], recs["R0"]["offline_bpd"]) == (900.0, 100.0)
