@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -34,9 +33,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def ramp(code: str, n: int, start: float = 70.0, step: float = 0.5,
-         newest: dt.date = dt.date(2026, 12, 31)) -> list[tuple]:
-    """A daily series whose i-th newest point is start + step * i."""
-    return [(code, newest - dt.timedelta(days=i), start + step * i) for i in range(n)]

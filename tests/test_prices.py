@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.operators import prices as ops
 from barrelwise.sources.schemas import PRICE_LANDING
-from tests.conftest import ramp
+from tests.series import ramp
 
 DAILY = "commodity_code string, price_date date, price_value double"
 TS = dt.datetime(2027, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
