@@ -57,7 +57,7 @@ def read_price_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_price_series(batch_series: DataFrame, path: str, staging: str) -> None:
-    """Merge a batch (already one row per key) into the stored table.
+    """Merge a batch of accepted rows (repeats allowed) into the stored table.
 
     Only the months present in the batch are read and rewritten; the stored
     side is pruned by a semi join on the partition column, which Spark turns

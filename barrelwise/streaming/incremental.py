@@ -64,7 +64,7 @@ def price_upsert_handler(table: str, staging: str, quarantine: str
                         .select("commodity_code", "commodity_name",
                                 F.col("parsed_date").alias("price_date"), "price_value",
                                 "source", "ingested_at"))
-            upsert_price_series(price_ops.newest_delivery(accepted), table, staging)
+            upsert_price_series(accepted, table, staging)
         finally:
             tagged.unpersist()
     return handle
