@@ -44,12 +44,18 @@ def write_price_series(series: DataFrame, path: str, dynamic: bool = False) -> N
     sinks.write_table(clustered_by_month(series), path, [MONTH], dynamic=dynamic)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows with their month column; empty when the table does not exist yet."""
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """Stored rows with their month column, or None when nothing is stored yet."""
     try:
         return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], STORED_SCHEMA)
+        return None
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows with their month column; empty when the table does not exist yet."""
+    stored = stored_table(spark, path)
+    return stored if stored is not None else spark.createDataFrame([], STORED_SCHEMA)
 
 
 def read_price_series(spark: SparkSession, path: str) -> DataFrame:
@@ -61,14 +67,19 @@ def upsert_price_series(batch_series: DataFrame, path: str, staging: str) -> Non
 
     Only the months present in the batch are read and rewritten; the stored
     side is pruned by a semi join on the partition column, which Spark turns
-    into dynamic partition pruning of the scan.
+    into dynamic partition pruning of the scan.  The merged months are staged
+    first because a job cannot overwrite the files it is reading; with nothing
+    stored yet the batch is written directly.
     """
     spark = batch_series.sparkSession
-    batch = with_month(batch_series)
-    months = batch.select(MONTH).distinct()
-    stored = read_stored(spark, path).join(months, MONTH, "left_semi")
-    merged = newest_delivery(stored.select(*PRICE_SERIES_COLUMNS)
-                             .unionByName(batch.select(*PRICE_SERIES_COLUMNS)))
+    batch = with_month(batch_series).select(*PRICE_SERIES_COLUMNS)
+    stored = stored_table(spark, path)
+    if stored is None:
+        write_price_series(newest_delivery(batch), path, dynamic=True)
+        return
+    months = with_month(batch_series).select(MONTH).distinct()
+    current = stored.join(months, MONTH, "left_semi").select(*PRICE_SERIES_COLUMNS)
+    merged = newest_delivery(current.unionByName(batch))
     sinks.write_table(clustered_by_month(merged), staging, [MONTH])
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
     sinks.write_table(staged, path, [MONTH], dynamic=True)

@@ -56,17 +56,10 @@ def price_upsert_handler(table: str, staging: str, quarantine: str
                          ) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler merging landed price rows into price_series."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = price_ops.classify_landed_prices(batch).persist()
-        try:
-            write_batch_partition(tagged.filter(F.col("reject_reason").isNotNull())
-                                  .drop("parsed_date"), quarantine, batch_id)
-            accepted = (tagged.filter(F.col("reject_reason").isNull())
-                        .select("commodity_code", "commodity_name",
-                                F.col("parsed_date").alias("price_date"), "price_value",
-                                "source", "ingested_at"))
-            upsert_price_series(accepted, table, staging)
-        finally:
-            tagged.unpersist()
+        # A batch is a set of immutable files; reading it once per output is
+        # cheaper than caching it and gives the same rows on a replay.
+        write_batch_partition(price_ops.rejected_prices(batch), quarantine, batch_id)
+        upsert_price_series(price_ops.accepted_prices(batch), table, staging)
     return handle
 
 
@@ -101,16 +94,9 @@ def stream_payload_rows(spark: SparkSession, source_dir: str, commodities: DataF
     rows_dir, quarantine_dir = f"{out_dir}/rows", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = payloads.classify_eia_elements(batch, commodities).persist()
-        try:
-            write_batch_partition(tagged.filter(F.col("reject_reason").isNull())
-                                  .select(*payloads.EIA_ROW_COLUMNS), rows_dir, batch_id)
-            write_batch_partition(tagged.filter(F.col("reject_reason").isNotNull())
-                                  .select("payload_id", "position", "commodity_code",
-                                          "price_date", "raw_value", "reject_reason"),
-                                  quarantine_dir, batch_id)
-        finally:
-            tagged.unpersist()
+        accepted, rejected = payloads.eia_price_rows(batch, commodities)
+        write_batch_partition(accepted, rows_dir, batch_id)
+        write_batch_partition(rejected, quarantine_dir, batch_id)
 
     run_until_caught_up(stream, handle, f"{out_dir}/checkpoint", "stream_payload_rows")
     try:
@@ -139,23 +125,18 @@ def incremental_signals(spark: SparkSession, source_dir: str, balances: DataFram
     upsert = price_upsert_handler(table, f"{work_dir}/staging", f"{work_dir}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert(batch, batch_id)
-            touched = (batch.select(F.trim("commodity_code").alias("commodity_code"))
-                       .filter(F.col("commodity_code").isin(list(SCORED_CODES))).distinct())
-            newest = batch.agg(F.max("ingested_at").alias("t")).first()
-            if newest is None or newest["t"] is None:
-                return
-            run_at = newest["t"]
-            series = read_price_series(spark, table)
-            rows = plan.narrated_run(price_ops.daily_from_series(series), balances, touched,
-                                     as_of, run_at, client_factory)
-            run = f"batch-{batch_id}"
-            narrated = sinks.persist(rows, f"{work_dir}/runs/run={run}")
-            sinks.persist_run(plan.appendable(narrated), signals_dir, run)
-        finally:
-            batch.unpersist()
+        upsert(batch, batch_id)
+        touched = (batch.select(F.trim("commodity_code").alias("commodity_code"))
+                   .filter(F.col("commodity_code").isin(list(SCORED_CODES))).distinct())
+        newest = batch.agg(F.max("ingested_at").alias("t")).first()
+        if newest is None or newest["t"] is None:
+            return
+        series = read_price_series(spark, table)
+        rows = plan.narrated_run(price_ops.daily_from_series(series), balances, touched,
+                                 as_of, newest["t"], client_factory)
+        run = f"batch-{batch_id}"
+        narrated = sinks.persist(rows, f"{work_dir}/runs/run={run}")
+        sinks.persist_run(plan.appendable(narrated), signals_dir, run)
 
     run_until_caught_up(file_stream(spark, source_dir, PRICE_LANDING, glob), handle,
                         f"{work_dir}/checkpoint", "incremental_signals")
