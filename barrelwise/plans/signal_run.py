@@ -64,8 +64,8 @@ def derive_signal_features(daily: DataFrame, balances: DataFrame, codes: DataFra
                            as_of: dt.date | str) -> DataFrame:
     """One feature row per requested code; NULL where history is missing."""
     as_of = as_date(as_of)
-    prices = latest_price_features(daily, as_of)
-    bals = latest_balance_features(balances, as_of)
+    prices = latest_price_features(daily.join(codes, "commodity_code", "left_semi"), as_of)
+    bals = latest_balance_features(balances.join(codes, "commodity_code", "left_semi"), as_of)
     return (codes.join(prices, "commodity_code", "left").join(bals, "commodity_code", "left")
             .select(*FEATURE_COLUMNS[:5], F.lit(as_of.month).alias("month"), "latest_price",
                     F.col("latest_price").isNotNull().alias("has_prices"),
