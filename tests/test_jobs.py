@@ -191,3 +191,79 @@ def test_signal_outcomes_match_a_brute_force_lookup(spark, data_root):
     assert checked > 0
     perf = {r["signal_rating"]: r for r in signals.rating_performance(spark, folder).collect()}
     assert sum(r["signals"] for r in perf.values()) == len(features)
+
+
+def brute_force_conform_pipes(rows):
+    """Plain Python restatement of the pipeline conformance rules."""
+    statuses = {"Operational", "Reduced Flow", "Shutdown", "Planned Maintenance", "Force Majeure"}
+    out = []
+    for r in set(rows):
+        pid, name, commodity, origin, dest, cap, flow, status, length, countries = r
+        pid, name, commodity, origin, dest = (v if v is not None else ""
+                                              for v in (pid, name, commodity, origin, dest))
+        cap, flow, length = (v if v is not None else 0.0 for v in (cap, flow, length))
+        status = status if status is not None else "Operational"
+        if status not in statuses:
+            continue
+        if pid == "":
+            pid = ("PIPE_" + name.replace(" ", "_")).strip("_")
+        try:
+            parsed = json.loads(countries) if countries is not None else None
+        except ValueError:
+            parsed = None
+        if not (isinstance(parsed, list) and all(isinstance(x, str) for x in parsed)):
+            parsed = []
+        out.append((pid, name, commodity, origin, dest, cap, flow, status, length, tuple(parsed)))
+    return sorted(out, key=str)
+
+
+def test_conform_pipes_matches_a_brute_force_restatement(spark, data_root):
+    from barrelwise.operators import infrastructure as infra_ops
+    t = Tables(spark, folder_of(data_root, "odd"))
+    raw = [tuple(r) for r in t.pipelines.collect()]
+    accepted, _ = infra_ops.conform_pipes(t.pipelines)
+    got = sorted(((*tuple(r)[:-1], tuple(r["countries"])) for r in accepted.collect()), key=str)
+    assert got == brute_force_conform_pipes(raw)
+
+
+def brute_force_quick(request_id, codes, util_text, days_text):
+    """Plain Python restatement of the quick scorer for one request."""
+    five = ("WTI", "BRENT", "HH", "RBOB", "HO")
+
+    def number(text, default, lo, hi):
+        if text is None:
+            return default, None
+        try:
+            value = float(text.strip())
+        except ValueError:
+            return None, "not numeric"
+        if math.isnan(value) or math.isinf(value):
+            return value, "not finite"
+        return value, None if lo <= value <= hi else "out of range"
+
+    u, u_bad = number(util_text, 92.0, 0, 100)
+    d, d_bad = number(days_text, 28.0, 0, 365)
+    out = {}
+    for code in dict.fromkeys(codes if codes is not None else five):
+        reason = u_bad or d_bad or (None if code in five else "bad code")
+        if reason:
+            out[(request_id, code)] = ("error", reason, None, None)
+            continue
+        sd = 50 + (30 if u > 95 else 20 if u > 90 else -15 if u < 75 else 0) \
+            + (20 if d < 25 else -10 if d > 60 else 0)
+        sd = min(max(sd, 0), 100)
+        out[(request_id, code)] = ("submitted", None, float(sd), round(0.3 * sd + 35, 2))
+    return out
+
+
+def test_quick_signals_match_a_brute_force_restatement(spark, data_root):
+    for name in ("odd", "sf0.01"):
+        t = Tables(spark, folder_of(data_root, name))
+        expected = {}
+        for r in t.score_requests.collect():
+            expected.update(brute_force_quick(r["request_id"], r["commodity_codes"],
+                                              r["utilization_pct"], r["inventory_days"]))
+        got = {(r["request_id"], r["commodity_code"]):
+               (r["status"], r["reject_reason"], r["supply_demand_score"], r["composite_score"])
+               for r in signals.quick_signals(spark, folder_of(data_root, name)).collect()}
+        assert got == expected
