@@ -267,3 +267,18 @@ def test_quick_signals_match_a_brute_force_restatement(spark, data_root):
                (r["status"], r["reject_reason"], r["supply_demand_score"], r["composite_score"])
                for r in signals.quick_signals(spark, folder_of(data_root, name)).collect()}
         assert got == expected
+
+
+def test_conversation_requests_match_a_brute_force_grouping(spark, data_root):
+    t = Tables(spark, folder_of(data_root, "odd"))
+    groups: dict[int, list] = {}
+    for r in t.conversations.collect():
+        groups.setdefault(r["conv_id"], []).append(
+            (r["turn"] is None, r["turn"] or 0, r["role"] is not None, r["role"] or "",
+             r["text"] if r["text"] is not None else ""))
+    expected = {cid: (len(rows), [(role if has_role else None, text)
+                                  for _, _, has_role, role, text in sorted(rows)])
+                for cid, rows in groups.items()}
+    got = {r["conv_id"]: (r["turns"], [(m["role"], m["content"][0]["text"]) for m in r["messages"]])
+           for r in signals.conversation_requests(spark, folder_of(data_root, "odd")).collect()}
+    assert got == expected
