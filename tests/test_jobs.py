@@ -282,3 +282,33 @@ def test_conversation_requests_match_a_brute_force_grouping(spark, data_root):
     got = {r["conv_id"]: (r["turns"], [(m["role"], m["content"][0]["text"]) for m in r["messages"]])
            for r in signals.conversation_requests(spark, folder_of(data_root, "odd")).collect()}
     assert got == expected
+
+
+def test_balance_records_round_trip_the_conformed_rows(spark, data_root):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from barrelwise.jobs import balances as balance_jobs
+
+    folder = folder_of(data_root, "odd")
+    conformed = {(r["commodity_code"], r["date"]): r
+                 for r in balance_jobs.conform_balances(spark, folder).collect()}
+    records = balance_jobs.export_balance_records(spark, folder).collect()
+    assert len(records) == len(conformed)
+    for rec in records:
+        row = conformed[(rec["commodity_code"], rec["date"])]
+        data = json.loads(rec["record"])
+        assert data["date"] == row["date"].isoformat() and data["period"] == row["period"]
+        implied = sum(Decimal(repr(row[c])) * s for c, s in (
+            ("production_mbd", 1), ("consumption_mbd", -1), ("imports_mbd", 1), ("exports_mbd", -1)))
+        assert data["implied_balance_mbd"] == float(implied.quantize(Decimal("0.01"), ROUND_HALF_UP))
+        c = row["consumption_mbd"]
+        cover = row["inventory_mmbl"] / c if c > 0 else 0.0
+        if c > 0:
+            exact = Decimal(repr(row["inventory_mmbl"])) / Decimal(repr(c))
+            assert data["inventory_coverage_days"] == float(exact.quantize(Decimal("0.1"), ROUND_HALF_UP))
+        else:
+            assert data["inventory_coverage_days"] == 0.0
+        risk = "Critical" if cover < 20 else "Low" if cover < 30 else "Adequate" if cover < 50 \
+            else "Comfortable"
+        assert data["drawdown_risk"] == risk
+        assert all(data[m] == row[m] for m in ("production_mbd", "utilization_pct"))
