@@ -46,8 +46,8 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
     Only the days present in this run are replaced, so rerunning the same input
     leaves the landed files and counts unchanged, and an empty day writes
     nothing.  Rows are rebalanced by day before the write, so each task writes
-    one day (adaptive execution splits an unusually large day).
-    Counts are read back from the landed files for the days this input covers.
+    one day (adaptive execution splits an unusually large day).  The counts
+    are those of the rows written, grouped by the same UTC day.
     """
     t = Tables(spark, folder)
     accepted, _ = ops.eia_price_rows(t.eia_payloads, t.energy_commodities)
@@ -59,10 +59,5 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
             .hint("rebalance", "year", "month", "day"))
     root = landing_root(spark, folder)
     sinks.write_json_lines(rows, root, ["year", "month", "day"])
-    landed = (spark.read.schema("commodity_code string, year string, month string, day string")
-              .option("basePath", root).json(root))
-    touched = (t.eia_payloads.filter(ops.usable_daily_payload())
-               .select(utc_date("fetched_at").alias("ingest_date")).distinct())
-    counts = (landed.groupBy(F.make_date("year", "month", "day").alias("ingest_date"))
-              .agg(F.count(F.lit(1)).cast("bigint").alias("records_written")))
-    return counts.join(touched, "ingest_date", "left_semi")
+    return (accepted.groupBy(day.alias("ingest_date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("records_written")))
