@@ -27,10 +27,14 @@ from barrelwise.sources.price_store import read_price_series, upsert_price_serie
 from barrelwise.sources.schemas import EIA_PAYLOADS, PRICE_LANDING, SIGNALS
 
 BATCH = "batch_id"
+# Landed files per micro-batch: large enough that a day's files merge in one
+# batch, small enough that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                glob: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+                glob: str = "*.parquet", files_per_batch: int | None = FILES_PER_BATCH
+                ) -> DataFrame:
     """Parquet files landing in ``source_dir`` (matching ``glob``) as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
@@ -64,13 +68,14 @@ def price_upsert_handler(table: str, staging: str, quarantine: str
 
 
 def incremental_prices(spark: SparkSession, source_dir: str, table: str, work_dir: str,
-                       glob: str = "*.parquet") -> DataFrame:
+                       glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+                       ) -> DataFrame:
     """Keep price_series current from landed price files; return the table.
 
     No watermark is used: a revision to an old date still replaces the stored
     value, because the merge re-reads the months a batch touches.
     """
-    stream = file_stream(spark, source_dir, PRICE_LANDING, glob)
+    stream = file_stream(spark, source_dir, PRICE_LANDING, glob, files_per_batch)
     handler = price_upsert_handler(table, f"{work_dir}/staging", f"{work_dir}/quarantine")
     run_until_caught_up(stream, handler, f"{work_dir}/checkpoint", "incremental_prices")
     return read_price_series(spark, table)
@@ -85,12 +90,13 @@ PAYLOAD_ROW_SCHEMA = T.StructType([
 
 
 def stream_payload_rows(spark: SparkSession, source_dir: str, commodities: DataFrame,
-                        out_dir: str, glob: str = "*.parquet") -> DataFrame:
+                        out_dir: str, glob: str = "*.parquet",
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Flatten streamed EIA payloads into price rows and a quarantine, exactly once.
 
     ``commodities`` is a static lookup joined to every batch.
     """
-    stream = file_stream(spark, source_dir, EIA_PAYLOADS, glob)
+    stream = file_stream(spark, source_dir, EIA_PAYLOADS, glob, files_per_batch)
     rows_dir, quarantine_dir = f"{out_dir}/rows", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +118,8 @@ SIGNAL_HISTORY_SCHEMA = T.StructType([*SIGNALS.fields, T.StructField("run_id", T
 def incremental_signals(spark: SparkSession, source_dir: str, balances: DataFrame,
                         work_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                         client_factory: Callable[[], object] = narrative.RuleNarrator,
-                        glob: str = "*.parquet") -> DataFrame:
+                        glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+                        ) -> DataFrame:
     """Re-score the commodities each landed price batch touched; append once per batch.
 
     Each batch first merges into price_series, then runs the signal plan for the
@@ -138,8 +145,8 @@ def incremental_signals(spark: SparkSession, source_dir: str, balances: DataFram
         narrated = sinks.persist(rows, f"{work_dir}/runs/run={run}")
         sinks.persist_run(plan.appendable(narrated), signals_dir, run)
 
-    run_until_caught_up(file_stream(spark, source_dir, PRICE_LANDING, glob), handle,
-                        f"{work_dir}/checkpoint", "incremental_signals")
+    stream = file_stream(spark, source_dir, PRICE_LANDING, glob, files_per_batch)
+    run_until_caught_up(stream, handle, f"{work_dir}/checkpoint", "incremental_signals")
     try:
         history = spark.read.schema(SIGNAL_HISTORY_SCHEMA).parquet(signals_dir)
     except AnalysisException:
