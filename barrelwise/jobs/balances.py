@@ -24,7 +24,8 @@ def _balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def implied_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return _balances(spark, folder).select(*ROW_KEYS, ops.implied_balance().alias("implied_balance_mbd"))
+    return _balances(spark, folder).select(
+        *ROW_KEYS, ops.implied_balance().alias("implied_balance_mbd"))
 
 
 def inventory_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,13 @@ class ModelUnavailable(RuntimeError):
 RETRYABLE = (ModelThrottled, ModelUnavailable)
 
 
+# Opening clause of the offline narrator per rating.
+OPENINGS = {"Strong Buy": "Fundamentals and momentum point firmly higher",
+            "Buy": "Conditions lean supportive", "Hold": "Signals are balanced",
+            "Sell": "Conditions lean bearish",
+            "Strong Sell": "Fundamentals and momentum point firmly lower"}
+
+
 class RuleNarrator:
     """Offline narrator that writes a short narrative from the prompt's own figures.
 
@@ -51,10 +58,7 @@ class RuleNarrator:
         code = fields.get("Commodity", "the commodity")
         rating = fields.get("Rating", "Hold")
         score = fields.get("Signal score", "n/a")
-        lead = {"Strong Buy": "Fundamentals and momentum point firmly higher",
-                "Buy": "Conditions lean supportive", "Hold": "Signals are balanced",
-                "Sell": "Conditions lean bearish",
-                "Strong Sell": "Fundamentals and momentum point firmly lower"}.get(rating, "Mixed signals")
+        lead = OPENINGS.get(rating, "Mixed signals")
         return (f"{lead} for {code}: score {score} of 100 ({rating}). "
                 f"Supply/demand {fields.get('Supply/demand', 'n/a')}, momentum "
                 f"{fields.get('Momentum', 'n/a')}, geopolitics {fields.get('Geopolitics', 'n/a')}, "

@@ -305,7 +305,8 @@ def test_balance_records_round_trip_the_conformed_rows(spark, data_root):
         cover = row["inventory_mmbl"] / c if c > 0 else 0.0
         if c > 0:
             exact = Decimal(repr(row["inventory_mmbl"])) / Decimal(repr(c))
-            assert data["inventory_coverage_days"] == float(exact.quantize(Decimal("0.1"), ROUND_HALF_UP))
+            rounded = exact.quantize(Decimal("0.1"), ROUND_HALF_UP)
+            assert data["inventory_coverage_days"] == float(rounded)
         else:
             assert data["inventory_coverage_days"] == 0.0
         risk = "Critical" if cover < 20 else "Low" if cover < 30 else "Adequate" if cover < 50 \

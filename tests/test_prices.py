@@ -146,5 +146,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     from barrelwise.sources.tables import Tables
     landing = Tables(spark, sf001).price_landing
     a = ops.price_metrics(ops.daily_prices(landing)).collect()
-    b = ops.price_metrics(ops.daily_prices(landing.repartition(13).sortWithinPartitions(F.rand(7)))).collect()
+    shuffled = landing.repartition(13).sortWithinPartitions(F.rand(7))
+    b = ops.price_metrics(ops.daily_prices(shuffled)).collect()
     assert sorted(a) == sorted(b)
