@@ -21,10 +21,13 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 dynamic: bool = False, mode: str = "overwrite") -> None:
-    """Write Parquet; with ``dynamic`` only the partitions present in ``df`` are replaced."""
-    writer = df.write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    """Write Parquet; with ``dynamic`` only the partitions present in ``df`` are replaced.
+
+    The mode is always set on the writer, so a session-wide setting never turns
+    a full replacement into a partial one or the other way round.
+    """
+    writer = df.write.mode(mode).option("partitionOverwriteMode",
+                                        "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

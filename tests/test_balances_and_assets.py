@@ -148,3 +148,16 @@ def test_asset_records_carry_derived_fields(spark):
     assert recs["P0"]["utilization_pct"] == 0.0 and recs["P0"]["countries_crossed"] == []
     assert recs["P1"]["utilization_pct"] == 25.0 and recs["P1"]["is_disrupted"] is True
     assert (recs["R0"]["throughput_bpd"], recs["R0"]["offline_bpd"]) == (900.0, 100.0)
+
+
+def test_pipe_metrics_filters_by_commodity_unless_all(spark):
+    df = spark.createDataFrame([
+        ("A", "a", "Crude Oil", "o", "d", 100.0, 50.0, "Operational", 1.0, "[]"),
+        ("B", "b", "crude oil", "o", "d", 100.0, 90.0, "Shutdown", 1.0, "[]"),
+        ("C", "c", "NGL", "o", "d", 0.0, 10.0, "Reduced Flow", 1.0, "[]")], PIPELINES)
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    crude = infra.pipe_metrics(df, "Crude Oil", t).collect()
+    assert [r["pipeline_id"] for r in crude] == ["A"]
+    everything = infra.pipe_metrics(df, "All", t).collect()
+    assert [r["pipeline_id"] for r in everything] == ["B", "C", "A"]
+    assert everything[1]["utilization_pct"] is None and everything[1]["estimated_offline_bpd"] == -10.0

@@ -149,3 +149,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     shuffled = landing.repartition(13).sortWithinPartitions(F.rand(7))
     b = ops.price_metrics(ops.daily_prices(shuffled)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_snapshot_ranks_newest_first_and_skips_unscored_codes(spark):
+    rows = [("WTI", dt.date(2026, 12, 31) - dt.timedelta(days=i), 100.0 - i) for i in range(5)]
+    rows += [("XX", dt.date(2026, 12, 31), 1.0)]
+    names = spark.createDataFrame([("WTI", "West Texas Intermediate")],
+                                  "commodity_code string, commodity_name string")
+    got = ops.price_snapshot(daily(spark, rows), names, ("WTI", "XX", "HO"), days=3).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["commodity_name"], r["latest_price"], r["price_n_days_ago"]) == \
+        ("West Texas Intermediate", 100.0, 98.0)
+    assert r["daily_return_pct"] == 1.01 and r["avg_price"] == 98.5
+    assert r["analysis_date"] == dt.date(2026, 12, 31)
