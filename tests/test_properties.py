@@ -58,3 +58,25 @@ def test_quality_report_ignores_partitioning(spark, data_root):
 def test_latest_periods_ignore_partitioning(spark, data_root):
     b = Tables(spark, os.path.join(data_root, "odd")).supply_demand_balance
     assert rows(bal.latest_periods(b)) == rows(bal.latest_periods(shuffled(b)))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from barrelwise.jobs import commodities, quality as quality_jobs, signals
+
+    folder = os.path.join(data_root, "odd")
+    jobs = (quality_jobs.landing_quality_report, quality_jobs.late_arrivals,
+            signals.model_usage_report, commodities.export_commodity_records,
+            signals.generate_signals)
+
+    def run():
+        return [rows(job(spark, folder)) for job in jobs]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far_east = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == far_east
