@@ -132,33 +132,39 @@ def appendable(rows: DataFrame) -> DataFrame:
             .select(*SIGNAL_RUN_COLUMNS[:-1]))
 
 
-def in_force_by_day(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat each dated row for every day on which it is its commodity's latest row.
-
-    The last row of a commodity stays in force up to the newest requested
-    ``as_of``.  The result grows with the calendar, never with the number of
-    requests, and adds an ``as_of`` column to join requests on (code, day).
+def as_of_lookup(rows: DataFrame, requests: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Attach to each request the ``values`` of its commodity's latest row on/before ``as_of``.
+
+    An as-of join written as two equi-joins.  Each dated row is spread over the
+    days until its commodity's next row, so the dense side is bounded by each
+    commodity's own price history, never by the requests; a request dated after
+    the last row takes the last row from a one-row-per-commodity table.  Requests
+    before the first row get NULLs.  A hot (code, day) on the request side is
+    split by adaptive skew-join handling.
     """
-    end = requests.agg(F.max("as_of").alias("__end"))
-    nxt = F.lead("price_date", 1).over(Window.partitionBy("commodity_code").orderBy("price_date"))
-    spans = (rows.withColumn("__next", nxt).crossJoin(F.broadcast(end))
-             .withColumn("__stop", F.coalesce(F.date_sub("__next", 1),
-                                              F.greatest("price_date", "__end"))))
-    return (spans.withColumn("as_of", F.explode(F.sequence("price_date", "__stop")))
-            .drop("__next", "__end", "__stop"))
+    w = Window.partitionBy("commodity_code").orderBy("price_date")
+    spans = rows.select("commodity_code", "price_date", *values,
+                        F.lead("price_date", 1).over(w).alias("__next"))
+    dense = spans.filter(F.col("__next").isNotNull()).select(
+        "commodity_code", F.explode(F.sequence("price_date", F.date_sub("__next", 1)))
+        .alias("as_of"), *[F.col(v).alias(f"__d_{v}") for v in values])
+    last = spans.filter(F.col("__next").isNull()).select(
+        "commodity_code", F.col("price_date").alias("__last_date"),
+        *[F.col(v).alias(f"__l_{v}") for v in values])
+    joined = (requests.join(dense, ["commodity_code", "as_of"], "left")
+              .join(last, "commodity_code", "left"))
+    after_last = F.col("as_of") >= F.col("__last_date")
+    out = joined
+    for v in values:
+        out = out.withColumn(v, F.when(after_last, F.col(f"__l_{v}")).otherwise(F.col(f"__d_{v}")))
+    return out.drop("__last_date", *[f"__d_{v}" for v in values], *[f"__l_{v}" for v in values])
 
 
 def price_as_of(daily: DataFrame, requests: DataFrame) -> DataFrame:
-    """Latest daily price on or before each request's ``as_of``, per commodity.
-
-    An as-of join expressed as an equi-join on (code, day) against
-    :func:`in_force_by_day`; a hot (code, day) on the request side is split by
-    adaptive skew-join handling, while the dense side has one row per key.
-    """
-    dense = in_force_by_day(daily.select("commodity_code", "price_date", "price_value"), requests)
-    return requests.join(dense.select("commodity_code", "as_of",
-                                      F.col("price_value").alias("context_price")),
-                         ["commodity_code", "as_of"], "left")
+    """Latest daily price on or before each request's ``as_of``, as ``context_price``."""
+    prices = daily.select("commodity_code", "price_date",
+                          F.col("price_value").alias("context_price"))
+    return as_of_lookup(prices, requests, ["context_price"])
 
 
 OUTCOME_HORIZON = 20
@@ -179,10 +185,11 @@ def signal_outcomes(daily: DataFrame, signals: DataFrame,
     The base is the commodity's latest price on or before ``as_of``; the outcome
     is the price ``horizon`` observations after the base.
     """
-    dense = in_force_by_day(price_path(daily, horizon), signals).select(
-        "commodity_code", "as_of", F.col("price_date").alias("base_date"),
+    path = price_path(daily, horizon).select(
+        "commodity_code", "price_date", F.col("price_date").alias("base_date"),
         F.col("price_value").alias("base_price"), "outcome_date", "outcome_price")
-    joined = signals.join(dense, ["commodity_code", "as_of"], "left")
+    joined = as_of_lookup(path, signals,
+                          ["base_date", "base_price", "outcome_date", "outcome_price"])
     ret = F.when(F.col("base_price") > 0,
                  exact_pct_change(F.col("outcome_price"), F.col("base_price"), 2))
     return joined.withColumn("forward_return_pct", ret)

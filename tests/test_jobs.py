@@ -313,3 +313,18 @@ def test_balance_records_round_trip_the_conformed_rows(spark, data_root):
             else "Comfortable"
         assert data["drawdown_risk"] == risk
         assert all(data[m] == row[m] for m in ("production_mbd", "utilization_pct"))
+
+
+def test_as_of_lookup_handles_requests_outside_the_price_history(spark):
+    from barrelwise.plans.signal_run import price_as_of
+    prices_df = spark.createDataFrame(
+        [("WTI", dt.date(2026, 1, 5), 70.0), ("WTI", dt.date(2026, 1, 8), 72.0),
+         ("HH", dt.date(2026, 1, 6), 3.0)],
+        "commodity_code string, price_date date, price_value double")
+    requests = spark.createDataFrame(
+        [(1, "WTI", dt.date(2026, 1, 4)), (2, "WTI", dt.date(2026, 1, 5)),
+         (3, "WTI", dt.date(2026, 1, 7)), (4, "WTI", dt.date(2026, 1, 8)),
+         (5, "WTI", dt.date(9999, 12, 31)), (6, "HH", dt.date(2026, 1, 6)), (7, "XX", dt.date(2026, 1, 6))],
+        "id int, commodity_code string, as_of date")
+    got = {r["id"]: r["context_price"] for r in price_as_of(prices_df, requests).collect()}
+    assert got == {1: None, 2: 70.0, 3: 70.0, 4: 72.0, 5: 72.0, 6: 3.0, 7: None}
