@@ -135,29 +135,29 @@ def appendable(rows: DataFrame) -> DataFrame:
 def as_of_lookup(rows: DataFrame, requests: DataFrame, values: Sequence[str]) -> DataFrame:
     """Attach to each request the ``values`` of its commodity's latest row on/before ``as_of``.
 
-    An as-of join written as two equi-joins.  Each dated row is spread over the
-    days until its commodity's next row, so the dense side is bounded by each
-    commodity's own price history, never by the requests; a request dated after
-    the last row takes the last row from a one-row-per-commodity table.  Requests
-    before the first row get NULLs.  A hot (code, day) on the request side is
-    split by adaptive skew-join handling.
+    An as-of join written as equi-joins.  Each dated row is spread over the days
+    until its commodity's next row (the last row covers only its own day), so
+    the dense side is bounded by each commodity's own price history, never by
+    the requests.  A request dated after the last row is looked up at the last
+    row's date, taken from a per-commodity maximum that Spark computes from
+    distinct (code, date) pairs.  Requests before the first row get NULLs.  A
+    hot (code, day) on the request side is split by adaptive skew-join handling.
     """
     w = Window.partitionBy("commodity_code").orderBy("price_date")
-    spans = rows.select("commodity_code", "price_date", *values,
-                        F.lead("price_date", 1).over(w).alias("__next"))
-    dense = spans.filter(F.col("__next").isNotNull()).select(
-        "commodity_code", F.explode(F.sequence("price_date", F.date_sub("__next", 1)))
-        .alias("as_of"), *[F.col(v).alias(f"__d_{v}") for v in values])
-    last = spans.filter(F.col("__next").isNull()).select(
-        "commodity_code", F.col("price_date").alias("__last_date"),
-        *[F.col(v).alias(f"__l_{v}") for v in values])
-    joined = (requests.join(dense, ["commodity_code", "as_of"], "left")
-              .join(last, "commodity_code", "left"))
-    after_last = F.col("as_of") >= F.col("__last_date")
+    stop = F.coalesce(F.date_sub(F.lead("price_date", 1).over(w), 1), F.col("price_date"))
+    dense = (rows.select("commodity_code", "price_date", *values, stop.alias("__stop"))
+             .select(F.col("commodity_code").alias("__code"),
+                     F.explode(F.sequence("price_date", "__stop")).alias("__day"),
+                     *[F.col(v).alias(f"__v_{v}") for v in values]))
+    last = rows.groupBy("commodity_code").agg(F.max("price_date").alias("__last"))
+    clamped = (requests.join(last, "commodity_code", "left")
+               .withColumn("__lookup", F.least("as_of", "__last")))
+    joined = clamped.join(dense, (F.col("commodity_code") == F.col("__code"))
+                          & (F.col("__lookup") == F.col("__day")), "left")
     out = joined
     for v in values:
-        out = out.withColumn(v, F.when(after_last, F.col(f"__l_{v}")).otherwise(F.col(f"__d_{v}")))
-    return out.drop("__last_date", *[f"__d_{v}" for v in values], *[f"__l_{v}" for v in values])
+        out = out.withColumn(v, F.col(f"__v_{v}"))
+    return out.drop("__last", "__lookup", "__code", "__day", *[f"__v_{v}" for v in values])
 
 
 def price_as_of(daily: DataFrame, requests: DataFrame) -> DataFrame:
