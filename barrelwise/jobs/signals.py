@@ -86,9 +86,9 @@ def append_signals(spark: SparkSession, folder: str, run_id: str = "candidates")
     to the quarantine only.
     """
     checked = sinks.persist(scoring.validate_signals(Tables(spark, folder).signal_candidates),
-                            job_dir(spark, folder, "gate", "signal_candidates"))
+                            job_dir(spark, folder, "gate", "append_signals", run_name(run_id)))
     sinks.write_table(checked.filter(~F.col("accepted")),
-                      quarantine_dir(spark, folder, "signal_candidates"))
+                      quarantine_dir(spark, folder, f"signal_candidates_{run_name(run_id)}"))
     rows = scoring.signal_rows(checked.filter(F.col("accepted")))
     return sinks.persist_run(rows, table_dir(spark, folder, "signals"), run_name(run_id))
 
