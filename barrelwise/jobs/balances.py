@@ -24,27 +24,32 @@ def _balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def implied_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied balance (production - consumption + imports - exports) of every balance row."""
     return _balances(spark, folder).select(
         *ROW_KEYS, ops.implied_balance().alias("implied_balance_mbd"))
 
 
 def inventory_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of consumption covered by inventory for every balance row."""
     return _balances(spark, folder).select(
         *ROW_KEYS, ops.inventory_coverage().alias("inventory_coverage_days"))
 
 
 def drawdown_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage and drawdown risk class of every balance row."""
     return _balances(spark, folder).select(
         *ROW_KEYS, ops.inventory_coverage().alias("inventory_coverage_days"),
         ops.drawdown_risk().alias("drawdown_risk"))
 
 
 def balance_vs_4w_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's implied balance against its commodity's mean over the previous 28 days."""
     return ops.with_trend(_balances(spark, folder)).select(
         *ROW_KEYS, "implied_balance_mbd", "balance_vs_4w_avg_mbd")
 
 
 def latest_periods(spark: SparkSession, folder: str, k: int = 52) -> DataFrame:
+    """The newest k distinct balance rows per commodity, ranked newest first."""
     return ops.latest_periods(_balances(spark, folder), k)
 
 
@@ -74,5 +79,6 @@ def conform_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_balance_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed balances as JSON records with their derived fields."""
     conformed, _ = ops.conform_balances(_balances(spark, folder))
     return ops.balance_records(conformed)

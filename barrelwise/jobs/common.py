@@ -29,8 +29,10 @@ def report_dir(spark: SparkSession, folder: str, report: str, run: str) -> str:
 
 
 def table_dir(spark: SparkSession, folder: str, table: str) -> str:
+    """Folder of a persisted table for one input folder."""
     return job_dir(spark, folder, "tables", table)
 
 
 def quarantine_dir(spark: SparkSession, folder: str, table: str) -> str:
+    """Folder of the rejected rows of one table for one input folder."""
     return job_dir(spark, folder, "quarantine", table)

@@ -27,26 +27,32 @@ def _refineries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pipe_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilisation percentage of every pipeline row."""
     return ops.pipe_utilization_rows(_pipes(spark, folder))
 
 
 def pipe_disruption(spark: SparkSession, folder: str) -> DataFrame:
+    """Disruption flag and estimated offline barrels of every pipeline row."""
     return ops.pipe_disruption_rows(_pipes(spark, folder))
 
 
 def refinery_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput implied by capacity and utilisation, and capacity offline."""
     return ops.refinery_throughput_rows(_refineries(spark, folder))
 
 
 def refinery_disruption(spark: SparkSession, folder: str) -> DataFrame:
+    """Disruption flag and estimated offline capacity of every refinery row."""
     return ops.refinery_disruption_rows(_refineries(spark, folder))
 
 
 def asset_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Pipelines and refineries in one asset shape, tagged and padded with NULLs."""
     return ops.asset_union(_pipes(spark, folder), _refineries(spark, folder))
 
 
 def derive_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset ids, derived from names where the stored id is empty."""
     return ops.derive_ids(_pipes(spark, folder), _refineries(spark, folder))
 
 
@@ -70,6 +76,7 @@ def pipe_metrics(spark: SparkSession, folder: str, commodity: str = DEFAULT_COMM
 
 def refinery_metrics(spark: SparkSession, folder: str,
                      computed_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Refinery report persisted under its prefix, most offline first."""
     report = ops.refinery_metrics(_refineries(spark, folder), computed_at)
     path = report_dir(spark, folder, "refinery_metrics",
                       run_name(computed_at.strftime("%Y%m%dT%H%M%S")))
@@ -92,12 +99,14 @@ def infrastructure_summary(spark: SparkSession, folder: str, commodity: str = DE
 
 
 def conform_pipes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the conformed pipelines table and its quarantine; return the table."""
     accepted, quarantine = ops.conform_pipes(_pipes(spark, folder))
     sinks.write_table(quarantine, quarantine_dir(spark, folder, "pipelines"))
     return sinks.persist(accepted, table_dir(spark, folder, "pipelines"))
 
 
 def conform_refineries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the conformed refineries table and its quarantine; return the table."""
     accepted, quarantine = ops.conform_refineries(_refineries(spark, folder))
     sinks.write_table(quarantine, quarantine_dir(spark, folder, "refineries"))
     return sinks.persist(accepted, table_dir(spark, folder, "refineries"))

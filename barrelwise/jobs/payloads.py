@@ -25,18 +25,22 @@ def eia_price_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def petroleum_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly payload elements as typed period and value rows."""
     return ops.petroleum_rows(Tables(spark, folder).eia_payloads)
 
 
 def petroleum_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest element of each weekly payload as a production-only balance row."""
     return ops.petroleum_summary(Tables(spark, folder).eia_payloads)
 
 
 def fred_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest observation of each FRED payload, mapped to a commodity code."""
     return ops.fred_latest_prices(Tables(spark, folder).fred_payloads)
 
 
 def landing_root(spark: SparkSession, folder: str) -> str:
+    """Folder under which price rows are landed as JSON Lines."""
     return job_dir(spark, folder, "landing", "eia_prices")
 
 

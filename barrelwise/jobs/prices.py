@@ -36,6 +36,7 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_series_dir(spark: SparkSession, folder: str) -> str:
+    """Folder of the persisted price_series table."""
     return table_dir(spark, folder, "price_series")
 
 
@@ -55,77 +56,94 @@ def load_price_series(spark: SparkSession, folder: str) -> DataFrame:
 def select_prices(spark: SparkSession, folder: str,
                   commodities: Sequence[str] = ops.SCORED_CODES, days: int = 30,
                   as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Daily prices of the requested codes over the last ``days`` days to ``as_of``."""
     return ops.select_prices(_daily(spark, folder, as_of, days), commodities, days, as_of) \
         .select("commodity_code", "price_date", "price_value", "source")
 
 
 def return_pct(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    """Return against the price n observations earlier, at every daily price."""
     return ops.return_pct(_daily(spark, folder), n)
 
 
 def annualized_volatility(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Annualised volatility of the last n daily returns, at every daily price."""
     return ops.annualized_volatility(_daily(spark, folder), n)
 
 
 def moving_average(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Mean of the last n daily prices, at every daily price."""
     return ops.moving_average(_daily(spark, folder), n)
 
 
 def price_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """30-row return, 20-row volatility and 20-row moving average at every daily price."""
     return ops.price_metrics(_daily(spark, folder))
 
 
 def lagged_returns(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """1-row and 20-row returns computed inside the last 30 days only."""
     return ops.lagged_returns(_daily(spark, folder, as_of, 30), as_of)
 
 
 def price_stats(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """30-day statistics per commodity."""
     return ops.price_stats(_daily(spark, folder, as_of, 30), as_of)
 
 
 def latest_day_returns(spark: SparkSession, folder: str,
                        as_of: dt.date | str = AS_OF) -> DataFrame:
+    """30-day statistics with returns on the globally newest date."""
     return ops.latest_day_returns(_daily(spark, folder, as_of, 30), as_of)
 
 
 def level_volatility(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Annualised deviation of price levels over the last 25 days per commodity."""
     return ops.level_volatility(_daily(spark, folder, as_of, 25), as_of)
 
 
 def anchored_return(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Return from the first price on/after as_of - 35 days to the latest price."""
     return ops.anchored_return(_daily(spark, folder, as_of), as_of)
 
 
 def series_summary(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Points and newest price per commodity, including dimension codes without prices."""
     codes = Tables(spark, folder).energy_commodities.select(
         F.trim("code").alias("commodity_code"))
     return ops.series_summary(_daily(spark, folder, as_of), codes, as_of)
 
 
 def stale_series(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Commodities whose newest price lags the globally newest price date."""
     return ops.stale_series(_daily(spark, folder, as_of), as_of)
 
 
 def price_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays missing between each commodity's first and last daily price."""
     return ops.price_gap_report(_daily(spark, folder))
 
 
 def source_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread between sources quoting a commodity on the same day."""
     return ops.source_spread(_series(spark, folder))
 
 
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Price points delivered with differing values, with first and final value."""
     return ops.price_revisions(ops.accepted_prices(Tables(spark, folder).price_landing))
 
 
 def market_features(spark: SparkSession, folder: str,
                     codes: Sequence[str] = ops.SCORED_CODES,
                     as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Latest price, anchored return and level volatility for every requested code."""
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "commodity_code string")
     return ops.market_features(_daily(spark, folder, as_of), requested, as_of)
 
 
 def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """price_series rows with commodity name, type and unit (with fallbacks)."""
     series = _series(spark, folder).select(
         "commodity_code", "price_date", "source", "price_value")
     return dim_ops.enrich_commodity(series, _dimension(spark, folder))

@@ -23,49 +23,59 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supply_demand_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply/demand component score per feature row."""
     return _features(spark, folder).select(
         "feature_id", "commodity_code", scoring.supply_demand_score().alias("supply_demand_score"))
 
 
 def price_momentum_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Price momentum component score per feature row."""
     return _features(spark, folder).select(
         "feature_id", "commodity_code",
         scoring.price_momentum_score().alias("price_momentum_score"))
 
 
 def geopolitical_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Geopolitical component score per feature row."""
     return _features(spark, folder).select(
         "feature_id", "commodity_code", scoring.geopolitical_score().alias("geopolitical_score"))
 
 
 def seasonal_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal component score per feature row."""
     return _features(spark, folder).select(
         "feature_id", "commodity_code", scoring.seasonal_score().alias("seasonal_score"))
 
 
 def composite_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted composite of the four components (overrides applied) per feature row."""
     return scoring.with_signal(_features(spark, folder)).select(
         "feature_id", "commodity_code", "composite_score")
 
 
 def signal_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating label of each feature row's composite score."""
     return scoring.with_signal(_features(spark, folder)).select(
         "feature_id", "commodity_code", "composite_score", "signal_rating")
 
 
 def generate_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Full signal per feature row: components, composite, rating and id."""
     return scoring.generate_signals(_features(spark, folder))
 
 
 def export_signal_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Generated signals as JSON records, non-finite numbers as null."""
     return scoring.signal_records(scoring.generate_signals(_features(spark, folder)))
 
 
 def validate_score_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """First rejection reason of each feature row's scoring inputs."""
     return scoring.validate_score_inputs(_features(spark, folder))
 
 
 def quick_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled quick scores per request and requested code."""
     return scoring.quick_signals(Tables(spark, folder).score_requests)
 
 
@@ -95,6 +105,7 @@ def append_signals(spark: SparkSession, folder: str, run_id: str = "candidates")
 
 def derive_signal_features(spark: SparkSession, folder: str,
                            as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Scoring features of the scored commodities from prices and balances."""
     t = Tables(spark, folder)
     daily = daily_prices(t.price_landing, None, as_date(as_of))
     features = plan.derive_signal_features(daily, t.supply_demand_balance,
@@ -151,14 +162,17 @@ def enrich_narratives(spark: SparkSession, folder: str,
 
 
 def parse_model_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Narrative text, token counts, stop reason and failure flag per stored reply."""
     return narrative.parse_model_responses(Tables(spark, folder).model_responses)
 
 
 def model_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily calls, failures, tokens and truncated replies per model."""
     return narrative.model_usage_report(Tables(spark, folder).model_responses)
 
 
 def conversation_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered model request message list per conversation."""
     return narrative.conversation_requests(Tables(spark, folder).conversations)
 
 
