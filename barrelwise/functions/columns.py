@@ -25,6 +25,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -141,5 +142,6 @@ def strip_underscores(c: Column | str) -> Column:
 
 
 def empty_to_null(c: Column | str) -> Column:
+    """NULL for an empty string, the value otherwise."""
     c = col(c)
     return F.when(c != F.lit(""), c)

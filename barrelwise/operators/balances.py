@@ -80,6 +80,7 @@ def balance_vs_4w_avg() -> Column:
 
 
 def with_trend(balances: DataFrame) -> DataFrame:
+    """Add implied balance and its difference to the previous four weeks' mean."""
     return (balances.withColumn("__bal", exact_implied_balance())
             .withColumn("balance_vs_4w_avg_mbd", balance_vs_4w_avg())
             .withColumn("implied_balance_mbd", implied_balance()).drop("__bal"))
@@ -101,6 +102,7 @@ def latest_periods(balances: DataFrame, k: int = 52) -> DataFrame:
 
 def supply_demand_metrics(balances: DataFrame, commodity_codes: Sequence[str],
                           computed_at: dt.datetime) -> DataFrame:
+    """Newest 52 periods of the requested codes with balance, coverage and risk."""
     rows = latest_periods(balances.filter(F.col("commodity_code").isin(list(commodity_codes))), 52)
     return rows.select(
         *BALANCE_COLUMNS, implied_balance().alias("implied_balance_mbd"),
@@ -134,6 +136,7 @@ def supply_demand_fundamentals(balances: DataFrame, names: DataFrame) -> DataFra
 
 
 def fill_measures(balances: DataFrame) -> DataFrame:
+    """Trim codes and replace NULL measures with 0.0."""
     return balances.select(
         F.trim("commodity_code").alias("commodity_code"), "period", "date",
         *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in BALANCE_MEASURES])

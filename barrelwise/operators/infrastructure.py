@@ -40,6 +40,7 @@ def pipe_utilization() -> Column:
 
 
 def pipe_is_disrupted() -> Column:
+    """Pipeline status counts as disrupted (never NULL)."""
     return _status_in(PIPELINE_DISRUPTED)
 
 
@@ -52,19 +53,23 @@ def pipe_offline() -> Column:
 
 
 def refinery_throughput() -> Column:
+    """capacity x utilisation / 100, unrounded."""
     return F.col("capacity_bpd") * F.col("utilization_pct") / 100.0
 
 
 def refinery_offline(throughput: Column | None = None) -> Column:
+    """Capacity minus throughput, whatever the status."""
     t = refinery_throughput() if throughput is None else throughput
     return F.col("capacity_bpd") - t
 
 
 def refinery_is_disrupted() -> Column:
+    """Refinery status counts as disrupted (never NULL)."""
     return _status_in(REFINERY_DISRUPTED)
 
 
 def refinery_estimated_offline() -> Column:
+    """Capacity when shut, half of it in maintenance, else 0."""
     status = F.col("status")
     return (F.when(status == "Shutdown", F.col("capacity_bpd"))
             .when(status == "Maintenance", F.col("capacity_bpd") * MAINTENANCE_OFFLINE_SHARE)
@@ -72,23 +77,27 @@ def refinery_estimated_offline() -> Column:
 
 
 def pipe_utilization_rows(pipes: DataFrame) -> DataFrame:
+    """Pipelines with their utilisation."""
     return pipes.select("pipeline_id", "name", "capacity_bpd", "current_flow_bpd",
                         pipe_utilization().alias("utilization_pct"))
 
 
 def pipe_disruption_rows(pipes: DataFrame) -> DataFrame:
+    """Pipelines with disruption flag and estimated offline barrels."""
     return pipes.select("pipeline_id", "name", "status",
                         pipe_is_disrupted().alias("is_disrupted"),
                         pipe_offline().alias("estimated_offline_bpd"))
 
 
 def refinery_throughput_rows(refineries: DataFrame) -> DataFrame:
+    """Refineries with implied throughput and capacity offline."""
     return refineries.select("refinery_id", "name", "capacity_bpd", "utilization_pct",
                              refinery_throughput().alias("throughput_bpd"),
                              refinery_offline().alias("offline_bpd"))
 
 
 def refinery_disruption_rows(refineries: DataFrame) -> DataFrame:
+    """Refineries with disruption flag and estimated offline capacity."""
     return refineries.select("refinery_id", "name", "status",
                              refinery_is_disrupted().alias("is_disrupted"),
                              refinery_estimated_offline().alias("estimated_offline_bpd"))
@@ -206,10 +215,12 @@ def _fill_numbers(columns: tuple[str, ...]) -> list[Column]:
 
 
 def pipeline_id_from_name(name: Column) -> Column:
+    """PIPE_ plus the name with spaces as '_', outer '_' stripped."""
     return strip_underscores(F.concat(F.lit("PIPE_"), F.replace(name, F.lit(" "), F.lit("_"))))
 
 
 def refinery_id_from_name(name: Column, region: Column) -> Column:
+    """REF_ plus the name with spaces as '_', '_' and the region, outer '_' stripped."""
     return strip_underscores(F.concat(F.lit("REF_"), F.replace(name, F.lit(" "), F.lit("_")),
                                       F.lit("_"), region))
 

@@ -29,10 +29,12 @@ PRICE_SERIES_COLUMNS = ("commodity_code", "commodity_name", "price_date", "price
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date or ISO text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
 def by_code(order: str | Column = "price_date") -> Window:
+    """Window over each commodity's rows in date order."""
     return Window.partitionBy("commodity_code").orderBy(order)
 
 
@@ -159,6 +161,7 @@ def select_prices(daily: DataFrame, commodities: Sequence[str] | None = SCORED_C
 
 
 def up_to(daily: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Daily prices dated on or before ``as_of`` (all when it is None)."""
     if as_of is None:
         return daily
     return daily.filter(F.col("price_date") <= F.lit(as_date(as_of)))
@@ -203,16 +206,19 @@ def moving_average_column(n: int = 20) -> Column:
 
 
 def return_pct(daily: DataFrame, n: int = 30) -> DataFrame:
+    """Return against the price n observations earlier, at every daily price."""
     return daily.select("commodity_code", "price_date", "price_value",
                         return_pct_column(n).alias("return_pct"))
 
 
 def annualized_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
+    """Annualised volatility of the last n returns, at every daily price."""
     return (with_volatility(daily.select("commodity_code", "price_date", "price_value"), n)
             .select("commodity_code", "price_date", "volatility_pct"))
 
 
 def moving_average(daily: DataFrame, n: int = 20) -> DataFrame:
+    """Mean of the last n prices, at every daily price."""
     return daily.select("commodity_code", "price_date", moving_average_column(n).alias("moving_avg"))
 
 

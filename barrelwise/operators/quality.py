@@ -53,6 +53,7 @@ def landing_quality_report(landing: DataFrame) -> DataFrame:
 
 
 def lateness_band(lag):
+    """Band label of a lag in days."""
     expr = None
     for label, bound in LATENESS_BANDS:
         expr = F.when(lag < bound, F.lit(label)) if expr is None \

@@ -72,6 +72,7 @@ def _score(inputs: list[Column], parts: list[Column]) -> Column:
 
 
 def supply_demand_score(utilization: Column | None = None, days: Column | None = None) -> Column:
+    """Supply/demand component from utilisation and inventory days (defaults for NULLs)."""
     u = F.coalesce(utilization if utilization is not None else F.col("utilization_pct"),
                    F.lit(DEFAULT_UTILIZATION))
     d = F.coalesce(days if days is not None else F.col("inventory_days"),
@@ -80,18 +81,21 @@ def supply_demand_score(utilization: Column | None = None, days: Column | None =
 
 
 def price_momentum_score(ret: Column | None = None, vol: Column | None = None) -> Column:
+    """Momentum component from the 30-day return and volatility (defaults for NULLs)."""
     r = F.coalesce(ret if ret is not None else F.col("return_30d"), F.lit(DEFAULT_RETURN))
     v = F.coalesce(vol if vol is not None else F.col("volatility"), F.lit(DEFAULT_VOLATILITY))
     return _score([r, v], [ladder(r, RETURN_STEPS), ladder(v, VOLATILITY_STEPS)])
 
 
 def geopolitical_score() -> Column:
+    """Geopolitical component from risk level and OPEC compliance (defaults for NULLs)."""
     r = F.coalesce(F.col("geopolitical_risk"), F.lit(DEFAULT_RISK))
     c = F.coalesce(F.col("opec_compliance"), F.lit(DEFAULT_COMPLIANCE))
     return _score([r, c], [ladder(r, RISK_STEPS), ladder(c, COMPLIANCE_STEPS)])
 
 
 def seasonal_score() -> Column:
+    """Seasonal component from the season flags and the month."""
     month = F.coalesce(F.col("month"), F.lit(DEFAULT_MONTH))
     total = (F.lit(BASE_SCORE)
              + F.when(F.coalesce("is_driving_season", F.lit(False)), DRIVING_BONUS).otherwise(0.0)
@@ -144,6 +148,7 @@ def with_components(features: DataFrame, use_overrides: bool = True) -> DataFram
 
 
 def with_signal(features: DataFrame, use_overrides: bool = True) -> DataFrame:
+    """Add the four components, the composite and the rating."""
     scored = with_components(features, use_overrides)
     comp = composite_score(*[F.col(c) for c in COMPONENTS])
     return (scored.withColumn("composite_score", comp)

@@ -25,6 +25,7 @@ DEFAULT_CONFIDENCE = 0.5
 
 
 def codes_frame(spark: SparkSession, codes: Sequence[str] = SCORED_CODES) -> DataFrame:
+    """One row per distinct requested commodity code."""
     return spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "commodity_code string")
 
 
@@ -83,10 +84,12 @@ def score_features(features: DataFrame) -> DataFrame:
 
 
 def with_prompts(signals: DataFrame, price: Column, ret: Column, vol: Column) -> DataFrame:
+    """Add a narrative prompt per signal row."""
     return signals.withColumn("prompt", narrative.prompt_column(price, ret, vol))
 
 
 def data_sources_json() -> Column:
+    """JSON array text of the inputs a signal used."""
     used = F.array_compact(F.array(
         F.when(F.col("has_prices"), F.lit("price_landing")),
         F.when(F.col("has_balance"), F.lit("supply_demand_balance"))))

@@ -101,6 +101,7 @@ def petroleum_summary(payloads: DataFrame) -> DataFrame:
 
 
 def fred_code(series_id: Column) -> Column:
+    """Commodity code priced by a FRED series id, NULL if unmapped."""
     expr = None
     for series, code in FRED_SERIES_CODES:
         expr = F.when(series_id == series, F.lit(code)) if expr is None \

@@ -23,6 +23,7 @@ STORED_SCHEMA = T.StructType([*PRICE_SERIES.fields, T.StructField(MONTH, T.Strin
 
 
 def with_month(series: DataFrame) -> DataFrame:
+    """Add the yyyy-MM partition column."""
     return series.withColumn(MONTH, F.date_format("price_date", "yyyy-MM"))
 
 
@@ -59,6 +60,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_price_series(spark: SparkSession, path: str) -> DataFrame:
+    """The stored price_series rows (empty when nothing is stored)."""
     return read_stored(spark, path).select(*PRICE_SERIES_COLUMNS)
 
 

@@ -34,6 +34,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def read_table(df_like: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a written Parquet table, with a schema when given."""
     reader = df_like.sparkSession.read
     if schema is not None:
         reader = reader.schema(schema)

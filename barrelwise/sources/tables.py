@@ -8,6 +8,7 @@ from barrelwise.sources.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a landed table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
