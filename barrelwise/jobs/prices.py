@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelwise.jobs.common import quarantine_dir, report_dir, run_name, table_dir
+from barrelwise.jobs.common import (
+    DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
 from barrelwise.operators import commodities as dim_ops
 from barrelwise.operators import prices as ops
 from barrelwise.plans import price_reports
@@ -53,6 +54,12 @@ def load_price_series(spark: SparkSession, folder: str) -> DataFrame:
     return read_price_series(spark, path)
 
 
+def price_series_history(spark: SparkSession, folder: str,
+                         cutoff: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """price_series as it stood at an ingest cut-off, to audit what a report showed then."""
+    return ops.price_series_as_of(Tables(spark, folder).price_landing, cutoff)
+
+
 def select_prices(spark: SparkSession, folder: str,
                   commodities: Sequence[str] = ops.SCORED_CODES, days: int = 30,
                   as_of: dt.date | str = AS_OF) -> DataFrame:

@@ -94,6 +94,16 @@ def load_price_series(landing: DataFrame) -> DataFrame:
     return newest_delivery(accepted_prices(landing))
 
 
+def price_series_as_of(landing: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """price_series as it stood at ``cutoff``: only deliveries ingested by then count.
+
+    The cut-off is a plain comparison on ``ingested_at``, which Parquet can use to
+    skip row groups of a table landed in ingestion order.
+    """
+    delivered = landing.filter(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp"))
+    return load_price_series(delivered)
+
+
 # ---------------------------------------------------------------------------
 # price_series -> daily prices
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ PURE_JOBS = {
     "series_summary": prices.series_summary, "stale_series": prices.stale_series,
     "price_gap_report": prices.price_gap_report, "price_revisions": prices.price_revisions,
     "source_spread": prices.source_spread, "enrich_commodity": prices.enrich_commodity,
+    "price_series_history": prices.price_series_history,
     "landing_quality_report": quality.landing_quality_report,
     "unknown_codes": quality.unknown_codes, "balance_vs_4w_avg": balances.balance_vs_4w_avg,
     "latest_periods": balances.latest_periods,
@@ -73,3 +74,7 @@ def test_date_window_reaches_the_scan(plans, name):
 
 def test_window_regex_sees_windows(plans):
     assert any(WINDOW_LINE.search(line) for line in plans["price_metrics"].splitlines())
+
+
+def test_ingest_cutoff_reaches_the_scan(plans):
+    assert "LessThanOrEqual(ingested_at," in plans["price_series_history"]

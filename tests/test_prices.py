@@ -163,3 +163,15 @@ def test_snapshot_ranks_newest_first_and_skips_unscored_codes(spark):
         ("West Texas Intermediate", 100.0, 98.0)
     assert r["daily_return_pct"] == 1.01 and r["avg_price"] == 98.5
     assert r["analysis_date"] == dt.date(2026, 12, 31)
+
+
+def test_price_series_as_of_ignores_later_deliveries(spark):
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    rows = [("WTI", "WTI crude", "2026-01-02", 70.0, "EIA", t0),
+            ("WTI", "WTI crude", "2026-01-02", 71.0, "EIA", t0 + dt.timedelta(days=3)),
+            ("WTI", "WTI crude", "2026-01-03", 72.0, "EIA", t0 + dt.timedelta(days=3))]
+    landing = spark.createDataFrame(rows, PRICE_LANDING)
+    early = ops.price_series_as_of(landing, t0 + dt.timedelta(days=1)).collect()
+    assert [(r["price_date"], r["price_value"]) for r in early] == [(dt.date(2026, 1, 2), 70.0)]
+    late = ops.price_series_as_of(landing, t0 + dt.timedelta(days=30)).collect()
+    assert sorted(late) == sorted(ops.load_price_series(landing).collect())
