@@ -81,7 +81,8 @@ class QualityNetwork:
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
         to_pool = error[:, None] * self.weights["out"]
         owner = np.repeat(np.arange(len(counts)), counts)
-        highest = active == pooled[owner, :FILTERS]
+        highest = (active == pooled[owner, :FILTERS]).astype(np.float32)
+        highest /= np.add.reduceat(highest, np.cumsum(counts) - counts)[owner]  # ties share
         to_chunk = (to_pool[owner, :FILTERS] * highest
                     + to_pool[owner, FILTERS:] / counts[owner, None]) * (best > 0)
         tables = np.empty_like(self.weights["tables"])
