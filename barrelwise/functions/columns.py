@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent number, as a price feed writes it: optional sign,
 # digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Words that name a non-finite number (NaN and the infinities).
-NONFINITE_PATTERN = r"^[+-]?(?i)(nan|inf|infinity)$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+NONFINITE_PATTERN = r"^[+-]?(?i)(nan|inf|infinity)\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
-# Prices are summed exactly as decimals so that means of cent prices, which
-# often end on a half, round the same way on every engine.
-EXACT_DECIMAL = "decimal(30,10)"
+# Decimal places that a double keeps of prices, ratios and percentages without noise.
+NOISE_PLACES = 9
+# Every character that counts as white space.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -34,42 +35,29 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     return F.round(col(c), scale)
 
 
-def as_exact(c: Column | str) -> Column:
-    """Decimal image of a double (its shortest decimal text); NULL if it does not fit."""
-    return col(c).try_cast(EXACT_DECIMAL)
-
-
-def exact_round(decimal_value: Column, scale: int) -> Column:
-    """Round an exact decimal half-up and return it as a double."""
-    return F.round(decimal_value, scale).cast("double")
+def round_clean(c: Column | str, scale: int) -> Column:
+    """Round half up what a computed double stands for.
 
+    Arithmetic on doubles leaves noise in the last binary digits, so a result that should
+    end on a half may lie just below it (39.17 against 40.0 is -2.075 %).  Rounding to
+    ``NOISE_PLACES`` first removes the noise; the rule is the same for every magnitude.
+    """
+    return F.round(F.round(col(c), NOISE_PLACES), scale)
 
-# Scale used for exact ratios: inputs keep 6 decimals, quotients about 17.
-RATIO_DECIMAL = "decimal(20,6)"
 
+def ratio(numerator: Column, denominator: Column, scale: int, factor: int = 1) -> Column:
+    """numerator / denominator x factor, rounded; callers guard against a zero denominator."""
+    return round_clean(numerator / denominator * float(factor), scale)
 
-def exact_ratio_round(numerator: Column, denominator: Column, scale: int,
-                      factor: int = 1) -> Column:
-    """numerator / denominator x factor rounded half-up, computed on decimal values.
 
-    The operands are taken at their decimal value (a price of 39.17 is exactly
-    39.17), so a quotient that is exactly on a half rounds up instead of
-    landing on whichever side the binary double falls.  Falls back to double
-    arithmetic when an operand does not fit the decimal type.  Callers guard
-    against a zero denominator.
-    """
-    n, d = numerator.try_cast(RATIO_DECIMAL), denominator.try_cast(RATIO_DECIMAL)
-    exact = F.round(n / d * F.lit(factor), scale).cast("double")
-    approx = F.round(numerator / denominator * float(factor), scale)
-    return F.when(n.isNotNull() & d.isNotNull(), exact).otherwise(approx)
+def pct_change(price: Column, base: Column, scale: int = 2) -> Column:
+    """(price - base) / base x 100, rounded; callers guard against a zero base."""
+    return round_clean((price - base) / base * 100.0, scale)
 
 
-def exact_pct_change(price: Column, base: Column, scale: int = 2) -> Column:
-    """(price - base) / base x 100 rounded half-up on decimal values."""
-    p, b = price.try_cast(RATIO_DECIMAL), base.try_cast(RATIO_DECIMAL)
-    exact = F.round((p - b) / b * F.lit(100), scale).cast("double")
-    approx = F.round((price - base) / base * 100.0, scale)
-    return F.when(p.isNotNull() & b.isNotNull(), exact).otherwise(approx)
+def trimmed(c: Column | str) -> Column:
+    """Text without outer white space of any kind."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_finite(c: Column | str) -> Column:
@@ -84,7 +72,7 @@ def parse_number(text: Column | str) -> Column:
     Thousands separators, words, '.', '' and numbers that overflow a double are
     all NULL.
     """
-    t = F.trim(col(text))
+    t = trimmed(text)
     value = t.try_cast("double")
     return F.when(t.rlike(NUMBER_PATTERN) & is_finite(value), value)
 
@@ -95,7 +83,7 @@ def number_status(text: Column | str) -> Column:
     NaN and infinity words and numbers too large for a double are 'not finite';
     anything else that is not a plain number is 'not numeric'.
     """
-    t = F.trim(col(text))
+    t = trimmed(text)
     value = t.try_cast("double")
     return (F.when(t.rlike(NUMBER_PATTERN),
                    F.when(is_finite(value), F.lit(None).cast("string"))

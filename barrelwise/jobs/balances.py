@@ -82,3 +82,8 @@ def export_balance_records(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed balances as JSON records with their derived fields."""
     conformed, _ = ops.conform_balances(_balances(spark, folder))
     return ops.balance_records(conformed)
+
+
+def balance_anomalies(spark: SparkSession, folder: str, days: int = 28, k: float = 3.0) -> DataFrame:
+    """Weekly balances far from their commodity's trailing mean."""
+    return ops.balance_anomalies(Tables(spark, folder).supply_demand_balance, days, k)

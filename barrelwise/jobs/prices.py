@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelwise.functions.columns import trimmed
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
 from barrelwise.operators import commodities as dim_ops
@@ -21,11 +22,11 @@ AS_OF = ops.DEFAULT_AS_OF
 
 
 def _daily(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
-           days: int | None = None) -> DataFrame:
+           days: int | None = None, codes: Sequence[str] | None = None) -> DataFrame:
     """Daily prices; with ``as_of`` (and ``days``) the scan reads only that window."""
     end = ops.as_date(as_of) if as_of is not None else None
     start = end - dt.timedelta(days=days) if end is not None and days is not None else None
-    return ops.daily_prices(Tables(spark, folder).price_landing, start, end)
+    return ops.daily_prices(Tables(spark, folder).price_landing, start, end, codes)
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +118,7 @@ def anchored_return(spark: SparkSession, folder: str, as_of: dt.date | str = AS_
 def series_summary(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Points and newest price per commodity, including dimension codes without prices."""
     codes = Tables(spark, folder).energy_commodities.select(
-        F.trim("code").alias("commodity_code"))
+        trimmed("code").alias("commodity_code"))
     return ops.series_summary(_daily(spark, folder, as_of), codes, as_of)
 
 
@@ -146,7 +147,15 @@ def market_features(spark: SparkSession, folder: str,
                     as_of: dt.date | str = AS_OF) -> DataFrame:
     """Latest price, anchored return and level volatility for every requested code."""
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "commodity_code string")
-    return ops.market_features(_daily(spark, folder, as_of), requested, as_of)
+    return ops.market_features(_daily(spark, folder, as_of, codes=codes), requested, as_of)
+
+
+def export_series_records(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF,
+                          created_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Every price series as a JSON record, written as JSON Lines and read back."""
+    records = ops.series_records(series_summary(spark, folder, as_of), created_at)
+    return sinks.write_json_report(
+        records, report_dir(spark, folder, "series_records", run_name(as_of)))
 
 
 def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:

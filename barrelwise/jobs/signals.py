@@ -107,7 +107,7 @@ def derive_signal_features(spark: SparkSession, folder: str,
                            as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Scoring features of the scored commodities from prices and balances."""
     t = Tables(spark, folder)
-    daily = daily_prices(t.price_landing, None, as_date(as_of))
+    daily = daily_prices(t.price_landing, None, as_date(as_of), SCORED_CODES)
     features = plan.derive_signal_features(daily, t.supply_demand_balance,
                                            plan.codes_frame(spark), as_of)
     return features.select(*plan.FEATURE_COLUMNS)
@@ -124,11 +124,15 @@ def signal_run(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
     """
     t = Tables(spark, folder)
     run = run_name("run", run_at.strftime("%Y%m%dT%H%M%S"))
-    rows = plan.narrated_run(daily_prices(t.price_landing, None, as_date(as_of)),
+    rows = plan.narrated_run(daily_prices(t.price_landing, None, as_date(as_of), codes),
                              t.supply_demand_balance,
                              plan.codes_frame(spark, codes), as_of, run_at, client_factory)
-    narrated = sinks.persist(rows, job_dir(spark, folder, "runs", "signal_run", f"run={run}"))
-    sinks.persist_run(plan.appendable(narrated), table_dir(spark, folder, "signals"), run)
+    narrated = sinks.persist(rows, job_dir(spark, folder, "runs", "signal_run",
+                                           f"run={run_name(run, *sorted(set(codes)))}"))
+    accepted = plan.appendable(narrated)
+    for code in dict.fromkeys(codes):  # a later run for fewer codes replaces only theirs
+        sinks.persist_run(accepted.filter(F.col("commodity_code") == code),
+                          table_dir(spark, folder, "signals"), run_name(run, code))
     return narrated.select(*plan.SIGNAL_RUN_COLUMNS)
 
 
@@ -148,17 +152,13 @@ def analysis_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_narratives(spark: SparkSession, folder: str,
                       client_factory: Callable[[], object] = narrative.RuleNarrator,
-                      concurrency: int | None = None) -> DataFrame:
+                      concurrency: int = narrative.CONCURRENCY) -> DataFrame:
     """A narrative per feature signal, persisted once so no call is ever repeated."""
-    prompts = analysis_prompts(spark, folder)
-    answers = narrative.enrich_narratives(
-        prompts.select(F.col("signal_id").alias("signal_key"), "prompt", "feature_id"),
-        client_factory, concurrency=concurrency)
-    stored = sinks.persist(answers, job_dir(spark, folder, "narratives", "signal_features"))
-    return (prompts.select("feature_id", "signal_id", "commodity_code")
-            .join(stored, prompts["signal_id"] == stored["signal_key"], "left")
-            .select("feature_id", "signal_id", "commodity_code", "ai_analysis", "status",
-                    "attempts"))
+    answers = narrative.enrich_narratives(analysis_prompts(spark, folder), client_factory,
+                                          concurrency=concurrency)
+    return sinks.persist(answers.select("feature_id", "signal_id", "commodity_code", "ai_analysis",
+                                        "status", "attempts"),
+                         job_dir(spark, folder, "narratives", "signal_features"))
 
 
 def parse_model_responses(spark: SparkSession, folder: str) -> DataFrame:

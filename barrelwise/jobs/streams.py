@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelwise.operators.prices import DEFAULT_AS_OF
 from barrelwise.session import job_dir
-from barrelwise.sources.tables import Tables
+from barrelwise.sources.tables import Tables, landed_files
 from barrelwise.streaming import incremental
 
 
 def incremental_prices(spark: SparkSession, folder: str) -> DataFrame:
     """price_series kept current from the folder's landed price files."""
     work = job_dir(spark, folder, "streams", "incremental_prices")
-    return incremental.incremental_prices(spark, folder, f"{work}/price_series", work,
-                                          glob="price_landing.parquet")
+    source, names = landed_files(spark, folder, "price_landing")
+    return incremental.incremental_prices(spark, source, f"{work}/price_series", work, glob=names)
 
 
 def stream_payload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """EIA payloads flattened as a stream, exactly once across restarts."""
     out = job_dir(spark, folder, "streams", "stream_payload_rows")
     commodities = Tables(spark, folder).energy_commodities
-    return incremental.stream_payload_rows(spark, folder, commodities, out,
-                                           glob="eia_payloads.parquet")
+    source, names = landed_files(spark, folder, "eia_payloads")
+    return incremental.stream_payload_rows(spark, source, commodities, out, glob=names)
 
 
 def incremental_signals(spark: SparkSession, folder: str,
@@ -32,5 +32,5 @@ def incremental_signals(spark: SparkSession, folder: str,
     """Signals re-scored for the codes each landed price batch touched."""
     work = job_dir(spark, folder, "streams", "incremental_signals")
     balances = Tables(spark, folder).supply_demand_balance
-    return incremental.incremental_signals(spark, folder, balances, work, as_of,
-                                           glob="price_landing.parquet")
+    source, names = landed_files(spark, folder, "price_landing")
+    return incremental.incremental_signals(spark, source, balances, work, as_of, glob=names)

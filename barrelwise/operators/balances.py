@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import as_exact, exact_ratio_round, exact_round, strip_underscores
+from barrelwise.functions.columns import is_finite, ratio, round_clean, strip_underscores, trimmed
 from barrelwise.sources.schemas import BALANCE_MEASURES
 
 BALANCE_COLUMNS = ("commodity_code", "period", "date", *BALANCE_MEASURES)
@@ -24,6 +24,8 @@ RISK_OTHERWISE = "Comfortable"
 NO_CONSUMPTION_COVERAGE = 999.0
 # Days before a week that feed its trailing four-week mean.
 TREND_LOOKBACK_DAYS = 28
+# Million barrels a day below which two balances are the same.
+SAME_BALANCE = 1e-6
 
 
 def implied_balance() -> Column:
@@ -60,30 +62,67 @@ def view_drawdown_risk() -> Column:
     return risk_class(cov)
 
 
-def exact_implied_balance() -> Column:
-    """Implied balance in exact decimal arithmetic on the measures' decimal values."""
-    p, c, i, e = (as_exact(m) for m in ("production_mbd", "consumption_mbd", "imports_mbd",
-                                         "exports_mbd"))
-    return p - c + i - e
+def balance_trend(balances: DataFrame) -> DataFrame:
+    """Mean implied balance of the 28 days before each (``code``, ``day``) with a balance.
 
-
-def balance_vs_4w_avg() -> Column:
-    """Implied balance minus the mean balance of the code's previous 28 days.
-
-    Computed on exact decimals so a difference ending on a half rounds up; the
-    range frame covers dates [d - 28, d - 1] per commodity.
+    Rows are summed per commodity and date first, so a commodity with very many
+    restatements sends one row for each date to the window.
     """
-    w = (Window.partitionBy("commodity_code").orderBy(F.unix_date("date"))
-         .rangeBetween(-TREND_LOOKBACK_DAYS, -1))
-    mean = F.coalesce(F.avg("__bal").over(w), F.lit(0).cast("decimal(38,14)"))
-    return F.when(F.col("__bal").isNotNull(), exact_round(F.col("__bal") - mean, 2))
+    daily = balances.groupBy(F.col("commodity_code").alias("code"), F.col("date").alias("day")).agg(
+        F.sum(implied_balance()).alias("total"), F.count(implied_balance()).alias("n"))
+    w = Window.partitionBy("code").orderBy(F.unix_date("day")).rangeBetween(-TREND_LOOKBACK_DAYS, -1)
+    mean = F.try_divide(F.sum("total").over(w), F.sum("n").over(w))
+    return daily.select("code", "day", F.coalesce(mean, F.lit(0.0)).alias("mean_before"))
 
 
 def with_trend(balances: DataFrame) -> DataFrame:
     """Add implied balance and its difference to the previous four weeks' mean."""
-    return (balances.withColumn("__bal", exact_implied_balance())
-            .withColumn("balance_vs_4w_avg_mbd", balance_vs_4w_avg())
-            .withColumn("implied_balance_mbd", implied_balance()).drop("__bal"))
+    trend = balance_trend(balances)
+    return (balances.join(trend, F.col("commodity_code").eqNullSafe(F.col("code"))
+                          & F.col("date").eqNullSafe(F.col("day")), "left")
+            .withColumn("implied_balance_mbd", implied_balance())
+            .withColumn("balance_vs_4w_avg_mbd",
+                        round_clean(F.col("implied_balance_mbd") - F.col("mean_before"), 2))
+            .drop("code", "day", "mean_before"))
+
+
+def balance_anomalies(balances: DataFrame, days: int = 28, k: float = 3.0) -> DataFrame:
+    """Balance rows more than ``k`` deviations from their commodity's trailing mean.
+
+    Mean and sample deviation cover the balances of the ``days`` days before, of which there
+    must be two.  Each date is reduced to its count, mean and squared deviations before the
+    window, so restatements of a week do not pile up in one task.  Differences below
+    ``SAME_BALANCE`` count as none; with no deviation any real change is reported.
+    """
+    rows = (balances.select(*BALANCE_COLUMNS).distinct()
+            .withColumn("implied_balance_mbd", implied_balance())
+            .filter(is_finite("implied_balance_mbd")))
+    x = F.col("implied_balance_mbd")
+    daily = rows.groupBy(F.col("commodity_code").alias("code"), F.col("date").alias("day")).agg(
+        F.struct(F.count(x).cast("double").alias("n"), F.avg(x).alias("mean"),
+                 (F.var_pop(x) * F.count(x)).alias("spread")).alias("part"))
+    w = Window.partitionBy("code").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+
+    def total(value) -> Column:
+        return F.aggregate("parts", F.lit(0.0), lambda done, part: done + value(part))
+
+    before = (daily.withColumn("parts", F.collect_list("part").over(w))
+              .withColumn("n", total(lambda p: p["n"])).filter("n >= 2")
+              .withColumn("mean", total(lambda p: p["n"] * p["mean"]) / F.col("n"))
+              .withColumn("deviation", F.sqrt(total(
+                  lambda p: p["spread"] + p["n"] * (p["mean"] - F.col("mean")) ** 2)
+                  / (F.col("n") - 1)))
+              .select("code", "day", "mean",
+                      F.when(F.col("deviation") >= SAME_BALANCE, F.col("deviation")).otherwise(0.0)
+                      .alias("deviation")))
+    off = x - F.col("mean")
+    return (rows.join(before, F.col("commodity_code").eqNullSafe(F.col("code"))
+                      & (F.col("date") == F.col("day")))
+            .filter((F.abs(off) >= SAME_BALANCE) & (F.abs(off) > k * F.col("deviation")))
+            .select("commodity_code", "period", "date", "implied_balance_mbd",
+                    F.col("mean").alias("trailing_mean_mbd"),
+                    F.col("deviation").alias("trailing_deviation_mbd"),
+                    F.try_divide(off, F.col("deviation")).alias("deviations")))
 
 
 def latest_periods(balances: DataFrame, k: int = 52) -> DataFrame:
@@ -124,7 +163,7 @@ def supply_demand_fundamentals(balances: DataFrame, names: DataFrame) -> DataFra
     ``names`` holds one ``commodity_code, commodity_name`` row per code.
     """
     rounded_cov = F.when(F.col("consumption_mbd") > 0,
-                         exact_ratio_round(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
+                         ratio(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
         .otherwise(F.lit(0.0))
     rows = (with_trend(balances)
             .withColumn("inventory_coverage_days", rounded_cov)
@@ -138,7 +177,7 @@ def supply_demand_fundamentals(balances: DataFrame, names: DataFrame) -> DataFra
 def fill_measures(balances: DataFrame) -> DataFrame:
     """Trim codes and replace NULL measures with 0.0."""
     return balances.select(
-        F.trim("commodity_code").alias("commodity_code"), "period", "date",
+        trimmed("commodity_code").alias("commodity_code"), "period", "date",
         *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in BALANCE_MEASURES])
 
 
@@ -169,12 +208,12 @@ def conform_balances(balances: DataFrame) -> tuple[DataFrame, DataFrame]:
 def balance_records(conformed: DataFrame) -> DataFrame:
     """Conformed balances as JSON records with their derived fields."""
     cov = F.when(F.col("consumption_mbd") > 0,
-                 exact_ratio_round(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
+                 ratio(F.col("inventory_mmbl"), F.col("consumption_mbd"), 1)) \
         .otherwise(F.lit(0.0))
     record = F.to_json(F.struct(
         "commodity_code", "period", F.date_format("date", "yyyy-MM-dd").alias("date"),
         *BALANCE_MEASURES,
-        exact_round(exact_implied_balance(), 2).alias("implied_balance_mbd"),
+        round_clean(implied_balance(), 2).alias("implied_balance_mbd"),
         cov.alias("inventory_coverage_days"),
         drawdown_risk().alias("drawdown_risk")))
     return conformed.select("commodity_code", "date", record.alias("record"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import empty_to_null
+from barrelwise.functions.columns import empty_to_null, trimmed
 from barrelwise.sources.schemas import ENERGY_COMMODITIES
 
 # Energy types a commodity record may carry, exactly as written.
@@ -38,7 +38,7 @@ def current_dimension(commodities: DataFrame, trim_code: bool = True) -> DataFra
 
     Output columns: ``code, name, energy_type, unit`` plus the rest of the row.
     """
-    code = F.trim("code") if trim_code else F.col("code")
+    code = trimmed("code") if trim_code else F.col("code")
     key = F.struct((-F.unix_micros("updated_at")).alias("neg_ts"), F.col("name"),
                    F.col("commodity_id"), F.col("energy_type"), F.col("current_price"),
                    F.col("unit"), F.col("eia_series_id"), F.col("updated_at"))
@@ -87,7 +87,7 @@ def conform_commodities(commodities: DataFrame) -> tuple[DataFrame, DataFrame]:
     are added.
     """
     spark = commodities.sparkSession
-    trimmed = commodities.withColumn("code", F.trim("code"))
+    trimmed = commodities.withColumn("code", trimmed("code"))
     valid_type = F.coalesce(F.col("energy_type").isin(list(ENERGY_TYPES)), F.lit(False))
     quarantine = (trimmed.filter(~valid_type)
                   .withColumn("reject_reason", F.lit("unknown energy type")))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import exact_ratio_round, strip_underscores
+from barrelwise.functions.columns import ratio, strip_underscores
 
 # Pipeline status labels.
 PIPELINE_STATUSES = ("Operational", "Reduced Flow", "Shutdown", "Planned Maintenance",
@@ -36,7 +36,7 @@ def _status_in(labels: tuple[str, ...]) -> Column:
 def pipe_utilization() -> Column:
     """flow / capacity x 100 to one place; NULL for zero or missing capacity."""
     cap = F.col("capacity_bpd")
-    return F.when(cap != 0, exact_ratio_round(F.col("current_flow_bpd"), cap, 1, 100))
+    return F.when(cap != 0, ratio(F.col("current_flow_bpd"), cap, 1, 100))
 
 
 def pipe_is_disrupted() -> Column:
@@ -173,7 +173,7 @@ def pipe_metrics(pipes: DataFrame, commodity: str, computed_at: dt.datetime) ->
 
 def refinery_metrics(refineries: DataFrame, computed_at: dt.datetime) -> DataFrame:
     """Refineries with whole-barrel throughput and offline estimates, most offline first."""
-    throughput = exact_ratio_round(F.col("capacity_bpd") * F.col("utilization_pct"), F.lit(100.0), 0)
+    throughput = ratio(F.col("capacity_bpd") * F.col("utilization_pct"), F.lit(100.0), 0)
     return (refineries.select(
         "refinery_id", "name", "region", "country", "capacity_bpd", "utilization_pct", "status",
         "crude_type", throughput.alias("throughput_bpd"),
@@ -291,7 +291,7 @@ def asset_records(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
     offline capacity; output is (asset_type, asset_id, record).
     """
     util = F.when(F.col("capacity_bpd") > 0,
-                  exact_ratio_round(F.col("current_flow_bpd"), F.col("capacity_bpd"), 1, 100)) \
+                  ratio(F.col("current_flow_bpd"), F.col("capacity_bpd"), 1, 100)) \
         .otherwise(F.lit(0.0))
     p = pipes.select(
         F.lit("Pipeline").alias("asset_type"), F.col("pipeline_id").alias("asset_id"),

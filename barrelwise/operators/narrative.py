@@ -91,7 +91,9 @@ def prompt_column(price: Column, ret: Column, vol: Column) -> Column:
         F.concat(F.lit("Volatility %: "), _or_na("%.2f", vol)))
 
 
-NARRATIVE_SCHEMA = "signal_key string, ai_analysis string, status string, attempts int"
+ANSWER = "ai_analysis string, status string, attempts int"
+# Simultaneous model calls unless a job asks for another number.
+CONCURRENCY = 32
 
 
 def _call_with_retries(client, prompt: str, attempts: int, base_delay: float,
@@ -113,33 +115,30 @@ def _call_with_retries(client, prompt: str, attempts: int, base_delay: float,
 
 def enrich_narratives(prompts: DataFrame, client_factory: Callable[[], object] = RuleNarrator,
                       attempts: int = MAX_ATTEMPTS, base_delay: float = 1.0,
-                      concurrency: int | None = None) -> DataFrame:
-    """Ask the model for one narrative per ``(signal_key, prompt)`` row.
-
-    Throttling and unavailability are retried with a doubling delay; any
-    failure becomes ``'Analysis unavailable: <error>'`` with status 'error'.
-    ``concurrency`` bounds simultaneous calls by the number of partitions.
-    Calls have side effects, so callers persist the result once rather than
-    re-running this plan.
+                      concurrency: int = CONCURRENCY) -> DataFrame:
+    """Ask the model for one narrative for each row's ``prompt``.
+
+    Adds ``ai_analysis``, ``status`` and ``attempts`` to the other columns.  Throttling and
+    unavailability are retried with a doubling delay; any failure becomes
+    ``'Analysis unavailable: <error>'`` with status 'error'.  The rows are dealt to
+    ``concurrency`` tasks, which bounds simultaneous calls.  Calls have side effects, so
+    callers persist the result once rather than re-running this plan.
     """
     # Ship this module with the task so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = prompts.select("signal_key", "prompt")
-    if concurrency:
-        rows = rows.repartition(concurrency)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        for pdf in batches:
-            out = [_call_with_retries(client, p, attempts, base_delay, time.sleep)
-                   for p in pdf["prompt"]]
-            yield pd.DataFrame({
-                "signal_key": pdf["signal_key"].astype(object),
-                "ai_analysis": [o[0] for o in out],
-                "status": [o[1] for o in out],
-                "attempts": pd.Series([o[2] for o in out], dtype="int32")})
-
-    return rows.mapInPandas(run, NARRATIVE_SCHEMA)
+        for texts in batches:
+            out = [_call_with_retries(client, p, attempts, base_delay, time.sleep) for p in texts]
+            yield pd.DataFrame({"ai_analysis": [o[0] for o in out], "status": [o[1] for o in out],
+                                "attempts": pd.Series([o[2] for o in out], dtype="int32")})
+
+    ask.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    # Not deterministic: the optimizer must neither repeat nor move a call.
+    answer = F.pandas_udf(ask, ANSWER).asNondeterministic()
+    answered = prompts.repartition(concurrency).withColumn("answer", answer("prompt"))
+    return answered.select(*[c for c in prompts.columns if c != "prompt"], "answer.*")
 
 
 def _parsed_reply_columns() -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelwise.functions.columns import (
-    as_exact, exact_pct_change, exact_round, is_finite, round_half_up, strict_iso_date)
+    is_finite, pct_change, round_clean, round_half_up, strict_iso_date, trimmed)
 
 # Commodities the scheduled jobs price and score by default.
 SCORED_CODES = ("WTI", "BRENT", "HH", "RBOB", "HO")
@@ -51,8 +51,8 @@ def classify_landed_prices(landing: DataFrame) -> DataFrame:
     """
     parsed = strict_iso_date("price_date")
     return (landing
-            .withColumn("commodity_code", F.trim("commodity_code"))
-            .withColumn("source", F.trim("source"))
+            .withColumn("commodity_code", trimmed("commodity_code"))
+            .withColumn("source", trimmed("source"))
             .withColumn("parsed_date", parsed)
             .withColumn("reject_reason",
                         F.when(parsed.isNull(), F.lit("bad date"))
@@ -141,14 +141,18 @@ def landed_in_range(landing: DataFrame, start: dt.date | None = None,
     return landing if cond is None else landing.filter(cond)
 
 
-def daily_prices(landing: DataFrame, start: dt.date | None = None,
-                 end: dt.date | None = None) -> DataFrame:
+def daily_prices(landing: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                 codes: Sequence[str] | None = None) -> DataFrame:
     """Landed rows -> one daily price per commodity and date.
 
     ``start`` and ``end`` only narrow the scan; callers still apply their exact
-    date window to the result.
+    date window to the result.  ``codes`` drops other commodities before anything is
+    aggregated.
     """
-    return daily_from_accepted(accepted_prices(landed_in_range(landing, start, end)))
+    accepted = accepted_prices(landed_in_range(landing, start, end))
+    if codes is not None:
+        accepted = accepted.filter(F.col("commodity_code").isin(list(codes)))
+    return daily_from_accepted(accepted)
 
 
 def daily_from_series(series: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def up_to(daily: DataFrame, as_of: dt.date | str | None) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _pct_change(price: Column, base: Column) -> Column:
-    return F.when(base > 0, exact_pct_change(price, base, 2))
+    return F.when(base > 0, pct_change(price, base, 2))
 
 
 def return_pct_column(n: int = 30) -> Column:
@@ -209,10 +213,10 @@ def with_volatility(daily: DataFrame, n: int = 20, name: str = "volatility_pct")
 
 
 def moving_average_column(n: int = 20) -> Column:
-    """Mean of the last n prices (exact decimal mean), NULL with fewer than n rows."""
+    """Mean of the last n prices NULL with fewer than n rows."""
     frame = by_code().rowsBetween(-(n - 1), 0)
-    mean = F.avg(as_exact("price_value")).over(frame)
-    return F.when(F.count("price_value").over(frame) == n, exact_round(mean, 2))
+    mean = F.avg(F.col("price_value")).over(frame)
+    return F.when(F.count("price_value").over(frame) == n, round_clean(mean, 2))
 
 
 def return_pct(daily: DataFrame, n: int = 30) -> DataFrame:
@@ -270,7 +274,6 @@ def _window_summary(daily: DataFrame, as_of: dt.date | str, days: int) -> DataFr
         _pct_change(F.col("price_value"), F.lag("price_value", 20).over(w)).alias("r20"))
     agg = lagged.groupBy("commodity_code").agg(
         F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"),
-        F.avg(as_exact("price_value")).alias("mean_exact"),
         F.avg("price_value").alias("mean"),
         F.stddev_samp("price_value").alias("sd"),
         F.max(F.struct("price_date", "price_value", "r1", "r20")).alias("last"))
@@ -279,10 +282,11 @@ def _window_summary(daily: DataFrame, as_of: dt.date | str, days: int) -> DataFr
 
 def _stats_columns() -> list[Column]:
     cv = (F.when(~(F.coalesce(F.col("sd"), F.lit(0.0)) > 0), F.lit(0.0))
-          .when(F.col("mean") == 0, F.lit(None).cast("double"))
+          # A mean that is noise beside the deviation stands for zero.
+          .when(F.abs("mean") < F.col("sd") * 1e-12, F.lit(None).cast("double"))
           .otherwise(round_half_up(F.col("sd") / F.col("mean") * 100.0, 2)))
     return ["commodity_code", "first_date", "last_date",
-            F.coalesce(exact_round(F.col("mean_exact"), 2), round_half_up("mean", 2))
+            round_clean("mean", 2)
             .alias("avg_price_30d"),
             round_half_up("sd", 2).alias("std_dev_30d"),
             cv.alias("coefficient_of_variation_pct")]
@@ -300,7 +304,6 @@ def price_stats(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: in
     window = select_prices(daily, None, days, as_of)
     agg = window.groupBy("commodity_code").agg(
         F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"),
-        F.avg(as_exact("price_value")).alias("mean_exact"),
         F.avg("price_value").alias("mean"),
         F.stddev_samp("price_value").alias("sd"))
     return agg.select(*_stats_columns())
@@ -351,7 +354,7 @@ def anchored_return(daily: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
         F.min(F.when(in_range, F.struct("price_date", "price_value"))).alias("base"))
     latest = F.col("latest.price_value")
     base = F.col("base.price_value")
-    ret = F.when((latest > 0) & (base > 0), exact_pct_change(latest, base, 2)) \
+    ret = F.when((latest > 0) & (base > 0), pct_change(latest, base, 2)) \
         .otherwise(F.lit(0.0))
     return agg.select("commodity_code", latest.alias("latest_price"), base.alias("base_price"),
                       ret.alias("return_30d_pct"))
@@ -377,6 +380,16 @@ def series_summary(daily: DataFrame, dimension_codes: DataFrame,
                     F.col("l.source").alias("latest_source")))
 
 
+def series_records(summary: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """Rows of ``series_summary`` as exported: series id, source, points and latest price."""
+    code = F.col("commodity_code")
+    return summary.select(
+        F.when(code == "", F.lit("")).otherwise(F.concat(F.lit("PS_"), code)).alias("series_id"),
+        "commodity_code", F.coalesce("latest_source", F.lit("EIA")).alias("source"), "frequency",
+        F.col("points").alias("point_count"), "latest_price",
+        F.lit(created_at).cast("timestamp").alias("created_at"))
+
+
 def stale_series(daily: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """Codes whose newest price is older than the newest price of any code."""
     rows = up_to(daily, as_of)
@@ -474,7 +487,6 @@ def price_snapshot(daily: DataFrame, names: DataFrame,
         F.max(F.when(F.col("rk") == 1, F.col("price_value"))).alias("p1"),
         F.max(F.when(F.col("rk") == 2, F.col("price_value"))).alias("p2"),
         F.max(F.when(F.col("rk") == days, F.col("price_value"))).alias("pn"),
-        F.avg(as_exact("price_value")).alias("mean_exact"),
         F.avg("price_value").alias("mean"),
         F.stddev_samp("price_value").alias("sd"))
     out = agg.join(names, "commodity_code", "left")
@@ -483,7 +495,7 @@ def price_snapshot(daily: DataFrame, names: DataFrame,
         F.coalesce(F.col("commodity_name"), F.col("commodity_code")).alias("commodity_name"),
         F.lit(as_of).alias("analysis_date"),
         F.col("p1").alias("latest_price"), F.col("pn").alias("price_n_days_ago"),
-        F.coalesce(exact_round(F.col("mean_exact"), 2), round_half_up("mean", 2)).alias("avg_price"),
+        round_clean("mean", 2).alias("avg_price"),
         round_half_up("sd", 2).alias("std_dev"),
         _pct_change(F.col("p1"), F.col("p2")).alias("daily_return_pct"))
 
@@ -506,7 +518,7 @@ def market_features(daily: DataFrame, codes: DataFrame,
         F.stddev_samp(F.when(F.col("price_date") >= vol_start, F.col("price_value"))).alias("sd"))
     latest = F.col("latest.price_value")
     base = F.col("base.price_value")
-    ret = F.when((latest > 0) & (base > 0), exact_pct_change(latest, base, 2))
+    ret = F.when((latest > 0) & (base > 0), pct_change(latest, base, 2))
     return (codes.join(agg, "commodity_code", "left")
             .select("commodity_code", latest.alias("latest_price"),
                     F.coalesce(ret, F.lit(0.0)).alias("return_30d_pct"),

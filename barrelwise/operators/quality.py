@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import is_finite, strict_iso_date, utc_date
+from barrelwise.functions.columns import is_finite, strict_iso_date, trimmed, utc_date
 
 # Lateness bands in days between price date and ingest date: a band applies when
 # the lag is below its bound; anything later is '31+'.
@@ -32,7 +32,7 @@ def landing_quality_report(landing: DataFrame) -> DataFrame:
         (v == 0).alias("is_zero"),
         (v < 0).alias("is_negative"),
         strict_iso_date("price_date").isNull().alias("bad_date"),
-        (F.col("commodity_code") != F.trim("commodity_code")).alias("untrimmed"))
+        (F.col("commodity_code") != trimmed("commodity_code")).alias("untrimmed"))
 
     def rows_where(flag: str):
         return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0))).cast("bigint")
@@ -86,8 +86,8 @@ def unknown_codes(landing: DataFrame, commodities: DataFrame) -> DataFrame:
     trimmed = known.select(F.col("known").alias("k_trim"), F.lit(True).alias("trimmed_match"))
     upper = known.select(F.col("known").alias("k_up"), F.lit(True).alias("upper_match"))
     return (unknown
-            .join(trimmed, F.trim("commodity_code") == F.col("k_trim"), "left")
-            .join(upper, F.upper(F.trim("commodity_code")) == F.col("k_up"), "left")
+            .join(trimmed, trimmed("commodity_code") == F.col("k_trim"), "left")
+            .join(upper, F.upper(trimmed("commodity_code")) == F.col("k_up"), "left")
             .select("commodity_code", "rows", "first_ingested_at", "last_ingested_at",
                     F.coalesce("trimmed_match", F.lit(False)).alias("trimmed_match"),
                     F.coalesce("upper_match", F.lit(False)).alias("upper_match")))

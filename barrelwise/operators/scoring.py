@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import is_finite, number_status, utc_compact_stamp
+from barrelwise.functions.columns import is_finite, number_status, round_clean, trimmed, utc_compact_stamp
 from barrelwise.functions.ladders import clamp, ladder
 from barrelwise.operators.prices import SCORED_CODES
 
@@ -107,23 +107,10 @@ def seasonal_score() -> Column:
 def composite_score(sd: Column, pm: Column, geo: Column, seas: Column) -> Column:
     """Weighted sum rounded half-up to 2 places; NULL when any component is NULL.
 
-    Finite components are combined in exact decimal arithmetic so that a sum
-    ending on a half rounds up; non-finite overrides propagate as doubles.
+    Overrides of any size take part as they are; non-finite ones propagate.
     """
-    parts = (sd, pm, geo, seas)
-    exact = None
-    for weight, part in zip(WEIGHTS, parts):
-        term = part.cast("decimal(38,12)") * F.lit(weight).cast("decimal(4,2)")
-        exact = term if exact is None else exact + term
-    approx = None
-    for weight, part in zip(WEIGHTS, parts):
-        term = part * weight
-        approx = term if approx is None else approx + term
-    all_finite = is_finite(sd) & is_finite(pm) & is_finite(geo) & is_finite(seas)
-    any_null = sd.isNull() | pm.isNull() | geo.isNull() | seas.isNull()
-    return (F.when(any_null, F.lit(None).cast("double"))
-            .when(all_finite, F.round(exact, 2).cast("double"))
-            .otherwise(approx))
+    first, *rest = [part * weight for weight, part in zip(WEIGHTS, (sd, pm, geo, seas))]
+    return round_clean(sum(rest, first), 2)
 
 
 def signal_rating(composite: Column) -> Column:
@@ -207,7 +194,7 @@ def validate_score_inputs(features: DataFrame) -> DataFrame:
 
 def _raw_number(text: Column, default: float) -> tuple[Column, Column]:
     """(value, failure) of a raw numeric text; NULL text means the default."""
-    t = F.trim(text)
+    t = trimmed(text)
     status = F.when(text.isNull(), F.lit(None).cast("string")).otherwise(number_status(text))
     value = F.when(text.isNull(), F.lit(default)).otherwise(t.try_cast("double"))
     return value, status

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import exact_pct_change, utc_compact_stamp
+from barrelwise.functions.columns import pct_change, utc_compact_stamp
 from barrelwise.operators import balances as bal
 from barrelwise.operators import narrative, scoring
 from barrelwise.operators.prices import (
@@ -58,7 +58,7 @@ def latest_balance_features(balances: DataFrame, as_of: dt.date) -> DataFrame:
         "commodity_code", F.col("b.utilization_pct").alias("utilization_pct"),
         F.when(F.col("b.consumption_mbd") > 0,
                F.col("b.inventory_mmbl") / F.col("b.consumption_mbd"))
-        .otherwise(F.lit(0.0)).alias("inventory_days"))
+        .otherwise(F.lit(0.0)).alias("inventory_days"), F.lit(True).alias("balance_found"))
 
 
 def derive_signal_features(daily: DataFrame, balances: DataFrame, codes: DataFrame,
@@ -70,7 +70,7 @@ def derive_signal_features(daily: DataFrame, balances: DataFrame, codes: DataFra
     return (codes.join(prices, "commodity_code", "left").join(bals, "commodity_code", "left")
             .select(*FEATURE_COLUMNS[:5], F.lit(as_of.month).alias("month"), "latest_price",
                     F.col("latest_price").isNotNull().alias("has_prices"),
-                    F.col("utilization_pct").isNotNull().alias("has_balance")))
+                    F.coalesce("balance_found", F.lit(False)).alias("has_balance")))
 
 
 def score_features(features: DataFrame) -> DataFrame:
@@ -104,12 +104,9 @@ def narrated_run(daily: DataFrame, balances: DataFrame, codes: DataFrame,
     scored = score_features(derive_signal_features(daily, balances, codes, as_of))
     prompted = with_prompts(scored, F.col("latest_price"), F.col("return_30d"),
                             F.col("volatility"))
-    answers = narrative.enrich_narratives(
-        prompted.select(F.col("commodity_code").alias("signal_key"), "prompt"),
-        client_factory, base_delay=base_delay)
+    answered = narrative.enrich_narratives(prompted, client_factory, base_delay=base_delay)
     run_ts = F.lit(run_at).cast("timestamp")
-    joined = prompted.join(answers, prompted["commodity_code"] == answers["signal_key"], "left")
-    return joined.select(
+    return answered.select(
         F.concat(F.col("commodity_code"), F.lit("_"), utc_compact_stamp(run_ts)).alias("signal_id"),
         "commodity_code", run_ts.alias("generated_at"), *scoring.COMPONENTS, "composite_score",
         "signal_rating",
@@ -138,29 +135,23 @@ def appendable(rows: DataFrame) -> DataFrame:
 def as_of_lookup(rows: DataFrame, requests: DataFrame, values: Sequence[str]) -> DataFrame:
     """Attach to each request the ``values`` of its commodity's latest row on/before ``as_of``.
 
-    An as-of join written as equi-joins.  Each dated row is spread over the days
-    until its commodity's next row (the last row covers only its own day), so
-    the dense side is bounded by each commodity's own price history, never by
-    the requests.  A request dated after the last row is looked up at the last
-    row's date, taken from a per-commodity maximum that Spark computes from
-    distinct (code, date) pairs.  Requests before the first row get NULLs.  A
-    hot (code, day) on the request side is split by adaptive skew-join handling.
+    The distinct requested (commodity, day) pairs are merged with the dated rows, and one
+    window per commodity carries the last row forward; the result joins the requests by
+    equality.  The window holds at most two rows for each date in use, however far apart
+    the dates are.  Requests before the first row get NULLs.
     """
-    w = Window.partitionBy("commodity_code").orderBy("price_date")
-    stop = F.coalesce(F.date_sub(F.lead("price_date", 1).over(w), 1), F.col("price_date"))
-    dense = (rows.select("commodity_code", "price_date", *values, stop.alias("__stop"))
-             .select(F.col("commodity_code").alias("__code"),
-                     F.explode(F.sequence("price_date", "__stop")).alias("__day"),
-                     *[F.col(v).alias(f"__v_{v}") for v in values]))
-    last = rows.groupBy("commodity_code").agg(F.max("price_date").alias("__last"))
-    clamped = (requests.join(last, "commodity_code", "left")
-               .withColumn("__lookup", F.least("as_of", "__last")))
-    joined = clamped.join(dense, (F.col("commodity_code") == F.col("__code"))
-                          & (F.col("__lookup") == F.col("__day")), "left")
-    out = joined
-    for v in values:
-        out = out.withColumn(v, F.col(f"__v_{v}"))
-    return out.drop("__last", "__lookup", "__code", "__day", *[f"__v_{v}" for v in values])
+    dated = rows.select(F.col("commodity_code").alias("__code"), F.col("price_date").alias("__day"),
+                        F.struct(*values).alias("__row"))
+    asked = requests.select(F.col("commodity_code").alias("__code"), F.col("as_of").alias("__day")) \
+        .distinct().withColumn("__row", F.lit(None).cast(dated.schema["__row"].dataType))
+    w = (Window.partitionBy("__code").orderBy("__day", F.col("__row").isNull())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (dated.unionByName(asked).withColumn("__last", F.last("__row", ignorenulls=True).over(w))
+             .filter(F.col("__row").isNull()).select("__code", "__day", "__last"))
+    joined = requests.join(found, (F.col("commodity_code") == F.col("__code"))
+                           & (F.col("as_of") == F.col("__day")), "left")
+    return joined.withColumns({v: F.col(f"__last.{v}") for v in values}).drop(
+        "__code", "__day", "__last")
 
 
 def price_as_of(daily: DataFrame, requests: DataFrame) -> DataFrame:
@@ -194,7 +185,7 @@ def signal_outcomes(daily: DataFrame, signals: DataFrame,
     joined = as_of_lookup(path, signals,
                           ["base_date", "base_price", "outcome_date", "outcome_price"])
     ret = F.when(F.col("base_price") > 0,
-                 exact_pct_change(F.col("outcome_price"), F.col("base_price"), 2))
+                 pct_change(F.col("outcome_price"), F.col("base_price"), 2))
     return joined.withColumn("forward_return_pct", ret)
 
 

@@ -54,6 +54,10 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/barrelwise-output"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    local_master = spark.sparkContext.master.split("[")[0] == "local"
+    if not local_master and warehouse.startswith(("/", "file:")):
+        raise ValueError(f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to shared storage: "
+                         "executors do not see each other's local folders")
     return warehouse.rstrip("/") + "/barrelwise-output"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.functions.columns import (
-    NUMBER_PATTERN, is_finite, iso_date_or_month, parse_number, strict_iso_date)
+    NUMBER_PATTERN, is_finite, iso_date_or_month, parse_number, strict_iso_date, trimmed)
 from barrelwise.operators.commodities import current_dimension
 
 EIA_SOURCE = "EIA"
@@ -41,7 +41,7 @@ def _elements(payloads: DataFrame, frequencies: tuple[str, ...]) -> DataFrame:
 
 def value_reject_reason(text: Column) -> Column:
     """Why an element value cannot be a price, NULL when it can."""
-    t = F.trim(text)
+    t = trimmed(text)
     return (F.when(text.isNull(), F.lit("null value"))
             .when(t == "", F.lit("empty value"))
             .when(t == ".", F.lit("missing value"))

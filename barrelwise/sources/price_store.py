@@ -49,7 +49,9 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Stored rows with their month column, or None when nothing is stored yet."""
     try:
         return spark.read.schema(STORED_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

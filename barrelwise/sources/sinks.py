@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,18 +50,11 @@ def persist(df: DataFrame, path: str, order_by: Sequence[Column] = ()) -> DataFr
 def persist_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace the ``run_id`` partition of a history table; return that run's rows.
 
-    Appending through a run partition makes each run land exactly once: running
-    the same run again replaces its rows instead of adding a copy.  A run with
-    no rows writes nothing and returns no rows.
+    The run owns its partition: running it again replaces all of its rows, also by none.
     """
-    write_table(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"], dynamic=True)
-    spark = df.sparkSession
-    stored_schema = T.StructType([*df.schema.fields, T.StructField("run_id", T.StringType())])
-    try:
-        stored = spark.read.schema(stored_schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], df.schema)
-    return stored.filter(F.col("run_id") == run_id).drop("run_id")
+    part = f"{path}/run_id={run_id}"
+    write_table(df, part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
@@ -74,6 +66,14 @@ def write_csv_report(df: DataFrame, path: str) -> DataFrame:
             .option("timeZone", "UTC").option("mode", "FAILFAST").csv(path))
 
 
+def write_json_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a JSON Lines report with every column in each object and read it back."""
+    (df.write.mode("overwrite").option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC")
+     .option("ignoreNullFields", "false").json(path))
+    return (df.sparkSession.read.schema(df.schema).option("timestampFormat", ISO_TIMESTAMP)
+            .option("timeZone", "UTC").option("mode", "FAILFAST").json(path))
+
+
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """JSON Lines with ISO UTC timestamps; touched partitions are replaced."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def landed_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a stream finds a table's files.
+
+    A table is a folder of part files, or one file.  Raises FileNotFoundError if there is
+    neither, because a stream would wait for it in silence.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(table_path(folder, name))
+    if files.getFileStatus(path).isDirectory():
+        return table_path(folder, name), "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 class Tables:
     """Lazy accessors for the tables of one input folder."""
 

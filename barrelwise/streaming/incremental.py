@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barrelwise.functions.columns import trimmed
 from barrelwise.operators import narrative
 from barrelwise.operators import prices as price_ops
 from barrelwise.operators.prices import DEFAULT_AS_OF, SCORED_CODES
@@ -133,12 +134,13 @@ def incremental_signals(spark: SparkSession, source_dir: str, balances: DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
-        touched = (batch.select(F.trim("commodity_code").alias("commodity_code"))
+        touched = (batch.select(trimmed("commodity_code").alias("commodity_code"))
                    .filter(F.col("commodity_code").isin(list(SCORED_CODES))).distinct())
         newest = batch.agg(F.max("ingested_at").alias("t")).first()
         if newest is None or newest["t"] is None:
             return
-        series = read_price_series(spark, table)
+        codes = [row["commodity_code"] for row in touched.collect()]  # scored codes only
+        series = read_price_series(spark, table).filter(F.col("commodity_code").isin(codes))
         rows = plan.narrated_run(price_ops.daily_from_series(series), balances, touched,
                                  as_of, newest["t"], client_factory)
         run = f"batch-{batch_id}"
