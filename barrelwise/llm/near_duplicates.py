@@ -77,12 +77,15 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> DataFrame:
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(SIZE_STEP))).cast("int")
     members = stage(lists.filter(F.col("length") > LONG_LIST).select("value", "set_id")
                     .join(common, "set_id").withColumn("band", band), "members")
+    # A list has a centre for each size band, so no more of them than bands.
     centres = (members.groupBy("value", "band")
-               .agg(F.max(F.struct("typical", "set_id")).alias("centre"))
-               .select("value", "band", F.col("centre.set_id").alias("b")))
-    near = F.explode(F.sequence(F.col("band") - 2, F.col("band") + 2))
-    starred = (members.select("value", F.col("set_id").alias("a"), near.alias("band"))
-               .join(centres, ["value", "band"]).filter("a <> b")
+               .agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("b"))
+               .groupBy("value").agg(F.collect_list(F.struct("band", "b")).alias("centres")))
+    near = F.filter("centres", lambda c: F.abs(c["band"] - F.col("band")) <= 2)["b"]
+    # The lists of a node mostly have the same centres: each is met once.
+    starred = (members.join(centres, "value").select(F.col("set_id").alias("a"), near.alias("near"))
+               .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
+               .select("a", F.explode("near").alias("b")).filter("a <> b")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     return pairs.union(starred).distinct()
 
