@@ -87,11 +87,11 @@ def conform_commodities(commodities: DataFrame) -> tuple[DataFrame, DataFrame]:
     are added.
     """
     spark = commodities.sparkSession
-    trimmed = commodities.withColumn("code", trimmed("code"))
+    coded = commodities.withColumn("code", trimmed("code"))
     valid_type = F.coalesce(F.col("energy_type").isin(list(ENERGY_TYPES)), F.lit(False))
-    quarantine = (trimmed.filter(~valid_type)
+    quarantine = (coded.filter(~valid_type)
                   .withColumn("reject_reason", F.lit("unknown energy type")))
-    valid = trimmed.filter(valid_type & (F.col("code") != ""))
+    valid = coded.filter(valid_type & (F.col("code") != ""))
     key = F.struct("updated_at", "current_price", "name", "commodity_id", "energy_type",
                    "unit", "eia_series_id")
     best = (valid.groupBy("code").agg(F.max(key).alias("r"))

@@ -83,10 +83,10 @@ def unknown_codes(landing: DataFrame, commodities: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"))
     unknown = per_code.join(known, per_code["commodity_code"] == known["known"], "left_anti")
-    trimmed = known.select(F.col("known").alias("k_trim"), F.lit(True).alias("trimmed_match"))
+    by_text = known.select(F.col("known").alias("k_trim"), F.lit(True).alias("trimmed_match"))
     upper = known.select(F.col("known").alias("k_up"), F.lit(True).alias("upper_match"))
     return (unknown
-            .join(trimmed, trimmed("commodity_code") == F.col("k_trim"), "left")
+            .join(by_text, trimmed("commodity_code") == F.col("k_trim"), "left")
             .join(upper, F.upper(trimmed("commodity_code")) == F.col("k_up"), "left")
             .select("commodity_code", "rows", "first_ingested_at", "last_ingested_at",
                     F.coalesce("trimmed_match", F.lit(False)).alias("trimmed_match"),
