@@ -7,11 +7,12 @@
 3. In short lists all pairs are candidates.  In long ones (large groups of copies, or a
    passage that many documents quote) only nodes whose sketches consist of such common
    values to the needed share take part: others would also share a rarer value.
-   Of these, each meets the most typical members of similar size: a member that
-   differs too much from them can only be similar to one with the same own changes,
-   and those changes are values with lists of their own.
+   Of these, each first meets the most typical members of similar size.
 4. The sketch of the union estimates the similarity and discards most candidates;
    the exact Jaccard similarity of the full sets decides.
+5. Those links join most members of a long list into one group, within which further
+   links change nothing.  Members of different groups still have to meet: lists of two
+   neighbouring sketch values, which similar sets share, bring them together.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.llm.components import connected_components
@@ -54,8 +55,11 @@ def sketch_documents(docs: DataFrame, width: int, k: int = SKETCH) -> DataFrame:
         *[c for c in docs.columns if c != "text"], "found.*")
 
 
-def _candidates(nodes: DataFrame, similarity: float, k: int) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that may be similar."""
+def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes (``a``, ``b``) that may be similar, and the members of long lists.
+
+    Of the members (``set_id``), only the most typical ones are paired with the others.
+    """
     entries = nodes.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     sizes = entries.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     lists = stage(entries.join(sizes, "value"), "lists")
@@ -87,7 +91,47 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> DataFrame:
                .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
                .select("a", F.explode("near").alias("b")).filter("a <> b")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return pairs.union(starred).distinct()
+    return pairs.union(starred).distinct(), members.select("set_id").distinct()
+
+
+def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
+           k: int) -> DataFrame:
+    """Pairs of ``members`` in different ``groups`` that may be similar.
+
+    With a similarity of 0.8, two sets share two neighbours in the order of their union for
+    certain, or, if only sketches are known, but for a chance of one in a hundred million.
+    """
+    known = nodes.join(members, "set_id").join(groups, "set_id")
+    ends = F.transform(F.sequence(F.lit(1), F.size("sketch") - 1),
+                       lambda i: F.xxhash64(F.slice("sketch", i, 2)))
+    runs = stage(known.filter(F.size("sketch") > 1)
+                 .select("set_id", "component", F.explode(ends).alias("run")), "runs")
+    largest = (runs.groupBy("run", "component").count().groupBy("run")
+               .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
+                    F.count("*").alias("groups"))
+               .filter("groups > 1").select("run", "main"))
+    apart = stage(runs.join(largest, "run")
+                  .join(nodes.select("set_id", "n_shingles", "sketch"), "set_id"), "apart")
+    first, second = (apart.select("run", "main", *[F.col(c).alias(f"{c}_{end}") for c in (
+        "set_id", "component", "n_shingles", "sketch")]) for end in ("a", "b"))
+    # One end of each pair is outside the largest group of the list.
+    once = (F.col("component_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b"))
+    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    return (first.filter("component_a <> main").drop("main")
+            .join(second.withColumnRenamed("main", "main_b"), "run")
+            .filter((F.col("component_a") != F.col("component_b")) & once
+                    & (F.least(*sizes) >= similarity * F.greatest(*sizes)))
+            .filter(_may_be_similar(similarity, k))
+            .select(F.least("set_id_a", "set_id_b").alias("a"),
+                    F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+
+
+def _may_be_similar(similarity: float, k: int) -> Column:
+    """Whether the sketch of the union of ``sketch_a`` and ``sketch_b`` allows the similarity."""
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
+    slack = 5 * (similarity * (1 - similarity) / k) ** 0.5
+    return shared >= (similarity - slack) * F.size(union)
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float, k: int) -> DataFrame:
@@ -95,10 +139,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float, k: int) ->
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("set_id").alias(end),
                                         F.col("sketch").alias(f"sketch_{end}")), end)
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
-    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    slack = 5 * (similarity * (1 - similarity) / k) ** 0.5
-    return pairs.filter(shared >= (similarity - slack) * F.size(union)).select("a", "b")
+    return pairs.filter(_may_be_similar(similarity, k)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int,
@@ -130,6 +171,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int,
     return pairs.filter(similar("set_a", "set_b")).select("a", "b")
 
 
+def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of column ``node``; a node without links is its own."""
+    return (rows.join(components.withColumnRenamed("node", node), node, "left")
+            .withColumn("component", F.coalesce("component", node)))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
                           k: int = SKETCH) -> DataFrame:
     """Group documents that are linked by near-duplicate texts.
@@ -146,12 +193,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
     nodes = stage(sketched.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_id").alias("row_id"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
-    likely = stage(_estimated(_candidates(nodes, percent / 100, k), nodes, percent / 100, k), "pairs")
-    links = _verified(likely, rows.dropDuplicates(["row_id"]), nodes, percent, width)
-    groups = connected_components(links)
-    named = (nodes.select("set_id", "doc_id")
-             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
+    texts, similarity = rows.dropDuplicates(["row_id"]), percent / 100
+    candidates, members = _candidates(nodes, similarity, k)
+    likely = stage(_estimated(candidates, nodes, similarity, k), "pairs")
+    links = _verified(likely, texts, nodes, percent, width)
+    groups = _with_component(nodes.select("set_id"), "set_id", connected_components(links))
+    unmet = stage(_unmet(members, nodes, groups, similarity, k), "unmet")
+    if not unmet.isEmpty():
+        more = _verified(unmet, texts, nodes, percent, width)
+        for end in ("a", "b"):
+            more = (more.join(groups.withColumnRenamed("set_id", end), end)
+                    .drop(end).withColumnRenamed("component", end))
+        joined = _with_component(groups.withColumnRenamed("component", "group"), "group",
+                                 connected_components(more))
+        groups = joined.select("set_id", "component")
+    named = nodes.select("set_id", "doc_id").join(groups, "set_id")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = named.join(lowest, "component").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")

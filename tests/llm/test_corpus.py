@@ -79,6 +79,30 @@ def edited(rng, text, share):
     return " ".join(words)
 
 
+def groups_by_all_pairs(sets):
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                    group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
+def test_near_duplicates_made_of_common_passages_are_found(spark):
+    rng = np.random.default_rng(8)
+    passages = [made_up(rng, 60, 5000) for _ in range(12)]
+    texts = []
+    for _ in range(40):  # every passage is common, and so is nearly every sketch value
+        text = " ".join(passages[i] for i in rng.permutation(12)[:5])
+        texts += [text + " " + made_up(rng, 4, 9000) for _ in range(2)]
+    texts += [" ".join(passages[0].split()[:n]) for n in range(12, 60, 3)]  # cut at many lengths
+    group = groups_by_all_pairs([shingles(t, 4) for t in texts])
+    assert len(set(group)) > 30
+    got = near_duplicates.near_duplicate_groups(docs(spark, texts), 80, 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base, quote = made_up(rng, 200), made_up(rng, 60)
@@ -86,12 +110,7 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
              *(f"{made_up(rng, 100)} {quote}" for _ in range(40)), "a b", "A  b", "a b c", None, "", " \n",
              *(edited(rng, t, 0.02) for t in [made_up(rng, 150)] * 3)]
     sets = [shingles(t, 4) for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j in range(i):
-                if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
+    group = groups_by_all_pairs(sets)
     got = {r["doc_id"]: r for r in near_duplicates.near_duplicate_groups(docs(spark, texts), 80, 4).collect()}
     assert [got[i]["component_id"] for i in range(len(texts))] == group
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
