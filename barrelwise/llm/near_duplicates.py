@@ -11,7 +11,7 @@
 4. The sketch of the union estimates the similarity and discards most candidates;
    the exact Jaccard similarity of the full sets decides.
 5. Those links join most members of a long list into one group, within which further
-   links change nothing.  Members of different groups still have to meet: lists of two
+   links change nothing.  Members of different groups still have to meet: lists of three
    neighbouring sketch values, which similar sets share, bring them together.
 """
 
@@ -29,6 +29,7 @@ from barrelwise.llm.shingles import mix, shingle_sets
 from barrelwise.llm.staging import stage
 
 SKETCH = 32
+DEEP_SKETCH = 128  # for members of long lists, where a short one tells too little
 LONG_LIST = 16
 SIZE_STEP = 1.12  # similar sets are at most two such steps apart for a similarity of 0.8
 
@@ -55,10 +56,21 @@ def sketch_documents(docs: DataFrame, width: int, k: int = SKETCH) -> DataFrame:
         *[c for c in docs.columns if c != "text"], "found.*")
 
 
+def _least_shared(size: Column, similarity: float, k: int) -> Column:
+    """How many sketch values a set of ``size`` shares with any similar one.
+
+    Of full sketches that is five standard deviations below the mean; sets whose similar
+    ones all fit in a sketch share what the similarity demands.
+    """
+    sure = int(k * similarity - 5 * (k * similarity * (1 - similarity)) ** 0.5)
+    return F.when(size > k * similarity, sure).otherwise(F.ceil(size * similarity))
+
+
 def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of nodes (``a``, ``b``) that may be similar, and the members of long lists.
 
-    Of the members (``set_id``), only the most typical ones are paired with the others.
+    Of the members (``set_id``, their common ``values``), only the most typical ones are
+    paired with the others.
     """
     entries = nodes.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     sizes = entries.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
@@ -70,14 +82,10 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame,
     pairs = (short.withColumnsRenamed({"set_id": "a", "n_shingles": "n_a"}).join(other, "value")
              .filter((F.col("a") < F.col("b")) & alike).select("a", "b"))
 
-    # A similar pair shares at least this many values of full sketches but for a chance of
-    # one in a million, and of smaller sets at least the share that similarity demands.
-    sure = int(k * similarity - 5 * (k * similarity * (1 - similarity)) ** 0.5)
     common = (lists.filter(F.col("length") > LONG_LIST).groupBy("set_id")
               .agg(F.count("*").alias("common"), F.sum("length").alias("typical"),
                    F.first("n_shingles").alias("n"))
-              .filter(F.col("common") >= F.when(F.col("n") > k, sure)
-                      .otherwise(F.ceil(F.col("n") * similarity))))
+              .filter(F.col("common") >= _least_shared(F.col("n"), similarity, k)))
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(SIZE_STEP))).cast("int")
     members = stage(lists.filter(F.col("length") > LONG_LIST).select("value", "set_id")
                     .join(common, "set_id").withColumn("band", band), "members")
@@ -91,37 +99,58 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame,
                .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
                .select("a", F.explode("near").alias("b")).filter("a <> b")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return pairs.union(starred).distinct(), members.select("set_id").distinct()
+    return pairs.union(starred).distinct(), (
+        members.groupBy("set_id").agg(F.collect_list("value").alias("values")))
 
 
-def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float,
-           k: int) -> DataFrame:
+def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, texts: DataFrame,
+           similarity: float, width: int) -> DataFrame:
     """Pairs of ``members`` in different ``groups`` that may be similar.
 
-    With a similarity of 0.8, two sets share two neighbours in the order of their union for
-    certain, or, if only sketches are known, but for a chance of one in a hundred million.
+    From a similarity of 0.8, two sets share three neighbours in the order of their union but
+    for a chance of one in 80,000.  Sets of at most five values may only share two.  Runs with
+    a rare value are left out: its own list has brought its sets together.
     """
-    known = nodes.join(members, "set_id").join(groups, "set_id")
-    ends = F.transform(F.sequence(F.lit(1), F.size("sketch") - 1),
-                       lambda i: F.xxhash64(F.slice("sketch", i, 2)))
-    runs = stage(known.filter(F.size("sketch") > 1)
-                 .select("set_id", "component", F.explode(ends).alias("run")), "runs")
+    # Members with much text of their own are similar to no other member.
+    own = texts.join(nodes.join(members, "set_id").select("row_id"), "row_id").select("text")
+    deep = stage(sketch_documents(own, width, DEEP_SKETCH), "deep-sketches")
+    held = deep.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
+    shared = held.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
+    close = (held.join(shared, "value").groupBy("set_id", "n_shingles").count()
+             .filter(F.col("count") >= _least_shared(F.col("n_shingles"), similarity, DEEP_SKETCH))
+             .select("set_id"))
+    known = nodes.join(members, "set_id").join(close, "set_id").join(groups, "set_id")
+
+    def neighbours(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("sketch") - n + 1),
+                           lambda i: F.slice("sketch", i, n))
+
+    found = F.when(F.size("sketch") > 5, neighbours(3)).otherwise(
+        F.concat(neighbours(3), neighbours(2)))
+    common = F.filter(found, lambda run: F.size(F.array_except(run, "values")) == 0)
+    runs = stage(known.filter(F.size("sketch") > 3)  # smaller sets are equal or not similar
+                 .select("set_id", "component", F.explode(common).alias("run"))
+                 .withColumn("run", F.xxhash64("run")), "runs")
     largest = (runs.groupBy("run", "component").count().groupBy("run")
                .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
                     F.count("*").alias("groups"))
                .filter("groups > 1").select("run", "main"))
     apart = stage(runs.join(largest, "run")
-                  .join(nodes.select("set_id", "n_shingles", "sketch"), "set_id"), "apart")
+                  .join(deep, "set_id"), "apart")
     first, second = (apart.select("run", "main", *[F.col(c).alias(f"{c}_{end}") for c in (
         "set_id", "component", "n_shingles", "sketch")]) for end in ("a", "b"))
     # One end of each pair is outside the largest group of the list.
     once = (F.col("component_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b"))
     sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
-    return (first.filter("component_a <> main").drop("main")
-            .join(second.withColumnRenamed("main", "main_b"), "run")
+    # Comparing costs far more than the bytes suggest, so small partitions stay apart.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    return (first.filter("component_a <> main").drop("main").repartition(parts, "run")
+            .join(second.withColumnRenamed("main", "main_b").repartition(parts, "run"), "run")
             .filter((F.col("component_a") != F.col("component_b")) & once
                     & (F.least(*sizes) >= similarity * F.greatest(*sizes)))
-            .filter(_may_be_similar(similarity, k))
+            .filter(both >= _least_shared(F.least(*sizes), similarity, DEEP_SKETCH))
+            .filter(_may_be_similar(similarity, DEEP_SKETCH))
             .select(F.least("set_id_a", "set_id_b").alias("a"),
                     F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
 
@@ -198,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
     likely = stage(_estimated(candidates, nodes, similarity, k), "pairs")
     links = _verified(likely, texts, nodes, percent, width)
     groups = _with_component(nodes.select("set_id"), "set_id", connected_components(links))
-    unmet = stage(_unmet(members, nodes, groups, similarity, k), "unmet")
+    unmet = stage(_unmet(members, nodes, groups, texts, similarity, width), "unmet")
     if not unmet.isEmpty():
         more = _verified(unmet, texts, nodes, percent, width)
         for end in ("a", "b"):
