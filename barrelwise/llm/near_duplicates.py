@@ -11,8 +11,8 @@
 4. The sketch of the union estimates the similarity and discards most candidates;
    the exact Jaccard similarity of the full sets decides.
 5. Those links join most members of a long list into one group, within which further
-   links change nothing.  Members of different groups still have to meet: lists of three
-   neighbouring sketch values, which similar sets share, bring them together.
+   links change nothing.  Members of different groups still have to meet: lists of the
+   rarest values of their full sets bring all similar ones together.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from barrelwise.llm.shingles import mix, shingle_sets
 from barrelwise.llm.staging import stage
 
 SKETCH = 32
-DEEP_SKETCH = 128  # for members of long lists, where a short one tells too little
 LONG_LIST = 16
+LIST_SHARE = 256  # members of a long list that one share of it compares with the others
+PARITY_WORDS = 16  # 64 bits each
 SIZE_STEP = 1.12  # similar sets are at most two such steps apart for a similarity of 0.8
 
 
@@ -69,8 +70,7 @@ def _least_shared(size: Column, similarity: float, k: int) -> Column:
 def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of nodes (``a``, ``b``) that may be similar, and the members of long lists.
 
-    Of the members (``set_id``, their common ``values``), only the most typical ones are
-    paired with the others.
+    Of the members (``set_id``), only the most typical ones are paired with the others.
     """
     entries = nodes.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     sizes = entries.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
@@ -99,62 +99,81 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame,
                .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
                .select("a", F.explode("near").alias("b")).filter("a <> b")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return pairs.union(starred).distinct(), (
-        members.groupBy("set_id").agg(F.collect_list("value").alias("values")))
+    return pairs.union(starred).distinct(), members.select("set_id").distinct()
 
 
 def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, texts: DataFrame,
-           similarity: float, width: int) -> DataFrame:
-    """Pairs of ``members`` in different ``groups`` that may be similar.
+           percent: int, width: int) -> DataFrame:
+    """Pairs of ``members`` in different ``groups`` that may be similar; none is missed.
 
-    From a similarity of 0.8, two sets share three neighbours in the order of their union but
-    for a chance of one in 80,000.  Sets of at most five values may only share two.  Runs with
-    a rare value are left out: its own list has brought its sets together.
+    A set shares at least ``percent`` % of its values with any similar one.  With the values of
+    each set ordered from rare to common, two similar sets first meet so early that enough
+    values follow in both.  So only the rarest values of each set need inverted lists.
     """
-    # Members with much text of their own are similar to no other member.
-    own = texts.join(nodes.join(members, "set_id").select("row_id"), "row_id").select("text")
-    deep = stage(sketch_documents(own, width, DEEP_SKETCH), "deep-sketches")
-    held = deep.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
+
+    @F.pandas_udf("values array<long>, parity array<long>")
+    def full_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [h for at in range(0, len(texts), 256)
+                for h in shingle_sets(texts.iloc[at:at + 256].tolist(), width)]
+        return pd.DataFrame({"values": [h.view(np.int64) for h in sets],
+                             "parity": [_parity(h) for h in sets]})
+
+    known = (nodes.join(members, "set_id").join(groups, "set_id")
+             .select("row_id", "set_id", "component", F.col("n_shingles").alias("n")))
+    sets = stage(texts.select("row_id", "text").join(known, "row_id")
+                 .withColumn("full", full_set("text"))
+                 .select("set_id", "component", "n", "full.*"), "member-sets")
+    held = sets.select("set_id", "component", "n", F.explode("values").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
-    close = (held.join(shared, "value").groupBy("set_id", "n_shingles").count()
-             .filter(F.col("count") >= _least_shared(F.col("n_shingles"), similarity, DEEP_SKETCH))
-             .select("set_id"))
-    known = nodes.join(members, "set_id").join(close, "set_id").join(groups, "set_id")
-
-    def neighbours(n: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size("sketch") - n + 1),
-                           lambda i: F.slice("sketch", i, n))
-
-    found = F.when(F.size("sketch") > 5, neighbours(3)).otherwise(
-        F.concat(neighbours(3), neighbours(2)))
-    common = F.filter(found, lambda run: F.size(F.array_except(run, "values")) == 0)
-    runs = stage(known.filter(F.size("sketch") > 3)  # smaller sets are equal or not similar
-                 .select("set_id", "component", F.explode(common).alias("run"))
-                 .withColumn("run", F.xxhash64("run")), "runs")
-    largest = (runs.groupBy("run", "component").count().groupBy("run")
-               .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
-                    F.count("*").alias("groups"))
-               .filter("groups > 1").select("run", "main"))
-    apart = stage(runs.join(largest, "run")
-                  .join(deep, "set_id"), "apart")
-    first, second = (apart.select("run", "main", *[F.col(c).alias(f"{c}_{end}") for c in (
-        "set_id", "component", "n_shingles", "sketch")]) for end in ("a", "b"))
-    # One end of each pair is outside the largest group of the list.
-    once = (F.col("component_b") == F.col("main_b")) | (F.col("set_id_a") < F.col("set_id_b"))
-    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    spare = F.size("rare") - F.ceil(F.col("n") * percent / 100).cast("int")
+    early = (held.join(shared, "value").groupBy("set_id", "component", "n")
+             .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("rare"))
+             .filter(spare >= 0)  # others have too much text of their own
+             .select("set_id", "component", "n", (F.col("n") - F.size("rare")).alias("own"),
+                     F.posexplode(F.slice("rare", F.lit(1), spare + 1)).alias("place", "rare")))
+    entries = stage(early.select("set_id", "component", "n", F.col("rare.value").alias("value"),
+                                 (F.col("n") - F.col("own") - F.col("place")).alias("left")),
+                    "rare-values")
+    lists = (entries.groupBy("value", "component").count().groupBy("value")
+             .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
+                  F.count("*").alias("groups"), F.sum("count").alias("length"))
+             .filter("groups > 1")
+             .select("value", "main", F.ceil(F.col("length") / LIST_SHARE).alias("shares")))
+    apart = stage(entries.join(lists, "value").join(sets.select("set_id", "parity"), "set_id"),
+                  "apart")
+
+    # One end of each pair is outside the largest group of the list.  A long list is split into
+    # shares of that end; the other end meets each share.
+    ends = ("set_id", "component", "n", "left", "parity")
+    first = apart.filter("component <> main").select(
+        "value", F.pmod(F.xxhash64("set_id"), "shares").alias("share"),
+        *[F.col(c).alias(f"{c}_a") for c in ends])
+    second = apart.select(
+        "value", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+        *[F.col(c).alias(f"{c}_b") for c in ends])
+    once = (F.col("component_b") == F.col("main")) | (F.col("set_id_a") < F.col("set_id_b"))
+    both = F.col("n_a") + F.col("n_b")
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * both
+    # Each value that only one of the sets has changes one bit, so the bits never differ in more.
+    differ = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+                  for i in range(PARITY_WORDS)), F.lit(0))
     # Comparing costs far more than the bytes suggest, so small partitions stay apart.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    return (first.filter("component_a <> main").drop("main").repartition(parts, "run")
-            .join(second.withColumnRenamed("main", "main_b").repartition(parts, "run"), "run")
-            .filter((F.col("component_a") != F.col("component_b")) & once
-                    & (F.least(*sizes) >= similarity * F.greatest(*sizes)))
-            .filter(both >= _least_shared(F.least(*sizes), similarity, DEEP_SKETCH))
-            .filter(_may_be_similar(similarity, DEEP_SKETCH))
+    return (first.repartition(parts, "value", "share")
+            .join(second.repartition(parts, "value", "share"), ["value", "share"])
+            .filter((F.col("component_a") != F.col("component_b")) & once & enough
+                    & ((100 + percent) * differ <= (100 - percent) * both))
             .select(F.least("set_id_a", "set_id_b").alias("a"),
                     F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of bits, whether an odd number of values falls on it."""
+    bits = PARITY_WORDS * 64
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _may_be_similar(similarity: float, k: int) -> Column:
     """Whether the sketch of the union of ``sketch_a`` and ``sketch_b`` allows the similarity."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
@@ -226,8 +245,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
     candidates, members = _candidates(nodes, similarity, k)
     likely = stage(_estimated(candidates, nodes, similarity, k), "pairs")
     links = _verified(likely, texts, nodes, percent, width)
-    groups = _with_component(nodes.select("set_id"), "set_id", connected_components(links))
-    unmet = stage(_unmet(members, nodes, groups, texts, similarity, width), "unmet")
+    groups = stage(_with_component(nodes.select("set_id"), "set_id", connected_components(links)),
+                   "groups")
+    unmet = _unmet(members, nodes, groups, texts, percent, width)
+    unmet = stage(_estimated(unmet, nodes, similarity, k), "unmet")
     if not unmet.isEmpty():
         more = _verified(unmet, texts, nodes, percent, width)
         for end in ("a", "b"):
