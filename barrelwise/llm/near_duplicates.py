@@ -102,8 +102,8 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame,
     return pairs.union(starred).distinct(), members.select("set_id").distinct()
 
 
-def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, texts: DataFrame,
-           percent: int, width: int) -> DataFrame:
+def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame,
+           percent: int) -> DataFrame:
     """Pairs of ``members`` in different ``groups`` that may be similar; none is missed.
 
     A set shares at least ``percent`` % of its values with any similar one.  With the values of
@@ -111,19 +111,10 @@ def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, texts: DataF
     values follow in both.  So only the rarest values of each set need inverted lists.
     """
 
-    @F.pandas_udf("values array<long>, parity array<long>")
-    def full_set(texts: pd.Series) -> pd.DataFrame:
-        sets = [h for at in range(0, len(texts), 256)
-                for h in shingle_sets(texts.iloc[at:at + 256].tolist(), width)]
-        return pd.DataFrame({"values": [h.view(np.int64) for h in sets],
-                             "parity": [_parity(h) for h in sets]})
-
     known = (nodes.join(members, "set_id").join(groups, "set_id")
-             .select("row_id", "set_id", "component", F.col("n_shingles").alias("n")))
-    sets = stage(texts.select("row_id", "text").join(known, "row_id")
-                 .withColumn("full", full_set("text"))
-                 .select("set_id", "component", "n", "full.*"), "member-sets")
-    held = sets.select("set_id", "component", "n", F.explode("values").alias("value"))
+             .select("set_id", "component", F.col("n_shingles").alias("n")))
+    held = sets.join(known, "set_id").select("set_id", "component", "n",
+                                             F.explode("values").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
     spare = F.size("rare") - F.ceil(F.col("n") * percent / 100).cast("int")
     early = (held.join(shared, "value").groupBy("set_id", "component", "n")
@@ -190,32 +181,35 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float, k: int) ->
     return pairs.filter(_may_be_similar(similarity, k)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int,
-              width: int) -> DataFrame:
-    """Keep pairs whose full shingle sets are similar."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = nodes.join(ends, "set_id").select("set_id", "row_id")
-    needed = docs.join(texts, "row_id").select("set_id", "text")
+def _full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """All values of the ``wanted`` sets (``set_id``), and their parity bits."""
 
-    @F.pandas_udf("binary")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([h.tobytes() for at in range(0, len(texts), 256)
-                          for h in shingle_sets(texts.iloc[at:at + 256].tolist(), width)])
+    @F.pandas_udf("values array<long>, parity array<long>")
+    def full_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [h for at in range(0, len(texts), 256)
+                for h in shingle_sets(texts.iloc[at:at + 256].tolist(), width)]
+        return pd.DataFrame({"values": [h.view(np.int64) for h in sets],
+                             "parity": [_parity(h) for h in sets]})
+
+    texts = nodes.join(wanted, "set_id").select("set_id", "row_id")
+    needed = docs.select("row_id", "text").join(texts, "row_id")
+    return stage(needed.withColumn("full", full_set("text")).select("set_id", "full.*"), "sets")
 
-    sets = stage(needed.select("set_id", full_set("text").alias("hashes")), "sets", "none")
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep pairs whose full shingle sets are similar."""
 
     @F.pandas_udf("boolean")
     def similar(first: pd.Series, second: pd.Series) -> pd.Series:
         out = []
-        for a, b in zip(first, second, strict=True):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        for x, y in zip(first, second, strict=True):
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out)
+        return pd.Series(out, dtype=bool)
 
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(end),
-                                       F.col("hashes").alias(f"set_{end}")), end)
+                                       F.col("values").alias(f"set_{end}")), end)
     return pairs.filter(similar("set_a", "set_b")).select("a", "b")
 
 
@@ -244,13 +238,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
     texts, similarity = rows.dropDuplicates(["row_id"]), percent / 100
     candidates, members = _candidates(nodes, similarity, k)
     likely = stage(_estimated(candidates, nodes, similarity, k), "pairs")
-    links = _verified(likely, texts, nodes, percent, width)
+    ends = likely.select(F.explode(F.array("a", "b")).alias("set_id"))
+    # One pass over the texts serves both rounds of comparisons.
+    sets = _full_sets(ends.union(members).distinct(), texts, nodes, width)
+    links = _verified(likely, sets, percent)
     groups = stage(_with_component(nodes.select("set_id"), "set_id", connected_components(links)),
                    "groups")
-    unmet = _unmet(members, nodes, groups, texts, percent, width)
+    unmet = _unmet(members, nodes, groups, sets, percent)
     unmet = stage(_estimated(unmet, nodes, similarity, k), "unmet")
     if not unmet.isEmpty():
-        more = _verified(unmet, texts, nodes, percent, width)
+        more = _verified(unmet, sets, percent)
         for end in ("a", "b"):
             more = (more.join(groups.withColumnRenamed("set_id", end), end)
                     .drop(end).withColumnRenamed("component", end))
