@@ -33,6 +33,11 @@ PARITY_WORDS = 16  # 64 bits each
 SIZE_STEP = 1.12  # similar sets are at most two such steps apart for a similarity of 0.8
 
 
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned hashes as signed numbers in the same order, so that Spark sorts them alike."""
+    return (hashes ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame, width: int, k: int = SKETCH) -> DataFrame:
     """Set size, set id and sketch of each text, beside the other columns of ``docs``.
 
@@ -46,7 +51,7 @@ def sketch_documents(docs: DataFrame, width: int, k: int = SKETCH) -> DataFrame:
             for hashes in shingle_sets(texts.iloc[at:at + 256].tolist(), width):
                 set_id = mix(hashes.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(hashes)))
                 rows.append((len(hashes), int(set_id.view(np.int64)[0]) if len(hashes) else None,
-                             hashes[:k].view(np.int64)))
+                             _signed(hashes[:k])))
         return pd.DataFrame({"n_shingles": [r[0] for r in rows],
                              "set_id": pd.array([r[1] for r in rows], "Int64"),
                              "sketch": [r[2] for r in rows]})

@@ -117,6 +117,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_texts_that_extend_a_short_one_are_linked(spark):
+    rng = np.random.default_rng(9)
+    texts = []
+    for size in rng.choice([40, 44, 48, 52, 56, 60], 1500):  # of 50 to 75 shingles
+        words = [f"w{w}" for w in rng.integers(0, 1 << 40, size * 5 // 4 + 3)]
+        texts += [" ".join(words), " ".join(words[:size + 3])]
+    got = near_duplicates.near_duplicate_groups(docs(spark, texts), 80, 4).collect()
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (1, 0)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
