@@ -227,6 +227,38 @@ def test_licences_are_recognised_and_inherited(spark):
                    "a/c/z.py": ("CC-BY-NC-4.0", "a/c/z.py"), "y.py": (None, None)}
 
 
+def test_wrapped_headers_and_whole_licence_files_are_recognised(spark):
+    gnu = """#!/usr/bin/env python
+# Copyright (C) 2020  Somebody
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import os
+"""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int x;
+"""
+    texts = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    files = [("gnu.py", gnu), ("old.py", gnu.replace("version 3", "version 2")), ("mozilla.c", mozilla)]
+    for name in os.listdir(texts):
+        with open(os.path.join(texts, name), encoding="utf-8") as file:
+            files += [(f"{name[:-4]}/COPYING", "Copyright 2020 Somebody\n\n" + file.read()), (f"{name[:-4]}/x", "x")]
+    got = {r["path"]: r["license"] for r in licenses.license_report(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert (got.pop("gnu.py"), got.pop("old.py"), got.pop("mozilla.c")) == ("GPL-3.0", "GPL-2.0", "MPL-2.0")
+    assert got == {path: path.split("/")[0] for path in got} and len(got) == len(files) - 3
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
 
