@@ -190,10 +190,18 @@ def labelled_pages(count: int = 300, seed: int = 3) -> list[str]:
         blocks = [f"<h1 {mark}>{words(2, 10)}</h1>"]
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
-            if kind < 0.8:
+            if kind < 0.66:
                 blocks.append(f"<p {mark}>{words(1, 120)}</p>")
-            elif kind < 0.86:
-                blocks.append(f"<h2 {mark}>{words(1, 6)}</h2>")
+            elif kind < 0.7:
+                blocks.append(f'<p {mark}><a href="#">{words(2, 30)}</a> {words(1, 5)}</p>')
+            elif kind < 0.82:
+                tag = rng.choice(["h2", "h2", "h3", "h3", "h4", "h5", "h6"])
+                blocks.append(f"<{tag} {mark}>{words(1, 6)}</{tag}>")
+            elif kind < 0.87:  # references
+                items = "".join(f'<li {mark}><a href="#">{words(1, 12)}</a></li>'
+                                for _ in range(rng.randint(2, 12)))
+                tag = rng.choice(["ul", "ol"])
+                blocks.append(f"<{tag} {mark}>{items}</{tag}>")
             elif kind < 0.91:
                 items = "".join(f"<li {mark}>{words(2, 20)}</li>" for _ in range(3))
                 blocks.append(f"<ul {mark}>{items}</ul>")

@@ -123,6 +123,18 @@ def test_main_text(spark):
     assert texts[2:4] == [(2, "", 0), (3, "", 0)] and len(texts) == 5
 
 
+def test_subheadings_and_references_of_an_article_are_kept():
+    page = """<html><body><nav class="menu"><ul><li><a href="#">Home</a></li><li><a href="#">News</a></li></ul></nav>
+<article><h1>Oil prices</h1><p>Prices rose on Monday as stocks fell.</p><h3>Why</h3><p>Refineries bought more.</p>
+<h4>What comes next week</h4><p><a href="#">The full report of the agency</a> (pdf)</p><h2>References</h2>
+<ol><li><a href="#">Weekly report</a></li><li><a href="#">Stocks of crude oil and products</a></li></ol></article>
+<aside><h3>Popular</h3><p>Some other story</p></aside><footer>someone</footer></body></html>"""
+    model = main_text.ContentModel().fit(main_text.labelled_pages())
+    assert main_text.extract_main_text(page, model) == (
+        "Oil prices Prices rose on Monday as stocks fell. Why Refineries bought more. What comes next week "
+        "The full report of the agency (pdf) References Weekly report Stocks of crude oil and products")
+
+
 def test_marginals_equal_enumeration():
     model = main_text.ContentModel().fit(main_text.labelled_pages(60))
     tree = main_text.PageTree("<div><p>one two</p><ul><li>a</li></ul></div><footer>x</footer>")
