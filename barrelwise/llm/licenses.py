@@ -13,6 +13,8 @@ from importlib.resources import files as resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelwise.llm.staging import stage
+
 SIMILAR = 0.6
 #: Long legal texts share much of their wording, so a whole licence has to be closer.
 SIMILAR_TEXT = 0.85
@@ -89,15 +91,22 @@ def _templates(spark: SparkSession) -> DataFrame:
                                  "template int, license string, text string, least double")
 
 
-def _template_weights(spark: SparkSession) -> DataFrame:
-    """Unit TF-IDF vectors of the templates: a row for each term in one."""
-    rows = _templates(spark)
-    terms = (rows.select("template", "license", "least", F.explode(_terms(F.col("text"))).alias("term"))
+def _template_weights(files: DataFrame) -> DataFrame:
+    """Unit TF-IDF vectors of the templates: a row for each term in one.
+
+    A term weighs by how few of the ``files`` have it.  Only terms of templates are counted, so
+    the result is small whatever the input.
+    """
+    terms = (_templates(files.sparkSession)
+             .select("template", "license", "least", F.explode(_terms(F.col("text"))).alias("term"))
              .groupBy("template", "license", "least", "term").agg(F.count("*").alias("n")))
-    rare = terms.groupBy("term").agg(F.count("*").alias("df")).crossJoin(
-        rows.agg(F.count("*").alias("templates"))).select(
-        "term", F.log((F.col("templates") + 1) / F.col("df")).alias("idf"))
-    weighted = terms.join(F.broadcast(rare), "term").withColumn("weight", F.sqrt("n") * F.col("idf"))
+    held = (files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+            .join(F.broadcast(terms.select("term").distinct()), "term")
+            .groupBy("term").agg(F.count("*").alias("df")))
+    idf = 1 + F.log((F.col("files") + 1) / (F.coalesce("df", F.lit(0)) + 1))
+    weighted = (terms.join(F.broadcast(held), "term", "left")
+                .crossJoin(F.broadcast(files.agg(F.count("*").alias("files"))))
+                .withColumn("idf", idf).withColumn("weight", F.sqrt("n") * F.col("idf")))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     return weighted.join(F.broadcast(norms), "template").select(
         "template", "license", "least", "term", "idf", (F.col("weight") / F.col("norm")).alias("weight"))
@@ -127,9 +136,10 @@ def recognised_notices(files: DataFrame) -> DataFrame:
     Every line of every file is looked at.  A recognised longer passage says more than a part of
     it; otherwise the most similar notice counts, and of equals the first by name.
     """
-    weights = _template_weights(files.sparkSession)
+    weights = stage(_template_weights(files), "licence-weights")  # one pass over the files serves all
     vocabulary = weights.groupBy("term").agg(F.first("idf").alias("idf"))
-    unknown = weights.agg(F.max("idf").alias("unknown"))
+    # Any other word counts as much as an average one of the templates.
+    unknown = vocabulary.agg(F.avg("idf").alias("unknown"))
     key = ("path", "rank", "place")
     counted = (_passages(files).select(*key, F.explode(_terms(F.col("passage"))).alias("term"))
                .groupBy(*key, "term").agg(F.count("*").alias("n"))

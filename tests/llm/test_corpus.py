@@ -259,6 +259,15 @@ int x;
     assert got == {path: path.split("/")[0] for path in got} and len(got) == len(files) - 3
 
 
+def test_words_of_many_files_weigh_less_in_notices(spark):
+    files = [("a.py", "Released under the MIT License zebra")]
+    others = [(f"{i}.py", "released under the sea") for i in range(20)]
+    alone, among = (licenses.recognised_notices(spark.createDataFrame(rows, "path string, text string"))
+                    .collect() for rows in (files, files + others))
+    assert [r["license"] for r in alone + among] == ["MIT", "MIT"]
+    assert alone[0]["similarity"] != among[0]["similarity"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
 
