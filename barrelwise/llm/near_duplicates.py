@@ -222,18 +222,15 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
             .withColumn("component", F.coalesce("component", node)))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
-                          k: int = SKETCH) -> DataFrame:
-    """Group documents that are linked by near-duplicate texts.
+def row_key() -> Column:
+    """Key of a row by its id and text."""
+    return F.xxhash64("doc_id", "text")
 
-    Two documents are linked when ``100 * intersection >= percent * union`` of their
-    sets of ``width``-word shingles.  Returns a row for each row of ``docs``:
-    ``doc_id``, ``n_shingles``, ``component_id`` (lowest ``doc_id`` of the group) and
-    ``kept`` (whether this is that document).  Texts that are null or without words are
-    linked with nothing.  Rows without a ``doc_id`` never name a group while another can.
-    """
+
+def _linked_sets(docs: DataFrame, percent: int, width: int, k: int) -> tuple[DataFrame, DataFrame]:
+    """The sketch of each row, and ``set_id``, lowest ``doc_id`` and ``component`` of each set."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.xxhash64("doc_id", "text").alias("row_id"))
+                       row_key().alias("row_id"))
     sketched = stage(sketch_documents(rows, width, k), "sketches")
     nodes = stage(sketched.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_id").alias("row_id"),
@@ -257,10 +254,43 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
         joined = _with_component(groups.withColumnRenamed("component", "group"), "group",
                                  connected_components(more))
         groups = joined.select("set_id", "component")
-    named = nodes.select("set_id", "doc_id").join(groups, "set_id")
+    return sketched, nodes.select("set_id", "doc_id").join(groups, "set_id")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5,
+                          k: int = SKETCH) -> DataFrame:
+    """Group documents that are linked by near-duplicate texts.
+
+    Two documents are linked when ``100 * intersection >= percent * union`` of their
+    sets of ``width``-word shingles.  Returns a row for each row of ``docs``:
+    ``doc_id``, ``n_shingles``, ``component_id`` (lowest ``doc_id`` of the group) and
+    ``kept`` (whether this is that document).  Texts that are null or without words are
+    linked with nothing.  Rows without a ``doc_id`` never name a group while another can.
+    """
+    sketched, named = _linked_sets(docs, percent, width, k)
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = named.join(lowest, "component").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return (sketched.join(of_set, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5,
+                            k: int = SKETCH) -> DataFrame:
+    """One row of each group of near duplicates: the one with the lowest ``doc_id``.
+
+    Rows are told apart by id and text, so one text of a repeated id can go and another stay.
+    Texts without words are no copies of each other; only rows that repeat an id go.
+    """
+    sketched, named = _linked_sets(docs, percent, width, k)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    of_set = sketched.filter("set_id is not null").groupBy("set_id").agg(first)
+    chosen = (of_set.join(named.select("set_id", "component"), "set_id")
+              .groupBy("component").agg(F.min("first")["row_id"].alias("row_id")).select("row_id"))
+    words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (docs.filter(words).withColumn("row_id", row_key()).join(chosen, "row_id", "left_semi")
+            .dropDuplicates(["row_id"]).select(*docs.columns))
+    wordless = docs.filter(~words)
+    return (kept.unionByName(wordless.filter("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+            .unionByName(wordless.filter("doc_id is null")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise.llm.decontamination import remove_contaminated
-from barrelwise.llm.near_duplicates import near_duplicate_groups
+from barrelwise.llm.near_duplicates import without_near_duplicates
 from barrelwise.llm.packing import pack_documents
 from barrelwise.llm.personal_data import mask_personal_data
 from barrelwise.llm.quality import KEEP_FROM, quality_score, train_quality
@@ -28,15 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the lowest id.
-
-    Rows that repeat an id and its text count as copies; documents without an id stay.
-    """
-    groups = near_duplicate_groups(docs, percent=80, width=5)
-    dropped = groups.filter(~F.col("kept")).select("doc_id").distinct()
-    repeated = docs.filter("doc_id is not null").dropDuplicates(["doc_id", "text"])
-    unnamed = docs.filter("doc_id is null")
-    return repeated.unionByName(unnamed).join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the lowest id."""
+    return without_near_duplicates(docs, percent=80, width=5)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,19 @@ def test_texts_that_extend_a_short_one_are_linked(spark):
     assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = np.random.default_rng(10)
+    one, two, three = (made_up(rng, 60, 5000) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, three + " end"),
+            (4, ""), (4, ""), (None, None), (None, None)]
+    table = docs(spark, [t for _, t in rows], [i for i, _ in rows])
+    kept = near_duplicates.without_near_duplicates(table)
+    got = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert kept.columns == table.columns and len(got) == 6
+    assert {(1, one), (2, two), (4, "")} < set(got) and got.count((None, None)) == 2
+    assert sum(i is None and bool(t) for i, t in got) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (1, 0)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
