@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelwise.llm.decontamination import contamination_report
+from barrelwise.llm.fingerprints import fingerprint_groups
 from barrelwise.llm.main_text import page_texts
 from barrelwise.llm.near_duplicates import near_duplicate_groups
 from barrelwise.llm.packing import pack_documents
@@ -69,3 +70,8 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages repeated in documents."""
     return contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def group_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits."""
+    return fingerprint_groups(_table(spark, folder, "documents"))
