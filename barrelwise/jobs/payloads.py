@@ -51,7 +51,7 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
     leaves the landed files and counts unchanged, and an empty day writes
     nothing.  Rows are rebalanced by day before the write, so each task writes
     one day (adaptive execution splits an unusually large day).  The counts
-    are those of the rows written, grouped by the same UTC day.
+    are those of the landed files, for the days on which payloads were fetched.
     """
     t = Tables(spark, folder)
     accepted, _ = ops.eia_price_rows(t.eia_payloads, t.energy_commodities)
@@ -63,5 +63,8 @@ def land_eia_prices(spark: SparkSession, folder: str) -> DataFrame:
             .hint("rebalance", "year", "month", "day"))
     root = landing_root(spark, folder)
     sinks.write_json_lines(rows, root, ["year", "month", "day"])
-    return (accepted.groupBy(day.alias("ingest_date"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("records_written")))
+    landed = spark.read.schema("ingested_at string, year int, month int, day int").json(root)
+    fetched = t.eia_payloads.select(utc_date("fetched_at").alias("ingest_date")).distinct()
+    return (landed.groupBy(F.make_date("year", "month", "day").alias("ingest_date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("records_written"))
+            .join(fetched, "ingest_date", "left_semi"))

@@ -12,6 +12,7 @@ from barrelwise.functions.columns import trimmed
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
 from barrelwise.operators import commodities as dim_ops
+from barrelwise.operators import forecasts
 from barrelwise.operators import prices as ops
 from barrelwise.plans import price_reports
 from barrelwise.sources import sinks
@@ -197,3 +198,14 @@ def export_price_report(spark: SparkSession, folder: str, as_of: dt.date | str =
     path = report_dir(spark, folder, "price_dashboard_csv", name)
     back = sinks.write_csv_report(report, path)
     return back.orderBy(F.col("latest_price").desc_nulls_last(), F.col("commodity_code"))
+
+
+def price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly open, high, low and close of every commodity's daily prices."""
+    return ops.price_bars(_daily(spark, folder))
+
+
+def price_forecasts(spark: SparkSession, folder: str,
+                    first_month: dt.date | str = dt.date(2025, 1, 1)) -> DataFrame:
+    """Forecasts from every month's newest price with their range, and the price that came."""
+    return forecasts.price_forecasts(_daily(spark, folder), ops.as_date(first_month))

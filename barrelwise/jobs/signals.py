@@ -12,6 +12,7 @@ from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, run_name, table_dir)
 from barrelwise.operators import narrative, scoring
 from barrelwise.operators.prices import DEFAULT_AS_OF, SCORED_CODES, as_date, daily_prices
+from barrelwise.plans import signal_history as history
 from barrelwise.plans import signal_run as plan
 from barrelwise.session import job_dir
 from barrelwise.sources import sinks
@@ -129,10 +130,9 @@ def signal_run(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
                              plan.codes_frame(spark, codes), as_of, run_at, client_factory)
     narrated = sinks.persist(rows, job_dir(spark, folder, "runs", "signal_run",
                                            f"run={run_name(run, *sorted(set(codes)))}"))
-    accepted = plan.appendable(narrated)
-    for code in dict.fromkeys(codes):  # a later run for fewer codes replaces only theirs
-        sinks.persist_run(accepted.filter(F.col("commodity_code") == code),
-                          table_dir(spark, folder, "signals"), run_name(run, code))
+    # A partition for each code, so a later run for fewer codes replaces only theirs.
+    sinks.persist_runs(plan.appendable(narrated), table_dir(spark, folder, "signals"),
+                       {code: run_name(run, code) for code in codes}, "commodity_code")
     return narrated.select(*plan.SIGNAL_RUN_COLUMNS)
 
 
@@ -194,3 +194,22 @@ def rating_performance(spark: SparkSession, folder: str, horizon: int = plan.OUT
                        ) -> DataFrame:
     """How each rating's signals moved afterwards: counts, mean return, share that rose."""
     return plan.rating_performance(signal_outcomes(spark, folder, horizon))
+
+
+def signal_backtest(spark: SparkSession, folder: str, horizon: int = plan.OUTCOME_HORIZON) -> DataFrame:
+    """The signal of every scored commodity on every past day, and the price move that followed."""
+    t = Tables(spark, folder)
+    balances = t.supply_demand_balance.filter(F.col("commodity_code").isin(*SCORED_CODES))
+    return history.signal_backtest(daily_prices(t.price_landing, codes=SCORED_CODES), balances, horizon)
+
+
+def narrative_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete model request of every submitted signal, with the market context of its day."""
+    t = Tables(spark, folder)
+    return history.narrative_requests(t.signal_candidates, daily_prices(t.price_landing),
+                                      t.supply_demand_balance)
+
+
+def rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted signals whose rating differs from the commodity's signal before."""
+    return scoring.rating_changes(Tables(spark, folder).signal_candidates)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -91,6 +91,43 @@ def prompt_column(price: Column, ret: Column, vol: Column) -> Column:
         F.concat(F.lit("Volatility %: "), _or_na("%.2f", vol)))
 
 
+SYSTEM_TEXT = ("You are a senior energy market analyst. Support each claim with the figures you are "
+               "given and keep it short.")
+TEXTS_TYPE = "array<struct<text:string>>"
+MESSAGE_TYPE = f"array<struct<role:string,content:{TEXTS_TYPE}>>"
+
+
+def request_prompt(context: Sequence[str]) -> Column:
+    """Prompt for a submitted signal: scores, rating, and the ``context`` columns as a JSON object.
+
+    Missing context stays in the object as null, so the model can tell it from context never asked for.
+    """
+    def part(label: str, score: str) -> Column:
+        return F.concat(F.lit(f"- {label}: "), whole(F.coalesce(score, F.lit(50.0))), F.lit(" of 100"))
+
+    rating = F.coalesce("signal_rating", F.lit("Hold"))
+    score = F.coalesce(F.col("composite_score").cast("string"), F.lit("N/A"))
+    return F.concat_ws(
+        "\n",
+        F.concat(F.lit("Assess the market for "), F.col("commodity_code"), F.lit(".")),
+        F.concat(F.lit("Signal score: "), score, F.lit(" of 100, rated "), rating),
+        part("Supply and demand", "supply_demand_score"), part("Price momentum", "price_momentum_score"),
+        part("Geopolitics", "geopolitical_score"), part("Season", "seasonal_score"),
+        F.lit("Market context:"), F.to_json(F.struct(*context), {"ignoreNullFields": "false"}),
+        F.lit("Write 2-3 paragraphs on risks, opportunities and where the price is heading."))
+
+
+def request_columns(context: Sequence[str]) -> list[Column]:
+    """A complete model request: ``system``, ``messages``, ``max_tokens`` and ``temperature``."""
+    def texts(text: Column) -> Column:
+        return F.array(F.struct(text.alias("text")))
+
+    message = F.struct(F.lit("user").alias("role"), texts(request_prompt(context)).alias("content"))
+    return [texts(F.lit(SYSTEM_TEXT)).cast(TEXTS_TYPE).alias("system"),
+            F.array(message).cast(MESSAGE_TYPE).alias("messages"),
+            F.lit(MAX_TOKENS).alias("max_tokens"), F.lit(TEMPERATURE).alias("temperature")]
+
+
 ANSWER = "ai_analysis string, status string, attempts int"
 # Simultaneous model calls unless a job asks for another number.
 CONCURRENCY = 32
@@ -172,9 +209,6 @@ def model_usage_report(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("stop_reason") == TRUNCATED_STOP_REASON).cast("bigint").alias("truncated"))
 
 
-MESSAGE_TYPE = "array<struct<role:string,content:array<struct<text:string>>>>"
-
-
 def conversation_requests(turns: DataFrame) -> DataFrame:
     """One ordered request message list per conversation.
 

@@ -524,3 +524,15 @@ def market_features(daily: DataFrame, codes: DataFrame,
                     F.coalesce(ret, F.lit(0.0)).alias("return_30d_pct"),
                     round_half_up(F.coalesce(F.col("sd"), F.lit(0.0)) * ANNUALISE, 2)
                     .alias("annualized_volatility_pct")))
+
+
+def price_bars(daily: DataFrame) -> DataFrame:
+    """Open, high, low, close, mean and number of the daily prices of each commodity and month."""
+    dated = F.struct("price_date", "price_value")
+    return (daily.groupBy("commodity_code", F.trunc("price_date", "month").alias("month"))
+            .agg(F.min(dated)["price_value"].alias("open_price"), F.max("price_value").alias("high_price"),
+                 F.min("price_value").alias("low_price"), F.max(dated)["price_value"].alias("close_price"),
+                 F.avg("price_value").alias("mean"), F.count("*").alias("points"))
+            # The sum of equal prices may round, which must not carry their mean outside the bar.
+            .select("commodity_code", "month", "open_price", "high_price", "low_price", "close_price",
+                    F.greatest("low_price", F.least("high_price", "mean")).alias("avg_price"), "points"))

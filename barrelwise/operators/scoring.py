@@ -6,7 +6,7 @@ ladders and is clamped to [0, 100].  Thresholds and weights are data below.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelwise.functions.columns import is_finite, number_status, round_clean, trimmed, utc_compact_stamp
@@ -289,3 +289,25 @@ def signal_rows(accepted: DataFrame) -> DataFrame:
         .alias("ai_analysis"),
         "confidence_score",
         F.coalesce(F.to_json(F.col("data_sources")), F.lit("[]")).alias("data_sources"))
+
+
+def rating_changes(candidates: DataFrame) -> DataFrame:
+    """Accepted signals whose rating differs from that of the commodity's signal before.
+
+    Signals follow each other by ``generated_at``, then ``candidate_id``.  A commodity's first signal changes
+    nothing.
+    """
+    signals = validate_signals(candidates).filter("accepted")
+    before = Window.partitionBy("commodity_code").orderBy("generated_at", "candidate_id")
+    earlier = F.lag(F.struct("generated_at", "signal_rating", "composite_score")).over(before)
+    # Ratings are listed from the best to the worst.
+    rank = {name: F.array_position(F.array(*map(F.lit, RATINGS)), F.col(name))
+            for name in ("signal_rating", "previous_rating")}
+    return (signals.withColumn("earlier", earlier)
+            .filter(F.col("earlier.signal_rating") != F.col("signal_rating"))
+            .select("candidate_id", "commodity_code", "generated_at", "signal_rating", "composite_score",
+                    F.col("earlier.generated_at").alias("previous_generated_at"),
+                    F.col("earlier.signal_rating").alias("previous_rating"),
+                    F.col("earlier.composite_score").alias("previous_score"))
+            .withColumn("direction", F.when(rank["signal_rating"] < rank["previous_rating"], "up")
+                        .otherwise("down")))

@@ -43,6 +43,14 @@ def latest_price_features(daily: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("l.price_value").alias("latest_price"))
 
 
+def chosen_balance() -> Column:
+    """Aggregate: the newest balance row; of several on that date, the one with the larger inventory."""
+    return F.max(F.struct(
+        "date", "inventory_mmbl", "consumption_mbd", "utilization_pct", "period",
+        "production_mbd", "imports_mbd", "exports_mbd", "inventory_change_mmbl",
+        "spare_capacity_mbd"))
+
+
 def latest_balance_features(balances: DataFrame, as_of: dt.date) -> DataFrame:
     """Utilisation and coverage from each code's newest balance row on/before as_of.
 
@@ -50,10 +58,7 @@ def latest_balance_features(balances: DataFrame, as_of: dt.date) -> DataFrame:
     larger row, so the pick is deterministic).
     """
     rows = balances.filter(F.col("date") <= F.lit(as_of)).select(*bal.BALANCE_COLUMNS).distinct()
-    best = rows.groupBy("commodity_code").agg(F.max(F.struct(
-        "date", "inventory_mmbl", "consumption_mbd", "utilization_pct", "period",
-        "production_mbd", "imports_mbd", "exports_mbd", "inventory_change_mmbl",
-        "spare_capacity_mbd")).alias("b"))
+    best = rows.groupBy("commodity_code").agg(chosen_balance().alias("b"))
     return best.select(
         "commodity_code", F.col("b.utilization_pct").alias("utilization_pct"),
         F.when(F.col("b.consumption_mbd") > 0,

@@ -9,7 +9,7 @@ long plans: a lost executor recomputes from the files, not from the raw input.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +57,28 @@ def persist_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
+def persist_runs(df: DataFrame, path: str, run_of: Mapping[str, str], key: str) -> None:
+    """Replace one partition of a history table for each value of column ``key``, in one write.
+
+    ``run_of`` names the partition of every value.  A value without rows leaves an empty one.
+    """
+    runs = F.create_map(*[F.lit(x) for pair in run_of.items() for x in pair])
+    write_table(df.withColumn("run_id", runs[F.col(key)]), path, ["run_id"], dynamic=True)
+    found = {r[0] for r in df.select(key).distinct().collect()}
+    for value in run_of.keys() - found:
+        persist_run(df.limit(0), path, run_of[value])
+
+
+# Values come back as they were: with outer white space, line breaks, quotes and backslashes.
+_CSV = {"header": "true", "dateFormat": "yyyy-MM-dd", "timestampFormat": ISO_TIMESTAMP, "timeZone": "UTC",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     """Write a CSV report with a header (dates yyyy-MM-dd, NULLs empty) and read it back."""
-    (df.write.mode("overwrite").option("header", "true").option("dateFormat", "yyyy-MM-dd")
-     .option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC").csv(path))
-    return (df.sparkSession.read.schema(df.schema).option("header", "true")
-            .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", ISO_TIMESTAMP)
-            .option("timeZone", "UTC").option("mode", "FAILFAST").csv(path))
+    df.write.mode("overwrite").options(**_CSV).csv(path)
+    return (df.sparkSession.read.schema(df.schema)
+            .options(**_CSV, multiLine="true", mode="FAILFAST").csv(path))
 
 
 def write_json_report(df: DataFrame, path: str) -> DataFrame:

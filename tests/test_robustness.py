@@ -158,9 +158,12 @@ def test_a_far_price_date_adds_no_rows_to_the_lookup(spark):
 
 def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     source, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "landed")
-    shutil.copytree(source, folder)
-    for name in ("price_landing", "eia_payloads"):
-        os.remove(f"{folder}/{name}.parquet")
+    os.mkdir(folder)
+    rewritten = ("price_landing", "eia_payloads")
+    for file in os.listdir(source):
+        if file.removesuffix(".parquet") not in rewritten:
+            shutil.copyfile(f"{source}/{file}", f"{folder}/{file}")
+    for name in rewritten:
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     expected = price_jobs.load_price_series(spark, folder).count()
     assert streams.incremental_prices(spark, folder).count() == expected > 0
