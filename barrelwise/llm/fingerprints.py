@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.llm.components import connected_components
+from barrelwise.llm.long_lists import by_run, meetings, runs
 from barrelwise.llm.staging import stage
 
 SEED = 42
@@ -110,26 +111,13 @@ def joining_links(values: np.ndarray, groups: np.ndarray, apart: np.ndarray, rad
     return np.array(list(links.values()), np.uint64).reshape(-1, 2)
 
 
-def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows of equal ``keys``, which follow each other in the input."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        cuts = np.flatnonzero((held[keys].to_numpy()[1:] != held[keys].to_numpy()[:-1]).any(axis=1)) + 1
-        for a, b in zip(np.append(0, cuts), cuts):
-            yield held.iloc[a:b]
-        held = held.iloc[cuts[-1]:] if len(cuts) else held
-    if held is not None and len(held):
-        yield held
-
-
 def _links_frame(links: list[np.ndarray]) -> pd.DataFrame:
     found = np.concatenate([np.zeros((0, 2), np.uint64), *links]).view(np.int64)
     return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _links_of_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _runs(batches, ["list", "bits", "share"]):
+    for rows in runs(batches, ["list", "bits", "share"]):
         values = rows["value"].to_numpy()
         if rows["shares"].iat[0] > 1:
             values = np.union1d(values, rows["centre"].to_numpy()[:1])
@@ -137,7 +125,7 @@ def _links_of_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links_between_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _runs(batches, ["list", "bits", "share", "other"]):
+    for rows in runs(batches, ["list", "bits", "share", "other"]):
         yield _links_frame([joining_links(rows["value"].to_numpy().view(np.uint64),
                                           rows["component"].to_numpy(), rows["apart"].to_numpy(bool))])
 
@@ -155,12 +143,6 @@ def _listed(values: DataFrame, share: int) -> DataFrame:
     return entries.join(lists, ["list", "bits"])
 
 
-def _by_run(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows of equal keys side by side in one partition; rows cost far more than their bytes suggest."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, *keys).sortWithinPartitions(*keys)
-
-
 def near_fingerprints(values: DataFrame, list_share: int = LIST_SHARE) -> DataFrame:
     """``component`` of each distinct ``value`` that is linked with another (``node``).
 
@@ -168,28 +150,16 @@ def near_fingerprints(values: DataFrame, list_share: int = LIST_SHARE) -> DataFr
     """
     lists = stage(_listed(values, list_share), "fingerprint-lists")
     share = F.pmod(F.xxhash64("value"), "shares")
-    links = _by_run(lists.withColumn("share", share), "list", "bits", "share").mapInPandas(
+    links = by_run(lists.withColumn("share", share), "list", "bits", "share").mapInPandas(
         _links_of_shares, "a long, b long")
     groups = connected_components(links)
 
     long = lists.filter("shares > 1")
     if long.isEmpty():
         return groups
-    members = stage(long.drop("centre").join(groups.withColumnRenamed("node", "value"), "value", "left")
+    members = stage(long.select("list", "bits", "value").join(groups.withColumnRenamed("node", "value"), "value", "left")
                     .withColumn("component", F.coalesce("component", "value")), "long-lists")
-    main = (members.groupBy("list", "bits", "component").count().groupBy("list", "bits")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-            .withColumn("apart", F.col("n") - F.col("main.count")).filter("apart > 0")
-            .select("list", "bits", F.col("main.component").alias("main"),
-                    F.ceil(F.col("apart") / list_share).alias("others")))
-    open_lists = members.join(main, ["list", "bits"]).withColumn("share", share)
-    fields = ["list", "bits", "value", "component"]
-    every = open_lists.select(*fields, "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1))
-                              .alias("other"), F.lit(False).alias("apart"))
-    apart = open_lists.filter("component <> main").select(
-        *fields, F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-        F.pmod(F.xxhash64("value", F.lit(1)), "others").alias("other"), F.lit(True).alias("apart"))
-    more = _by_run(every.union(apart), "list", "bits", "share", "other").mapInPandas(
+    more = meetings(members, ["list", "bits"], "value", list_share).mapInPandas(
         _links_between_shares, "a long, b long")
     return connected_components(groups.toDF("a", "b").union(more))
 

@@ -12,23 +12,28 @@
    the exact Jaccard similarity of the full sets decides.
 5. Those links join most members of a long list into one group, within which further
    links change nothing.  Members of different groups still have to meet: lists of the
-   rarest values of their full sets bring all similar ones together.
+   rarest values of their full sets bring all similar ones together.  Each first meets the
+   likeliest ones only; then those still in different groups meet all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.llm.components import connected_components
+from barrelwise.llm.long_lists import by_run, meetings, runs
 from barrelwise.llm.shingles import mix, shingle_sets
 from barrelwise.llm.staging import stage
 
 SKETCH = 32
 LONG_LIST = 16
-LIST_SHARE = 256  # members of a long list that one share of it compares with the others
+LIST_SHARE = 1024  # members of a long list that are compared with as many others in one step
+MEET_AT_MOST = (1, 16, 1 << 62)  # partners of a set in each list, round by round; in the end all
 PARITY_WORDS = 16  # 64 bits each
 SIZE_STEP = 1.12  # similar sets are at most two such steps apart for a similarity of 0.8
 
@@ -105,60 +110,62 @@ def _candidates(nodes: DataFrame, similarity: float, k: int) -> tuple[DataFrame,
     return pairs.union(starred).distinct(), members.select("set_id").distinct()
 
 
-def _unmet(members: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame,
-           percent: int) -> DataFrame:
-    """Pairs of ``members`` in different ``groups`` that may be similar; none is missed.
+def _rare_values(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Lists of the rarest values of ``members``, in which all similar ones meet; none is missed.
 
     A set shares at least ``percent`` % of its values with any similar one.  With the values of
     each set ordered from rare to common, two similar sets first meet so early that enough
     values follow in both.  So only the rarest values of each set need inverted lists.
+    ``left`` counts the values from there on.
     """
-
-    known = (nodes.join(members, "set_id").join(groups, "set_id")
-             .select("set_id", "component", F.col("n_shingles").alias("n")))
-    held = sets.join(known, "set_id").select("set_id", "component", "n",
-                                             F.explode("values").alias("value"))
+    known = nodes.join(members, "set_id").select("set_id", F.col("n_shingles").alias("n"))
+    held = sets.join(known, "set_id").select("set_id", "n", F.explode("values").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
     spare = F.size("rare") - F.ceil(F.col("n") * percent / 100).cast("int")
-    early = (held.join(shared, "value").groupBy("set_id", "component", "n")
+    early = (held.join(shared, "value").groupBy("set_id", "n")
              .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("rare"))
              .filter(spare >= 0)  # others have too much text of their own
-             .select("set_id", "component", "n", (F.col("n") - F.size("rare")).alias("own"),
+             .select("set_id", "n", (F.col("n") - F.size("rare")).alias("own"),
                      F.posexplode(F.slice("rare", F.lit(1), spare + 1)).alias("place", "rare")))
-    entries = stage(early.select("set_id", "component", "n", F.col("rare.value").alias("value"),
-                                 (F.col("n") - F.col("own") - F.col("place")).alias("left")),
-                    "rare-values")
-    lists = (entries.groupBy("value", "component").count().groupBy("value")
-             .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
-                  F.count("*").alias("groups"), F.sum("count").alias("length"))
-             .filter("groups > 1")
-             .select("value", "main", F.ceil(F.col("length") / LIST_SHARE).alias("shares")))
-    apart = stage(entries.join(lists, "value").join(sets.select("set_id", "parity"), "set_id"),
-                  "apart")
-
-    # One end of each pair is outside the largest group of the list.  A long list is split into
-    # shares of that end; the other end meets each share.
-    ends = ("set_id", "component", "n", "left", "parity")
-    first = apart.filter("component <> main").select(
-        "value", F.pmod(F.xxhash64("set_id"), "shares").alias("share"),
-        *[F.col(c).alias(f"{c}_a") for c in ends])
-    second = apart.select(
-        "value", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-        *[F.col(c).alias(f"{c}_b") for c in ends])
-    once = (F.col("component_b") == F.col("main")) | (F.col("set_id_a") < F.col("set_id_b"))
-    both = F.col("n_a") + F.col("n_b")
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * both
-    # Each value that only one of the sets has changes one bit, so the bits never differ in more.
-    differ = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
-                  for i in range(PARITY_WORDS)), F.lit(0))
-    # Comparing costs far more than the bytes suggest, so small partitions stay apart.
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (first.repartition(parts, "value", "share")
-            .join(second.repartition(parts, "value", "share"), ["value", "share"])
-            .filter((F.col("component_a") != F.col("component_b")) & once & enough
-                    & ((100 + percent) * differ <= (100 - percent) * both))
-            .select(F.least("set_id_a", "set_id_b").alias("a"),
-                    F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+    return stage(early.select("set_id", "n", F.col("rare.value").alias("value"),
+                              (F.col("n") - F.col("own") - F.col("place")).alias("left")), "rare-values")
+
+
+def _closest(rows: pd.DataFrame, percent: int, most: int) -> tuple[list[tuple[int, int]], bool]:
+    """For each set ``apart``, up to ``most`` sets of other groups that may be similar, the likeliest first.
+
+    The flag tells whether any has more of them.
+    """
+    ids, groups, n, left = (rows[c].to_numpy() for c in ("set_id", "component", "n", "left"))
+    bits = np.stack(rows["parity"].to_numpy()).view(np.uint64)
+    pairs, more = [], False
+    for one in np.flatnonzero(rows["apart"].to_numpy(bool)):
+        both = n[one] + n
+        fits = np.flatnonzero((groups != groups[one])
+                              & ((100 + percent) * np.minimum(left[one], left) >= percent * both))
+        # Each value that only one of the sets has changes one bit, so the bits never differ in more.
+        differ = np.bitwise_count(bits[fits] ^ bits[one]).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * both[fits]
+        fits, differ = fits[near], differ[near]
+        if len(fits) > most:
+            fits, more = fits[np.argsort(differ, kind="stable")[:most]], True
+        pairs.extend((min(ids[one], other), max(ids[one], other)) for other in ids[fits])
+    return pairs, more
+
+
+def _unmet(rare: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs of sets in different ``groups`` that may be similar; ``more`` where a list has further ones."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in runs(batches, ["value", "share", "other"]):
+            pairs, more = _closest(rows, percent, most)
+            ends = np.array(pairs, np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": more})
+
+    apart = meetings(rare.join(groups, "set_id"), ["value"], "set_id", LIST_SHARE)
+    with_bits = by_run(apart.join(sets.select("set_id", "parity"), "set_id"), "value", "share", "other")
+    return with_bits.mapInPandas(compare, "a long, b long, more boolean").groupBy("a", "b").agg(
+        F.max("more").alias("more"))
 
 
 def _parity(hashes: np.ndarray) -> np.ndarray:
@@ -195,7 +202,7 @@ def _full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, width: int)
                              "parity": [_parity(h) for h in sets]})
 
     texts = nodes.join(wanted, "set_id").select("set_id", "row_id")
-    needed = docs.select("row_id", "text").join(texts, "row_id")
+    needed = docs.select("row_id", "text").join(texts, "row_id").dropDuplicates(["set_id"])
     return stage(needed.withColumn("full", full_set("text")).select("set_id", "full.*"), "sets")
 
 
@@ -235,25 +242,32 @@ def _linked_sets(docs: DataFrame, percent: int, width: int, k: int) -> tuple[Dat
     nodes = stage(sketched.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_id").alias("row_id"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
-    texts, similarity = rows.dropDuplicates(["row_id"]), percent / 100
+    similarity = percent / 100
     candidates, members = _candidates(nodes, similarity, k)
     likely = stage(_estimated(candidates, nodes, similarity, k), "pairs")
     ends = likely.select(F.explode(F.array("a", "b")).alias("set_id"))
     # One pass over the texts serves both rounds of comparisons.
-    sets = _full_sets(ends.union(members).distinct(), texts, nodes, width)
+    sets = _full_sets(ends.union(members).distinct(), rows, nodes, width)
     links = _verified(likely, sets, percent)
     groups = stage(_with_component(nodes.select("set_id"), "set_id", connected_components(links)),
                    "groups")
-    unmet = _unmet(members, nodes, groups, sets, percent)
-    unmet = stage(_estimated(unmet, nodes, similarity, k), "unmet")
-    if not unmet.isEmpty():
-        more = _verified(unmet, sets, percent)
+    if members.isEmpty():
+        return sketched, nodes.select("set_id", "doc_id").join(groups, "set_id")
+    rare = _rare_values(members, nodes, sets, percent)
+    # The likeliest pairs first: their links join most groups, and what is joined need not meet.
+    for most in MEET_AT_MOST:
+        unmet = stage(_unmet(rare, groups, sets, percent, most), "unmet")
+        if unmet.isEmpty():
+            break
+        more = _verified(unmet.select("a", "b"), sets, percent)
         for end in ("a", "b"):
             more = (more.join(groups.withColumnRenamed("set_id", end), end)
                     .drop(end).withColumnRenamed("component", end))
         joined = _with_component(groups.withColumnRenamed("component", "group"), "group",
                                  connected_components(more))
-        groups = joined.select("set_id", "component")
+        groups = stage(joined.select("set_id", "component"), "groups")
+        if unmet.filter("more").isEmpty():
+            break
     return sketched, nodes.select("set_id", "doc_id").join(groups, "set_id")
 
 
@@ -289,8 +303,12 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5,
     chosen = (of_set.join(named.select("set_id", "component"), "set_id")
               .groupBy("component").agg(F.min("first")["row_id"].alias("row_id")).select("row_id"))
     words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = (docs.filter(words).withColumn("row_id", row_key()).join(chosen, "row_id", "left_semi")
-            .dropDuplicates(["row_id"]).select(*docs.columns))
+    key = "row_id"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    kept = (docs.filter(words).withColumn(key, row_key())
+            .join(chosen.withColumnRenamed("row_id", key), key, "left_semi")
+            .dropDuplicates([key]).select(*docs.columns))
     wordless = docs.filter(~words)
     return (kept.unionByName(wordless.filter("doc_id is not null").dropDuplicates(["doc_id", "text"]))
             .unionByName(wordless.filter("doc_id is null")))

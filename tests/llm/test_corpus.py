@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 import re
 import zlib
 
@@ -117,6 +119,48 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def near_the_limit(count):
+    """Made-up copies of one text; each differs in two words of its own, so two copies are about 80 % alike."""
+    pick, out = random.Random(7), []
+    for i in range(count):
+        words = [f"w{k}" for k in range(75)]
+        for place in pick.sample(range(3, 70, 4), 2):
+            words[place] = f"x{i}-{place}" if pick.random() < 0.8 else f"y{place}"
+        out.append(" ".join(words))
+    return out
+
+
+def all_pairs_groups(texts, width):
+    sets = [{tuple(t.split()[i:i + width]) for i in range(len(t.split()) - width + 1)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        both = len(sets[a] & sets[b])
+        if group[a] != group[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    return group
+
+
+def test_pairs_of_a_large_group_grow_in_proportion(spark, monkeypatch):
+    found, real = {}, near_duplicates.stage
+
+    def counted(df, name, *rest):
+        out = real(df, name, *rest)
+        if name in ("pairs", "unmet"):
+            found[name] = found.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stage", counted)
+    totals = []
+    for count in (200, 400):
+        found.clear()
+        texts = near_the_limit(count)
+        got = near_duplicates.near_duplicate_groups(docs(spark, texts), 80, 4).orderBy("doc_id").collect()
+        assert [r["component_id"] - got[0]["doc_id"] for r in got] == all_pairs_groups(texts, 4)
+        totals.append(sum(found.values()))
+    assert totals[1] < 3 * totals[0]
+
+
 def test_texts_that_extend_a_short_one_are_linked(spark):
     rng = np.random.default_rng(9)
     texts = []
