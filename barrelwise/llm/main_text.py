@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -43,12 +43,14 @@ class PageTree(HTMLParser):
         self.marks: list[str] = [""]
         self.pieces: list[tuple[int, list[str]]] = []
         self.open = [0]
+        self.opened: Counter[str] = Counter()  # open elements of each tag, to search only for those there are
         self.links = 0
         self.lengths, self.linked = [0], [0]
         self.feed(html)
         self.close()
 
     def _leave(self, depth: int) -> None:
+        self.opened.subtract(self.tags[node] for node in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -59,7 +61,8 @@ class PageTree(HTMLParser):
             self.handle_data(" ")
             return
         scope = _CLOSED_BY_ITSELF.get(tag)
-        for depth in range(len(self.open) - 1, 0, -1):
+        ends = self.opened["p"] or (scope and self.opened[tag])
+        for depth in range(len(self.open) - 1, 0, -1) if ends else ():
             name = self.tags[self.open[depth]]
             if name == "p" or (scope and name == tag):
                 self._leave(depth)
@@ -69,6 +72,7 @@ class PageTree(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hint = next((h for w in re.findall("[a-z]+", names.lower()) if (h := _HINT_OF.get(w))), "")
         self.open.append(len(self.tags))
+        self.opened[tag] += 1
         self.tags.append(tag)
         self.parents.append(self.open[-2])
         self.hints.append(hint)
@@ -80,7 +84,7 @@ class PageTree(HTMLParser):
         if tag in _INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.opened[tag] else ():
             if self.tags[self.open[depth]] == tag:
                 self._leave(depth)
                 self.links = 0
@@ -102,7 +106,7 @@ class PageTree(HTMLParser):
         length = self.lengths[node]
         share = round(2 * self.linked[node] / length) if length else 0
         return [f"tag {self.tags[node]}", f"hint {self.hints[node]}", f"links {share}",
-                f"length {min(3, int(math.log10(length + 1)))}"]
+                f"length {min(5, int(2 * math.log10(length + 1)))}"]
 
 
 class ContentModel:
@@ -185,13 +189,17 @@ def labelled_pages(count: int = 300, seed: int = 3) -> list[str]:
             f'<div class="comment"><p>{words(3, 40)}</p></div>' for _ in range(rng.randint(1, 6)))),
         lambda: box("div", "related", f"<ul>{links(4)}</ul>")]
 
+    plain = [("div", ""), ("div", "wrap"), ("section", "")]
+
     def content() -> str:
         mark = 'data-label="content"'
         blocks = [f"<h1 {mark}>{words(2, 10)}</h1>"]
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
-            if kind < 0.66:
+            if kind < 0.62:
                 blocks.append(f"<p {mark}>{words(1, 120)}</p>")
+            elif kind < 0.66:  # verses and transcripts
+                blocks.extend(f"<p {mark}>{words(1, 3)}</p>" for _ in range(rng.randint(5, 40)))
             elif kind < 0.7:
                 blocks.append(f'<p {mark}><a href="#">{words(2, 30)}</a> {words(1, 5)}</p>')
             elif kind < 0.82:
@@ -214,15 +222,25 @@ def labelled_pages(count: int = 300, seed: int = 3) -> list[str]:
                 blocks.append(f"<table {mark}><tr {mark}>{cells}</tr></table>")
             else:
                 blocks.append(rng.choice(around)())
+        # Articles come in parts: some in sections or divs, named for their place on the page or not at all.
+        parts, at = [], 0
+        while at < len(blocks):
+            size = rng.choice([1, 2, 3, len(blocks)])
+            part, at = "".join(blocks[at:at + size]), at + size
+            tag, name = rng.choice(plain)
+            parts.append(f'<{tag} class="{name}" {mark}>{part}</{tag}>' if rng.random() < 0.25 else part)
         tag, name = rng.choice([("article", ""), ("article", ""), ("article", "post"), ("main", ""),
-                                ("div", "content"), ("div", "entry")])
-        return f'<{tag} class="{name}" {mark}>{"".join(blocks)}</{tag}>'
+                                ("div", "content"), ("div", "entry"), *plain])
+        return f'<{tag} class="{name}" {mark}>{"".join(parts)}</{tag}>'
 
     pages = []
     for _ in range(count):
         before, after = ("".join(rng.choice(around)() for _ in range(rng.randint(1, 4))) for _ in "ab")
+        body = f"{before}{content()}{after}"
+        if rng.random() < 0.3:
+            body = box(*rng.choice(plain), body)
         pages.append(f"<html><head><title>{words(1, 9)}</title><style>p</style></head>"
-                     f"<body>{before}{content()}{after}</body></html>")
+                     f"<body>{body}</body></html>")
     return pages
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LIKELY = re.compile(r"[0-9@]")
 #: A stretch: tokens with a digit or ``@`` and what single marks connect to them.
-_STRETCH = re.compile(r"[+(]?[^\s@()]*[0-9@][^\s]*(?:[\x20]\(?[0-9@+][^\s]*)*")
+_FOLLOWS = re.compile(r"\S*+(?:\x20\(?[0-9@+]\S*+)*+")
+_BEFORE = re.compile(r"[\s@()]")
 _TOKEN = re.compile(r"[^\s()]+|[()]")
 
 
@@ -217,6 +219,18 @@ def train_entities(lines: int = 1500, epochs: int = 4, seed: int = 7) -> EntityM
     return model
 
 
+def stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all stretches; every character is looked at a fixed number of times."""
+    done, likely = 0, _LIKELY.search(text)
+    while likely:
+        start = likely.start() - len(_BEFORE.split(text[done:likely.start()])[-1])
+        if start > done and text[start - 1] == "(":
+            start -= 1
+        done = _FOLLOWS.match(text, likely.end()).end()
+        yield start, done
+        likely = _LIKELY.search(text, done)
+
+
 def entities_in(text: str, model: EntityModel) -> list[Span]:
     """Entities of one text by kind, then start.
 
@@ -227,8 +241,8 @@ def entities_in(text: str, model: EntityModel) -> list[Span]:
         return []
     found = defined_entities(text)
     taken = sorted((a, b) for _, a, b in found)
-    for stretch in _STRETCH.finditer(text):
-        for kind, a, b in model.decode(text, *stretch.span()):
+    for start, end in stretches(text):
+        for kind, a, b in model.decode(text, start, end):
             if not any(x < b and a < y for x, y in taken):
                 found.append((f"likely_{kind}", a, b))
     return sorted(found, key=lambda s: (ALL_KINDS.index(s[0]), s[1]))

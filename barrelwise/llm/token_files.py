@@ -89,7 +89,7 @@ def _encode_rows(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
 
 
 def _to_blocks(coded: DataFrame) -> DataFrame:
-    """Gather sorted documents into blocks of at least ``BLOCK_IDS`` ids."""
+    """Gather documents in their order into blocks of at least ``BLOCK_IDS`` ids."""
 
     def block(part: int, number: int, first: int, rows: list[tuple]) -> pd.DataFrame:
         doc_ids, sizes, payloads, marks = zip(*rows, strict=True)
@@ -114,9 +114,7 @@ def _to_blocks(coded: DataFrame) -> DataFrame:
         if rows:
             yield block(part, number, first, rows)
 
-    by = [F.col("doc_id").cast("long"), F.col("row_id")]
-    ordered = coded.repartitionByRange(*by).sortWithinPartitions(*by)
-    return ordered.mapInPandas(run, BLOCKS)
+    return coded.mapInPandas(run, BLOCKS)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
@@ -132,7 +130,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     used = np.flatnonzero(lengths)
     spark.createDataFrame(pd.DataFrame({"id": used, "bits": lengths[used].astype(np.int32)}),
                           "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
-    (_to_blocks(_encode_rows(tokens, lengths)).write
+    # Finding the ranges reads the rows once more, so they are coded after it.
+    by = [F.col("doc_id").cast("long"), F.col("row_id")]
+    ordered = tokens.repartitionByRange(*by).sortWithinPartitions(*by)
+    (_to_blocks(_encode_rows(ordered, lengths)).write
      .option("compression", "none").parquet(f"{path}/blocks"))
 
 
@@ -162,12 +163,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "at": row.first_token + ends - sizes, "n_tokens": sizes,
                     "ids": [ids[4 * (e - s):4 * e] for e, s in zip(ends, sizes, strict=True)]})
 
-    # One row for each file, so the running sum is small however long the files are.
+    # One row for each file, so the running sum is small, and can be broadcast, however long the files are.
     sums = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     read = blocks.mapInPandas(run, "part int, doc_id string, at long, n_tokens long, ids binary")
-    return read.join(bases, "part").select(
+    return read.join(F.broadcast(bases), "part").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
 

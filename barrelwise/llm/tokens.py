@@ -4,8 +4,8 @@ Byte-pair encoders cut a text into words before they merge anything, and a new
 word always begins at a space that stands between two visible characters.  A
 text is therefore encoded as the parts between such spaces, and parts seen
 before come from a cache.  Texts for which this does not surely hold (runs of
-white space, characters outside ASCII and the accented Latin-1 letters) are
-encoded whole.
+white space, characters outside ASCII and the accented Latin-1 letters, names of
+special tokens) are encoded whole.
 """
 
 from __future__ import annotations
@@ -49,9 +49,16 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        # Texts that name special tokens are encoded whole, as the names may hold several parts.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.first_marks = {name[0] for name in self.special}
         self.cache: dict[str, bytes] = {}
 
+    def _splits(self, text: str) -> bool:
+        """Whether the parts of a text can be encoded apart."""
+        return (_is_plain(text) and not (any(mark in text for mark in self.first_marks)
+                                         and any(name in text for name in self.special)))
+
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
@@ -83,7 +90,7 @@ class TextEncoder:
         out: list[bytes] = []
         for at in range(0, len(texts), group):
             some = [t or "" for t in texts[at:at + group]]
-            parts = [t.split(" ") if t and _is_plain(t) else None for t in some]
+            parts = [t.split(" ") if t and self._splits(t) else None for t in some]
             # The first part has no space before it; texts that are not plain go whole.
             first = self._encode([t if p is None else p[0] for t, p in zip(some, parts, strict=True)])
             found = [[f] if p is None else [f, *map(self.cache.get, p[1:])]

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barrelwise.llm import (decontamination, huffman, licenses, near_duplicates, packing, token_files,
                             tokens, top_k)
@@ -33,10 +34,12 @@ def byte_tokenizer():
 
 def test_cached_encoding_equals_whole_encoding(byte_tokenizer):
     texts = ["", "a", "  a b", " x", "a\n", "it's, don't. 'S", "a  b", "ÀB!! c.", "x\t y", "日本 語",
-             "a.b,c. d", "x .. y", " ", "12 345, 6.", "a| |b |", "<|endoftext|> x"] * 2
+             "a.b,c. d", "x .. y", " ", "12 345, 6.", "a| |b |", "<|endoftext|> x", "x <|endoftext|>y z"] * 2
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = tokens.TextEncoder(tokens.read_tokenizer(tokens.default_tokenizer_path(name)))
-        assert encoder.encode(texts, group=5) == encoder._encode(texts)
+        path = tokens.default_tokenizer_path(name)
+        encoder, library = tokens.TextEncoder(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
+        plain = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts, group=5)] == plain
     assert encoder.encode([None]) == [b""]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -135,6 +136,37 @@ def test_subheadings_and_references_of_an_article_are_kept():
         "The full report of the agency (pdf) References Weekly report Stocks of crude oil and products")
 
 
+LONG = "This made-up paragraph of an article goes on for as long as those of ordinary news pages do. " * 4
+
+
+@pytest.mark.parametrize("page,kept", [
+    (f"<div class=wrap><p>{LONG}</p><p>{LONG}</p></div>", [LONG, LONG]),
+    ("<main><section><h2>Part</h2><p>The first part has little text.</p></section>"
+     "<div><p>The second is in a plain box.</p></div></main>",
+     ["Part", "The first part has little text.", "The second is in a plain box."]),
+    (f"<body><div id=col7><h1>On oil</h1><div class=x><p>{LONG}</p><section><h3>Next</h3><p>{LONG}</p></section></div>"
+     "</div><div class=menu><ul><li><a href=#>Home</a></li></ul></div><footer>someone</footer></body>",
+     ["On oil", LONG, "Next", LONG])])
+def test_articles_in_layouts_of_other_sites_are_whole(page, kept):
+    model = main_text.ContentModel().fit(main_text.labelled_pages())
+    assert main_text.extract_main_text(page, model) == " ".join(" ".join(kept).split())
+
+
+def test_long_texts_take_time_in_proportion():
+    model = personal_data.train_entities(50, 1)
+    started = time.perf_counter()
+    assert personal_data.defined_entities("a" * 1_000_000 + "1") == []
+    assert list(personal_data.stretches("a" * 1_000_000 + "1 +4 b")) == [(0, 1_000_004)]
+    personal_data.entities_in("a" * 1_000_000 + "1", model)
+    main_text.PageTree("<div>" * 20_000 + "</b></i></x>" * 20_000)
+    assert time.perf_counter() - started < 20  # hours, if each start were tried anew
+
+
+def test_stretches_begin_after_breaks_and_join_over_spaces():
+    assert [("(a b@c (+1 2) x y"[a:b]) for a, b in personal_data.stretches("(a b@c (+1 2) x y")] == ["b@c (+1 2)"]
+    assert list(personal_data.stretches("ab(c1 d")) == [(2, 5)]
+
+
 def test_marginals_equal_enumeration():
     model = main_text.ContentModel().fit(main_text.labelled_pages(60))
     tree = main_text.PageTree("<div><p>one two</p><ul><li>a</li></ul></div><footer>x</footer>")
