@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelwise.operators.prices import DEFAULT_AS_OF
 from barrelwise.session import job_dir
 from barrelwise.sources.tables import Tables, landed_files
-from barrelwise.streaming import incremental
+from barrelwise.streaming import incremental, price_state
 
 
 def incremental_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,16 @@ def incremental_signals(spark: SparkSession, folder: str,
     balances = Tables(spark, folder).supply_demand_balance
     source, names = landed_files(spark, folder, "price_landing")
     return incremental.incremental_signals(spark, source, balances, work, as_of, glob=names)
+
+
+def stream_price_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, volatility and moving average at every daily price, kept current as prices land."""
+    source, names = landed_files(spark, folder, "price_landing")
+    return price_state.stream_price_metrics(
+        spark, source, job_dir(spark, folder, "streams", "price_metrics"), glob=names)
+
+
+def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusual daily price moves, kept current and corrected as prices land."""
+    source, names = landed_files(spark, folder, "price_landing")
+    return price_state.price_alerts(spark, source, job_dir(spark, folder, "streams", "price_alerts"), glob=names)

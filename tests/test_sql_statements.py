@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 
 from barrelwise.jobs import (balances, commodities, infrastructure, payloads, prices, quality,
-                             signals)
+                             signals, streams)
 from barrelwise.jobs.sql_statements import sql_statements
 
-JOB_MODULES = (prices, balances, infrastructure, payloads, quality, signals, commodities)
+JOB_MODULES = (prices, balances, infrastructure, payloads, quality, signals, commodities, streams)
 STATEMENTS = sql_statements()
 
 
