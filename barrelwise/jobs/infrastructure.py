@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
+from barrelwise.operators import detours
 from barrelwise.operators import infrastructure as ops
 from barrelwise.plans.price_reports import register_view
 from barrelwise.session import job_dir
@@ -117,3 +118,9 @@ def export_asset_records(spark: SparkSession, folder: str) -> DataFrame:
     pipes, _ = ops.conform_pipes(_pipes(spark, folder))
     refineries, _ = ops.conform_refineries(_refineries(spark, folder))
     return ops.asset_records(pipes, refineries)
+
+
+def outage_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """What other pipelines could carry of each disrupted pipeline's flow, and what stays cut off."""
+    pipes, _ = ops.conform_pipes(_pipes(spark, folder))
+    return detours.outage_detours(pipes)

@@ -209,3 +209,10 @@ def price_forecasts(spark: SparkSession, folder: str,
                     first_month: dt.date | str = dt.date(2025, 1, 1)) -> DataFrame:
     """Forecasts from every month's newest price with their range, and the price that came."""
     return forecasts.price_forecasts(_daily(spark, folder), ops.as_date(first_month))
+
+
+def commodity_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """price_series rows with the commodity's name, type and unit as they were when the price was delivered."""
+    series = _series(spark, folder).select(
+        "commodity_code", "price_date", "source", "price_value", "ingested_at")
+    return dim_ops.enrich_as_of(series, Tables(spark, folder).energy_commodities)

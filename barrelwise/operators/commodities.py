@@ -71,6 +71,30 @@ def enrich_commodity(rows: DataFrame, dimension: DataFrame) -> DataFrame:
             .drop("__code", "__name", "__type", "__unit"))
 
 
+def enrich_as_of(rows: DataFrame, commodities: DataFrame, at: str = "ingested_at") -> DataFrame:
+    """Attach the name, type and unit that were in force for the commodity at time ``at`` of each row.
+
+    A record holds from its ``updated_at`` until the commodity's next one; of several of the same time, the one with
+    the smallest name holds, as in :func:`current_dimension`.  A commodity's records are one row of the join, as
+    many as it was restated, so no row is multiplied.  Rows from before the first record, and of unknown
+    commodities, get the fallbacks of :func:`enrich_commodity`.
+    """
+    record = F.struct("updated_at", "name", "energy_type", "unit")
+    order = F.struct("name", "commodity_id", "energy_type", "current_price", "unit", "eia_series_id")
+    dated = (commodities.filter("updated_at is not null").withColumn("code", trimmed("code"))
+             .groupBy("code", "updated_at").agg(F.min_by(record, order).alias("record")))
+    history = dated.groupBy(F.col("code").alias("__code")).agg(
+        F.array_sort(F.collect_list("record")).alias("__records"))
+    joined = rows.join(history, rows["commodity_code"] == history["__code"], "left")
+    held = F.filter("__records", lambda r: r["updated_at"] <= F.col(at))
+    known = joined.withColumn("__held", F.try_element_at(held, F.lit(-1)))
+    return known.withColumns({
+        "commodity_name": F.coalesce(empty_to_null("__held.name"), "commodity_code"),
+        "energy_type": F.coalesce(empty_to_null("__held.energy_type"), F.lit(UNKNOWN_TYPE)),
+        "unit": F.coalesce(empty_to_null("__held.unit"), F.lit(DEFAULT_UNIT)),
+    }).drop("__code", "__records", "__held")
+
+
 def seeded_commodities(spark: SparkSession) -> DataFrame:
     """The six seeded commodity records (price 0.0, no update time)."""
     rows = [(f"NRG_{code}", code, name, etype, 0.0, unit, series, None)

@@ -78,7 +78,8 @@ def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     """Write a CSV report with a header (dates yyyy-MM-dd, NULLs empty) and read it back."""
     df.write.mode("overwrite").options(**_CSV).csv(path)
     return (df.sparkSession.read.schema(df.schema)
-            .options(**_CSV, multiLine="true", mode="FAILFAST").csv(path))
+            # Unquoted empty fields read as this mark, which stands for NULL; quoted ones stay empty text.
+            .options(**_CSV, multiLine="true", mode="FAILFAST", nullValue="\0").csv(path))
 
 
 def write_json_report(df: DataFrame, path: str) -> DataFrame:
