@@ -1,11 +1,10 @@
 """Packing of tokenised documents into training sequences of a fixed length.
 
-Each partition packs its pieces by best-fit decreasing.  A dual-feasible function
-gives a lower bound on the sequences that a partition needs: one that meets the
-bound is certified, and only its fullest sequences are final.  Pieces in
-sequences with gaps go to fewer partitions, where they meet those of others,
-and are packed again, until the sequences of all meet the bound for all or one
-partition holds what is left.
+Each partition packs its pieces by best-fit decreasing.  Dual-feasible functions give a lower bound on
+the sequences that its pieces need.  A partition that meets its bound is certified: nobody can pack
+it better, so it is closed.  The others close only their sequences without a gap.  Their remaining pieces
+go to fewer partitions, where they meet those of others, and are packed again, until all partitions are
+certified, the bound for all pieces is met, or a round saves no sequence.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from barrelwise.llm.tokens import encoder, read_tokenizer
 CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 50_000
+ROUNDED_PARTS = 40
 #: Ids travel through Python as text: numbers beside nulls would turn into inexact floats.
 PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
@@ -85,9 +85,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def bins_needed(counts: np.ndarray, capacity: int) -> int:
     """Lower bound on the bins for ``counts[length]`` items of each length.
 
-    For a threshold t up to half the capacity, items longer than capacity - t count
-    as a whole bin and items shorter than t as nothing.  This is dual feasible: no
-    bin can hold more than its capacity so counted.  The best threshold counts.
+    A dual-feasible function counts lengths anew so that no bin can hold more than its capacity; any of them gives a
+    bound, and the best counts.  One family has a threshold t up to half the capacity: items longer than
+    capacity - t count as a whole bin and items shorter than t as nothing.  The other rounds: of k + 1 equal
+    parts of a bin, an item counts those it fills as one k-th each, unless it fills them exactly.
     """
     lengths = np.arange(len(counts))
     mass = np.concatenate([[0], np.cumsum(counts * lengths)])
@@ -95,11 +96,16 @@ def bins_needed(counts: np.ndarray, capacity: int) -> int:
     t = np.arange(capacity // 2 + 1)
     whole = items[-1] - items[capacity - t + 1]
     counted = whole * capacity + mass[capacity - t + 1] - mass[t]
-    return int(-(-counted.max() // capacity))
+    bound = int(-(-counted.max() // capacity))
+    for k in range(1, ROUNDED_PARTS + 1):
+        parts, rest = np.divmod((k + 1) * lengths, capacity)
+        total = int((counts * np.where(rest == 0, k * lengths, parts * capacity)).sum())
+        bound = max(bound, -(-total // (k * capacity)))
+    return bound
 
 
 def _pack(pieces: DataFrame, parts: int, number: int, capacity: int) -> DataFrame:
-    """Pack each partition; ``final`` marks sequences without a gap."""
+    """Pack each partition; ``final`` marks all sequences of a certified one, else those without a gap."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, base = TaskContext.get().partitionId(), 0
@@ -113,9 +119,7 @@ def _pack(pieces: DataFrame, parts: int, number: int, capacity: int) -> DataFram
             need = bins_needed(np.bincount(lengths, minlength=capacity + 1), capacity)
             group["sequence_id"] = (number << 56) + (part << 32) + base + bins
             group["offset"] = offsets
-            group["final"] = (fills == capacity)[bins]
-            group["over"] = 0
-            group.loc[0, "over"] = len(fills) - need  # sequences beyond the certified bound
+            group["final"] = (fills == capacity)[bins] | (len(fills) <= need)
             base += len(fills)
             held.clear()
             return group
@@ -129,7 +133,7 @@ def _pack(pieces: DataFrame, parts: int, number: int, capacity: int) -> DataFram
 
     # Rows are dealt by their content, so a task that runs again gets the same ones.
     dealt = pieces.repartition(parts, F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(number)))
-    return dealt.mapInPandas(run, PIECES + ", sequence_id long, offset long, final boolean, over long")
+    return dealt.mapInPandas(run, PIECES + ", sequence_id long, offset long, final boolean")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -143,18 +147,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     for length, n in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         counts[length] = n
     bound, left, closed, number, done = bins_needed(counts, capacity), pieces, [], 0, 0
-    parts = max(1, -(-int(counts.sum()) // GROUP_PIECES))
+    parts, before = max(1, -(-int(counts.sum()) // GROUP_PIECES)), None
     while True:
         packed = stage(_pack(left, parts, number, capacity), "packed")
-        gaps = ~F.col("final")
-        used, full, open_pieces = packed.agg(
-            F.count_distinct("sequence_id"), F.count_distinct(F.when(~gaps, F.col("sequence_id"))),
-            F.count_if(gaps)).first()
-        if parts == 1 or done + used <= bound:
+        is_open = F.expr("not final")
+        used, unsure, open_pieces = packed.agg(
+            F.count_distinct("sequence_id"), F.count_distinct(F.when(is_open, F.col("sequence_id"))),
+            F.count_if(is_open)).first()
+        if before and used >= before[0]:  # nothing saved: the pieces stay where they were
+            closed.append(before[1])
+            break
+        if parts == 1 or not open_pieces or done + used <= bound:
             closed.append(packed)
             break
         closed.append(packed.filter("final"))
-        done, left = done + full, packed.filter(gaps).select(*pieces.columns)
+        before = (unsure, packed.filter(is_open))
+        done, left = done + used - unsure, before[1].select(*pieces.columns)
         number, parts = number + 1, min(parts - 1, max(1, -(-open_pieces // GROUP_PIECES)))
     out = closed[0].select(*columns)
     for part in closed[1:]:

@@ -251,6 +251,42 @@ def test_bound_never_exceeds_a_packing():
     assert packing.bins_needed(np.bincount([26] * 7, minlength=51), 50) == 7
 
 
+def fewest_bins(lengths, capacity, spaces=()):
+    """The best of all packings, by trying every place for every item."""
+    if not lengths:
+        return len(spaces)
+    item, rest = lengths[0], lengths[1:]
+    found = [fewest_bins(rest, capacity, (*spaces, capacity - item))]
+    for i, space in enumerate(spaces):
+        if space >= item and space not in spaces[:i]:
+            found.append(fewest_bins(rest, capacity, (*spaces[:i], space - item, *spaces[i + 1:])))
+    return min(found)
+
+
+def test_certified_packings_are_the_best():
+    rng, certified = np.random.default_rng(8), 0
+    for _ in range(150):
+        lengths = rng.integers(3, 21, rng.integers(1, 8))
+        best = fewest_bins(lengths.tolist(), 20)
+        used = len(packing.best_fit_decreasing(lengths, 20)[2])
+        bound = packing.bins_needed(np.bincount(lengths, minlength=21), 20)
+        assert bound <= best <= used
+        certified += bound == used
+    assert certified > 130
+
+
+@pytest.mark.parametrize("length,rounds", [(1000, 1), (1366, 1)])
+def test_equal_pieces_are_certified_at_once(spark, monkeypatch, length, rounds):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 300)
+    staged, real = [], packing.stage
+    monkeypatch.setattr(packing, "stage", lambda df, name: staged.append(name) or real(df, name))
+    pieces = spark.createDataFrame([(str(i), 0, 0, length, i) for i in range(3000)], packing.PIECES)
+    rows = packing.pack_pieces(pieces, 4096).collect()
+    assert len(rows) == 3000 and len(staged) == rounds
+    fits = 4096 // length
+    assert 3000 / fits <= check_packing(rows, 4096) <= 3000 / fits + 10
+
+
 def test_documents_are_cut_only_when_too_long(spark):
     table = docs(spark, [None, "", "one two", "word " * 100], [3, None, 2**60 + 1, 4])
     rows = packing.pack_documents(table, tokens.default_tokenizer_path("word_bpe_49k.json"), 40).collect()
