@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.llm.staging import stage
+from barrelwise.llm.staging import free_name, stage
 
 WINDOW = 13
 #: Up to this many windows are sent to every executor (some 200 MB); more are joined by a shuffle.
@@ -74,10 +74,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         at = at.withColumn("width", F.lit(widths[0]))
     else:  # at most one width for each length up to the window
         at = at.withColumn("width", F.explode(F.array(*map(F.lit, widths)).cast("array<int>")))
+    at, windows = at.withColumn("hash", F.xxhash64(gram)), windows.withColumnRenamed("width", "of")
     if count <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    found = (at.withColumn("hash", F.xxhash64(gram))
-             .join(windows.withColumnRenamed("width", "of"), "hash"))
+        found = at.join(F.broadcast(windows), "hash")
+    else:  # only hashes and positions move; the words of documents with hits confirm them afterwards
+        likely = (at.drop("words", "word").join(windows, "hash")
+                  .withColumnsRenamed({"doc_id": "likely_id", "text_hash": "likely_hash"}))
+        found = likely.join(texts.dropDuplicates(["doc_id", "text_hash"]),
+                            F.col("doc_id").eqNullSafe(F.col("likely_id"))
+                            & F.col("text_hash").eqNullSafe(F.col("likely_hash")))
     same = (F.col("gram") == gram) & (F.col("of") == F.col("width"))
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("width")).alias("end"))
     hits = (found.groupBy("doc_id", "text_hash")
@@ -109,25 +114,27 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the contaminated documents; all columns and other rows stay."""
+    bad_id, bad_hash = free_name(docs, "bad_id"), free_name(docs, "bad_hash")
     bad = (benchmark_hits(docs, benchmark, window)
            .filter(is_contaminated(F.col("n_hit"), F.col("n_words")))
-           .select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct())
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"])
-                     & (F.xxhash64(docs["text"]) == bad["bad_hash"]), "left_anti")
+           .select(F.col("doc_id").alias(bad_id), F.col("text_hash").alias(bad_hash)).distinct())
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad[bad_id])
+                     & (F.xxhash64(docs["text"]) == bad[bad_hash]), "left_anti")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the repeated benchmark words cut out of ``text``; the rest is unchanged."""
+    hit_id, hit_hash, spans = (free_name(docs, name) for name in ("hit_id", "hit_hash", "hit_spans"))
     hits = (benchmark_hits(docs, benchmark, window).filter("n_hit > 0")
-            .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "spans")
-            .dropDuplicates(["hit_id", "hit_hash"]))
-    joined = docs.join(hits, docs["doc_id"].eqNullSafe(hits["hit_id"])
-                       & (F.xxhash64(docs["text"]) == hits["hit_hash"]), "left")
+            .select(F.col("doc_id").alias(hit_id), F.col("text_hash").alias(hit_hash), F.col("spans").alias(spans))
+            .dropDuplicates([hit_id, hit_hash]))
+    joined = docs.join(hits, docs["doc_id"].eqNullSafe(hits[hit_id])
+                       & (F.xxhash64(docs["text"]) == hits[hit_hash]), "left")
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     between = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
     pieces = F.regexp_extract_all("text", F.lit(f"{between}{word}"), F.lit(0))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["end"])))
+    kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (i >= s["start"]) & (i < s["end"])))
     tail = F.regexp_extract("text", f"({between})$", 1)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
         F.concat(F.array_join(kept, ""), tail))
     return joined.withColumn("text", text).select(*docs.columns)

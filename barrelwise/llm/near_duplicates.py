@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from barrelwise.llm.components import connected_components
 from barrelwise.llm.long_lists import by_run, meetings, runs
 from barrelwise.llm.shingles import mix, shingle_sets
-from barrelwise.llm.staging import stage
+from barrelwise.llm.staging import free_name, stage
 
 SKETCH = 32
 LONG_LIST = 16
@@ -303,9 +303,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5,
     chosen = (of_set.join(named.select("set_id", "component"), "set_id")
               .groupBy("component").agg(F.min("first")["row_id"].alias("row_id")).select("row_id"))
     words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    key = "row_id"
-    while key in {c.lower() for c in docs.columns}:
-        key += "_"
+    key = free_name(docs, "row_id")
     kept = (docs.filter(words).withColumn(key, row_key())
             .join(chosen.withColumnRenamed("row_id", key), key, "left_semi")
             .dropDuplicates([key]).select(*docs.columns))

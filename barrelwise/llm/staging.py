@@ -24,3 +24,10 @@ def stage(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer while ``df`` has a column of that name."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with MaxScore pruning.
 
 Vectors are quantised to integers.  A shard keeps its components by dimension, as postings
-with an upper bound of what each can add to a query's score.  The dimensions with the
-highest bounds are essential and scored for every vector; the others are looked up only for
-vectors that can still reach the k best.  The k best of all shards are merged.
+with an upper bound of what each can add to a query's score.  A few full scores give a threshold that
+the k best reach.  Dimensions are essential as long as those after them could reach it alone, and
+scored for every vector; the others are looked up only for vectors that can still reach it.  The k best of all shards are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from barrelwise.llm.staging import stage
 QUERY_BLOCK = 1024
 #: Copies of each query block, so that the shards of one block meet it in several tasks.
 SPREAD = 16
+STEP = 8  # non-essential dimensions looked up before vectors are dropped again
+LARGEST = (1 << 63) - 1
 PACKED = "ids binary, width int, data binary"
 
 
@@ -32,34 +34,66 @@ def quantised(vectors: pd.Series) -> np.ndarray:
     return np.floor(256 * out)
 
 
+def _with_exact_scores(queries: np.ndarray, shard: np.ndarray) -> Iterator[np.ndarray]:
+    """Scores of all vectors for each query in whole numbers of any size, cut to those a long can hold."""
+    whole = np.array([[int(x) for x in row] for row in shard], object)
+    for query in queries:
+        scores = whole @ np.array([int(x) for x in query], object)
+        yield np.array([max(-LARGEST, min(LARGEST, int(x))) for x in scores], np.int64)
+
+
+def _competitive(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray,
+                 allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors that may be among the ``count`` best for a query, the best included, and their scores.
+
+    Dimensions are ordered by how much they can tell vectors apart.
+    """
+    order = np.argsort(-np.abs(query) * (high - low), kind="stable")
+    query, bounds = query[order], np.maximum(query * low, query * high)[order]
+    after = np.append(np.cumsum(bounds[::-1])[::-1], 0.0)  # what the dimensions from here on can add
+    alive = np.flatnonzero(allowed)
+    # Full scores of some promising vectors give a threshold that the best reach.
+    few = max(1, len(order) // 4)
+    partial = query[:few] @ postings[order[:few]][:, alive]
+    first = alive[np.argpartition(-partial, count - 1)[:count]]
+    threshold = (query @ postings[np.ix_(order, first)]).min()
+    # Essential are the dimensions without which a vector can't reach it.
+    essential = max(few, int(np.argmax(after < threshold)) if (after < threshold).any() else len(order))
+    partial += query[few:essential] @ postings[order[few:essential]][:, alive]
+    for at in range(essential, len(order) + STEP, STEP):
+        keep = partial + after[min(at, len(order))] >= threshold
+        alive, partial = alive[keep], partial[keep]
+        some = order[at:at + STEP]
+        if len(some):
+            partial = partial + query[at:at + STEP] @ postings[np.ix_(some, alive)]
+    return alive, partial
+
+
 def best_in_shard(queries: np.ndarray, own: np.ndarray, shard: np.ndarray, ids: np.ndarray,
                   k: int) -> list[tuple[int, int, int]]:
     """(query number, vector id, score) of each query's k best; ``own`` ids are left out.
 
-    All values are integers in doubles, exact below 2**53.
+    All values are integers in doubles.  Scores are exact below 2**53; where one could be larger, all
+    are computed in whole numbers instead.
     """
     if not shard.size or not queries.size:
         return []
     postings = np.ascontiguousarray(shard.T)
     low, high = postings.min(axis=1), postings.max(axis=1)
+    most = np.abs(queries).max(axis=0) @ np.maximum(np.abs(low), np.abs(high))
+    exact = _with_exact_scores(queries, shard) if not most < 2.0 ** 53 else None
     out = []
     for number, query in enumerate(queries):
-        bounds = np.maximum(query * low, query * high)
-        order = np.argsort(-np.abs(query) * (high - low), kind="stable")
-        essential, rest = order[:(len(order) + 1) // 2], order[(len(order) + 1) // 2:]
-        partial = query[essential] @ postings[essential]
         allowed = ids != own[number]
-        partial[~allowed] = -np.inf
         count = min(k, int(allowed.sum()))
-        if not count:
-            continue
-        # Full scores of the most promising vectors give a threshold that the k best reach.
-        first = np.argpartition(-partial, count - 1)[:count]
-        threshold = (partial[first] + query[rest] @ postings[np.ix_(rest, first)]).min()
-        alive = np.flatnonzero(partial + bounds[rest].sum() >= threshold)
-        scores = partial[alive] + query[rest] @ postings[np.ix_(rest, alive)]
-        top = np.lexsort((ids[alive], -scores))[:count]
-        out += [(number, int(ids[alive[i]]), int(scores[i])) for i in top]
+        if exact:
+            alive = np.flatnonzero(allowed)
+            scores = next(exact)[alive]
+        elif count:
+            alive, scores = _competitive(query, postings, low, high, allowed, count)
+        if count:
+            top = np.lexsort((ids[alive], -scores))[:count]
+            out += [(number, int(ids[alive[i]]), int(scores[i])) for i in top]
     return out
 
 
@@ -67,7 +101,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str = "vec_id % 50 = 0", k: in
     """The ``k`` best other vectors for each row of ``vectors`` that ``is_query`` selects.
 
     Score: inner product of the components floor(256 x).  Returns ``query_id``, ``rank``
-    from 1, ``vec_id`` and ``score``; equal scores rank by lower ``vec_id``.  Rows without an
+    from 1, ``vec_id`` and ``score``, which is cut to the range of a long; equal scores rank by lower ``vec_id``.  Rows without an
     id or vector, or with a null or non-finite component, take no part.  A query's own id is no
     candidate; rows that repeat a query are answered once.
     """

@@ -311,6 +311,58 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_scores_too_large_for_doubles_are_exact():
+    pick = random.Random(3)
+    shard = np.array([[float(pick.randrange(-10 ** 8, 10 ** 8)) for _ in range(5)] for _ in range(40)])
+    shard[7] = 256e30
+    ids = np.arange(40)
+    found = top_k.best_in_shard(shard[:8], ids[:8], shard, ids, 3)
+    for q in range(8):
+        scores = [max(-top_k.LARGEST, min(top_k.LARGEST, sum(int(a) * int(b) for a, b in zip(shard[q], v)))) for v in shard]
+        best = sorted((i for i in range(40) if i != q), key=lambda i: (-scores[i], i))[:3]
+        assert [(v, s) for n, v, s in found if n == q] == [(i, scores[i]) for i in best]
+
+
+def plain_contamination(text, items):
+    """Words inside any window of an item, and the items found, by comparing all positions."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    own, hit, found = words(text), set(), set()
+    for item, passage in items:
+        other = words(passage)
+        width = min(13, len(other))
+        windows = {tuple(other[i:i + width]) for i in range(len(other) - width + 1)} if other else set()
+        for i in range(len(own) - width + 1):
+            if tuple(own[i:i + width]) in windows:
+                hit |= set(range(i, i + width))
+                found.add(item)
+    return len(own), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_contamination_equals_comparing_all_positions(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
+    pick = random.Random(9)
+    items = [(f"i{i}", " ".join(pick.choices(["a", "B", "c"], k=pick.choice([0, 2, 12, 13, 20])))) for i in range(12)]
+    texts = [" ".join(pick.choices(["a", "b", "C", "d"], k=pick.randrange(80))) for _ in range(30)]
+    texts += [None, "", texts[0], items[-1][1] + " d " + items[-2][1]]
+    got = decontamination.benchmark_hits(docs(spark, texts), spark.createDataFrame(items, "item_id string, text string"))
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got.collect()} == {
+        i: plain_contamination(t, items) for i, t in enumerate(texts)}
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    table = spark.createDataFrame([(1, f"start {passage} end", 5, 6, 7), (2, "other words", 5, 6, 7)],
+                                  "doc_id long, text string, spans int, row_id int, bad_id int")
+    items = spark.createDataFrame([("i", passage)], "item_id string, text string")
+    assert sorted(decontamination.remove_spans(table, items).collect()) == [
+        (1, "start end", 5, 6, 7), (2, "other words", 5, 6, 7)]
+    assert decontamination.remove_contaminated(table, items).collect() == [(2, "other words", 5, 6, 7)]
+    assert sorted(near_duplicates.without_near_duplicates(table).collect()) == sorted(table.collect())
+
+
 def test_licences_are_recognised_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"),
              ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0.\nmore"), ("a/c/y.py", None),
