@@ -1,7 +1,7 @@
 """Text quality by a small byte-level convolutional network in numpy.
 
 A text is read as bytes in overlapping chunks that cover all of it.  Learned filters of
-eight bytes slide over each chunk and their strongest response in the chunk counts; the
+eight bytes slide over each chunk byte by byte, and their strongest response in the chunk counts; the
 highest and the mean of these over all chunks give one probability.  As a filter is linear
 in its bytes, sliding it is a sum of table look-ups.
 """
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDTH, STRIDE, CHUNK, FILTERS = 8, 2, 256, 16
+WIDTH, CHUNK, FILTERS = 8, 256, 16
 #: Labelled texts that the network learns from; more change its accuracy little.
 SAMPLE = 3000
 KEEP_FROM = 0.7
@@ -50,9 +50,9 @@ class QualityNetwork:
         tables = self.weights["tables"]
         for k in range(0, len(chunks), 64):  # small enough for the processor's cache
             part = chunks[k:k + 64]
-            total = tables[0][part[:, 0:CHUNK:STRIDE]]
+            total = tables[0][part[:, :CHUNK]]
             for j in range(1, WIDTH):
-                total += tables[j][part[:, j:j + CHUNK:STRIDE]]
+                total += tables[j][part[:, j:j + CHUNK]]
             best[k:k + 64] = total.max(axis=1)
             if where:
                 at[k:k + 64] = total.argmax(axis=1)
@@ -88,7 +88,7 @@ class QualityNetwork:
         tables = np.empty_like(self.weights["tables"])
         rows, filters = np.arange(len(chunks))[:, None], np.arange(FILTERS)
         for j in range(WIDTH):
-            cell = chunks[rows, at * STRIDE + j].astype(np.int64) * FILTERS + filters
+            cell = chunks[rows, at + j].astype(np.int64) * FILTERS + filters
             tables[j] = np.bincount(cell.ravel(), to_chunk.ravel(), 256 * FILTERS).reshape(256, -1)
         return {"tables": tables, "bias": to_chunk.sum(axis=0), "out": error @ pooled,
                 "level": error.sum(keepdims=True)}

@@ -195,6 +195,23 @@ def test_quality_is_learned_and_covers_the_whole_text(spark):
     assert got[302]["score"] < got[0]["score"]
 
 
+def test_network_equals_a_plain_sliding_filter():
+    network = quality.QualityNetwork(4)
+    tables, out = network.weights["tables"].astype(float), network.weights["out"]
+
+    def plain(text):
+        chunks = max(1, -(-len(text) // quality.CHUNK))
+        data = text.ljust(chunks * quality.CHUNK + quality.WIDTH, b"\0")
+        best = [[max(0.0, max(sum(tables[j][data[i + j]][f] for j in range(quality.WIDTH))
+                              for i in range(k * quality.CHUNK, (k + 1) * quality.CHUNK)))
+                 for f in range(quality.FILTERS)] for k in range(chunks)]
+        pooled = np.concatenate([np.max(best, axis=0), np.mean(best, axis=0)])
+        return 1 / (1 + np.exp(-pooled @ out))
+
+    texts = [b"", b"short", bytes(range(256)) + b"a", b"some words " * 60]
+    assert network.probabilities(texts) == pytest.approx([plain(t) for t in texts], abs=1e-5)
+
+
 def test_gradients_match_differences():
     network = quality.QualityNetwork()
     texts, labels = [b"abc def" * 60, b"xyz"], np.array([1.0, 0.0], np.float32)
