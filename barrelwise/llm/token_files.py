@@ -31,7 +31,6 @@ END_ID = 0
 BLOCK_IDS = 1 << 19
 #: Ids travel through Python as text: numbers beside nulls would turn into inexact floats.
 TOKENS = "row_id long, doc_id string, n_tokens long, ids binary"
-CODED = "row_id long, doc_id string, n_tokens long, payload binary, marks binary"
 BLOCKS = ("part int, block long, first_token long, n_tokens long, doc_ids array<string>, "
           "sizes array<long>, payload binary, marks binary")
 
@@ -73,23 +72,20 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _encode_rows(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(lengths)
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                payload, marks = codec.encode(np.frombuffer(b"".join(part["ids"]), "<u4"),
-                                              part["n_tokens"].to_numpy())
-                yield pd.DataFrame({"row_id": part["row_id"], "doc_id": part["doc_id"],
-                                    "n_tokens": part["n_tokens"], "payload": payload,
-                                    "marks": marks})
-
-    return tokens.mapInPandas(run, CODED)
+def _coded(batches: Iterator[pd.DataFrame], lengths: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Rows with their ids coded: ``payload`` and ``marks``."""
+    codec = Codec(lengths)
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            part = batch.iloc[at:at + 512]
+            payload, marks = codec.encode(np.frombuffer(b"".join(part["ids"]), "<u4"),
+                                          part["n_tokens"].to_numpy())
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": part["n_tokens"],
+                                "payload": payload, "marks": marks})
 
 
-def _to_blocks(coded: DataFrame) -> DataFrame:
-    """Gather documents in their order into blocks of at least ``BLOCK_IDS`` ids."""
+def _to_blocks(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
+    """Code documents and gather them in their order into blocks of at least ``BLOCK_IDS`` ids."""
 
     def block(part: int, number: int, first: int, rows: list[tuple]) -> pd.DataFrame:
         doc_ids, sizes, payloads, marks = zip(*rows, strict=True)
@@ -103,7 +99,7 @@ def _to_blocks(coded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, first, held, rows = TaskContext.get().partitionId(), 0, 0, 0, []
-        for batch in batches:
+        for batch in _coded(batches, lengths):
             for row in zip(batch["doc_id"], batch["n_tokens"], batch["payload"], batch["marks"],
                            strict=True):
                 rows.append(row)
@@ -114,7 +110,7 @@ def _to_blocks(coded: DataFrame) -> DataFrame:
         if rows:
             yield block(part, number, first, rows)
 
-    return coded.mapInPandas(run, BLOCKS)
+    return tokens.mapInPandas(run, BLOCKS)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
@@ -133,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     # Finding the ranges reads the rows once more, so they are coded after it.
     by = [F.col("doc_id").cast("long"), F.col("row_id")]
     ordered = tokens.repartitionByRange(*by).sortWithinPartitions(*by)
-    (_to_blocks(_encode_rows(ordered, lengths)).write
+    (_to_blocks(ordered, lengths).write
      .option("compression", "none").parquet(f"{path}/blocks"))
 
 

@@ -50,19 +50,24 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         # Texts that name special tokens are encoded whole, as the names may hold several parts.
+        self.whole = Tokenizer.from_str(spec)
+        self.tokenizer.encode_special_tokens = True  # spares a search for names that are not there
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first_marks = {name[0] for name in self.special}
         self.cache: dict[str, bytes] = {}
 
-    def _splits(self, text: str) -> bool:
-        """Whether the parts of a text can be encoded apart."""
-        return (_is_plain(text) and not (any(mark in text for mark in self.first_marks)
-                                         and any(name in text for name in self.special)))
+    def _names_special(self, text: str) -> bool:
+        return (any(mark in text for mark in self.first_marks)
+                and any(name in text for name in self.special))
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_whole(self, text: str) -> bytes:
+        """Ids of a text that names special tokens."""
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _learn(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of parts, each standing for itself after one space."""
         split, need = [], set()
@@ -90,9 +95,14 @@ class TextEncoder:
         out: list[bytes] = []
         for at in range(0, len(texts), group):
             some = [t or "" for t in texts[at:at + group]]
-            parts = [t.split(" ") if t and self._splits(t) else None for t in some]
+            named = {i for i, t in enumerate(some) if self._names_special(t)}
+            parts = [t.split(" ") if t and i not in named and _is_plain(t) else None
+                     for i, t in enumerate(some)]
             # The first part has no space before it; texts that are not plain go whole.
-            first = self._encode([t if p is None else p[0] for t, p in zip(some, parts, strict=True)])
+            first = self._encode(["" if i in named else t if p is None else p[0]
+                                  for i, (t, p) in enumerate(zip(some, parts, strict=True))])
+            for i in named:
+                first[i] = self._encode_whole(some[i])
             found = [[f] if p is None else [f, *map(self.cache.get, p[1:])]
                      for f, p in zip(first, parts, strict=True)]
             gaps = [(p, ids, [i for i, x in enumerate(ids) if x is None])
