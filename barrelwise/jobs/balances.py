@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
 from barrelwise.operators import balances as ops
+from barrelwise.operators import inventory
 from barrelwise.operators.commodities import current_dimension
 from barrelwise.plans.price_reports import register_view
 from barrelwise.sources import sinks
@@ -87,3 +88,13 @@ def export_balance_records(spark: SparkSession, folder: str) -> DataFrame:
 def balance_anomalies(spark: SparkSession, folder: str, days: int = 28, k: float = 3.0) -> DataFrame:
     """Weekly balances far from their commodity's trailing mean."""
     return ops.balance_anomalies(Tables(spark, folder).supply_demand_balance, days, k)
+
+
+def inventory_seasonal_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weekly inventory against the commodity's range for that week in the five years before."""
+    return inventory.seasonal_range(_balances(spark, folder))
+
+
+def drawdown_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every week's chance that inventory is critical within the next four weekly balances."""
+    return inventory.drawdown_warnings(_balances(spark, folder))

@@ -124,3 +124,10 @@ def outage_detours(spark: SparkSession, folder: str) -> DataFrame:
     """What other pipelines could carry of each disrupted pipeline's flow, and what stays cut off."""
     pipes, _ = ops.conform_pipes(_pipes(spark, folder))
     return detours.outage_detours(pipes)
+
+
+def country_supply_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the pipeline and refinery capacity that depends on it and what is offline."""
+    pipes, _ = ops.conform_pipes(_pipes(spark, folder), keep=("countries_crossed",))
+    refineries, _ = ops.conform_refineries(_refineries(spark, folder))
+    return ops.country_supply_risk(pipes, refineries)

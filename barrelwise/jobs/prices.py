@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barrelwise.functions.columns import trimmed
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, report_dir, run_name, table_dir)
+from barrelwise.operators import benchmarks
 from barrelwise.operators import commodities as dim_ops
 from barrelwise.operators import forecasts
 from barrelwise.operators import prices as ops
@@ -216,3 +217,13 @@ def commodity_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
     series = _series(spark, folder).select(
         "commodity_code", "price_date", "source", "price_value", "ingested_at")
     return dim_ops.enrich_as_of(series, Tables(spark, folder).energy_commodities)
+
+
+def refining_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily refining margins and Brent's premium over WTI, with the margin's rank within a year."""
+    return benchmarks.refining_margins(_daily(spark, folder, codes=benchmarks.MARGIN_CODES))
+
+
+def reconciled_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily price per commodity that a single faulty source can't distort."""
+    return benchmarks.reconciled_prices(_series(spark, folder))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from barrelwise.jobs.common import (
     DEFAULT_RUN_AT, quarantine_dir, run_name, table_dir)
+from barrelwise.jobs.payloads import land_payload_prices
 from barrelwise.operators import narrative, scoring
-from barrelwise.operators.prices import DEFAULT_AS_OF, SCORED_CODES, as_date, daily_prices
+from barrelwise.operators.prices import (
+    DEFAULT_AS_OF, SCORED_CODES, as_date, daily_from_series, daily_prices, load_price_series, rejected_prices)
 from barrelwise.plans import signal_history as history
 from barrelwise.plans import signal_run as plan
 from barrelwise.session import job_dir
 from barrelwise.sources import sinks
+from barrelwise.sources.price_store import read_price_series, write_price_series
 from barrelwise.sources.tables import Tables
 
 
@@ -130,10 +133,48 @@ def signal_run(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
                              plan.codes_frame(spark, codes), as_of, run_at, client_factory)
     narrated = sinks.persist(rows, job_dir(spark, folder, "runs", "signal_run",
                                            f"run={run_name(run, *sorted(set(codes)))}"))
-    # A partition for each code, so a later run for fewer codes replaces only theirs.
+    _append_run(spark, folder, narrated, run, codes)
+    return narrated.select(*plan.SIGNAL_RUN_COLUMNS)
+
+
+def _append_run(spark: SparkSession, folder: str, narrated: DataFrame, run: str, codes: Sequence[str]) -> None:
+    """Append a run's analysed rows that pass the gate to the signals table.
+
+    Each code has its own partition, so a later run for fewer codes replaces only theirs.
+    """
     sinks.persist_runs(plan.appendable(narrated), table_dir(spark, folder, "signals"),
                        {code: run_name(run, code) for code in codes}, "commodity_code")
-    return narrated.select(*plan.SIGNAL_RUN_COLUMNS)
+
+
+REFRESH_FEATURES = ("return_30d", "volatility", "utilization_pct", "inventory_days")
+REFRESH_COLUMNS = ("signal_id", "commodity_code", "generated_at", "latest_price", "price_date", "price_source",
+                   *REFRESH_FEATURES, *scoring.COMPONENTS, "composite_score", "signal_rating", "ai_analysis",
+                   "status")
+REFRESH_AT = DEFAULT_RUN_AT + dt.timedelta(hours=7)
+
+
+def daily_signal_refresh(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                         run_at: dt.datetime = REFRESH_AT,
+                         client_factory: Callable[[], object] = narrative.RuleNarrator) -> DataFrame:
+    """The daily run from raw payloads to signals: one row for each scored commodity.
+
+    Prices of all payloads are landed by ingest day and written as a price series of their own; rejected
+    elements and rows go to the quarantine.  The signals are scored and narrated from that series, stored
+    once, and appended to the signals table where they pass the gate.  A retry with the same ``run_at``
+    replaces what the run wrote by the same rows.
+    """
+    landed = land_payload_prices(spark, folder)
+    sinks.write_table(rejected_prices(landed), quarantine_dir(spark, folder, "payload_prices"))
+    series = table_dir(spark, folder, "payload_price_series")
+    write_price_series(load_price_series(landed), series)
+    daily = daily_from_series(read_price_series(spark, series).filter(F.col("commodity_code").isin(*SCORED_CODES)))
+    rows = plan.narrated_run(daily, Tables(spark, folder).supply_demand_balance, plan.codes_frame(spark), as_of,
+                             run_at, client_factory, keep=REFRESH_FEATURES)
+    run = run_name("run", run_at.strftime("%Y%m%dT%H%M%S"))
+    narrated = sinks.persist(rows.join(plan.newest_price(daily, as_of), "commodity_code", "left"),
+                             job_dir(spark, folder, "runs", "daily_signal_refresh", f"run={run}"))
+    _append_run(spark, folder, narrated, run, SCORED_CODES)
+    return narrated.select(*REFRESH_COLUMNS)
 
 
 def _feature_signals_with_context(spark: SparkSession, folder: str) -> DataFrame:

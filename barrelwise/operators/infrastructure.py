@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.functions.columns import ratio, strip_underscores
+from barrelwise.functions.columns import ratio, strip_underscores, trimmed
 
 # Pipeline status labels.
 PIPELINE_STATUSES = ("Operational", "Reduced Flow", "Shutdown", "Planned Maintenance",
@@ -225,11 +225,11 @@ def refinery_id_from_name(name: Column, region: Column) -> Column:
                                       F.lit("_"), region))
 
 
-def conform_pipes(pipes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform_pipes(pipes: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Distinct pipeline records with defaults, derived ids and parsed countries.
 
     Returns (accepted, quarantined); a status outside the known labels is
-    quarantined.
+    quarantined.  ``keep`` names stored columns to carry along with the accepted rows.
     """
     filled = pipes.distinct().select(
         *_fill_text(("pipeline_id", "name", "commodity", "origin", "destination")),
@@ -244,7 +244,7 @@ def conform_pipes(pipes: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("pipeline_id") == "", pipeline_id_from_name(F.col("name")))
         .otherwise(F.col("pipeline_id")).alias("pipeline_id"),
         "name", "commodity", "origin", "destination", "capacity_bpd", "current_flow_bpd",
-        "status", "length_miles", countries.alias("countries"))
+        "status", "length_miles", countries.alias("countries"), *keep)
     quarantine = filled.filter(~ok).withColumn("reject_reason", F.lit("unknown status"))
     return accepted, quarantine
 
@@ -305,3 +305,35 @@ def asset_records(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
             "status", "crude_type", "throughput_bpd",
             refinery_offline(F.col("throughput_bpd")).alias("offline_bpd"))).alias("record"))
     return p.unionByName(r)
+
+
+def countries_crossed() -> Column:
+    """The distinct countries in the stored text: a JSON array, or else names between commas."""
+    stored = F.coalesce(F.from_json("countries_crossed", "array<string>"), F.split("countries_crossed", ","))
+    return F.array_distinct(F.filter(F.transform(stored, trimmed), lambda name: name != ""))
+
+
+def country_supply_risk(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
+    """Capacity that depends on each country, and how much of it is offline.
+
+    Takes conformed assets, pipelines with their stored ``countries_crossed``.  A pipeline counts in
+    full for every country that it crosses.
+    """
+    def totals(side: str, offline: Column) -> list[Column]:
+        return [F.lit(1).alias(side), F.col("capacity_bpd").alias(f"{side}_capacity"), offline.alias(f"{side}_offline")]
+
+    crossing = pipes.select(F.explode(countries_crossed()).alias("country"), *totals("pipe", pipe_offline()))
+    located = refineries.select(trimmed("country").alias("country"),
+                                *totals("refinery", refinery_estimated_offline())).filter("country != ''")
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0.0))
+
+    offline = F.col("pipe_offline_bpd") + F.col("refinery_offline_bpd")
+    capacity = F.col("pipe_capacity_bpd") + F.col("refinery_capacity_bpd")
+    return (crossing.unionByName(located, allowMissingColumns=True).groupBy("country")
+            .agg(F.count("pipe").alias("pipes"), total("pipe_capacity").alias("pipe_capacity_bpd"),
+                 total("pipe_offline").alias("pipe_offline_bpd"), F.count("refinery").alias("refineries"),
+                 total("refinery_capacity").alias("refinery_capacity_bpd"),
+                 total("refinery_offline").alias("refinery_offline_bpd"))
+            .withColumn("offline_pct", F.try_divide(offline, capacity) * 100.0))

@@ -104,8 +104,11 @@ def data_sources_json() -> Column:
 def narrated_run(daily: DataFrame, balances: DataFrame, codes: DataFrame,
                  as_of: dt.date | str, run_at: dt.datetime,
                  client_factory: Callable[[], object] = narrative.RuleNarrator,
-                 base_delay: float = 1.0) -> DataFrame:
-    """Signal rows of one run with narrative and status (lazy; persist before reuse)."""
+                 base_delay: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
+    """Signal rows of one run with narrative and status (lazy; persist before reuse).
+
+    ``keep`` names features to carry along.
+    """
     scored = score_features(derive_signal_features(daily, balances, codes, as_of))
     prompted = with_prompts(scored, F.col("latest_price"), F.col("return_30d"),
                             F.col("volatility"))
@@ -117,7 +120,14 @@ def narrated_run(daily: DataFrame, balances: DataFrame, codes: DataFrame,
         "signal_rating",
         F.substring("ai_analysis", 1, scoring.NARRATIVE_LIMIT).alias("ai_analysis"),
         F.lit(DEFAULT_CONFIDENCE).alias("confidence_score"),
-        data_sources_json().alias("data_sources"), "status")
+        data_sources_json().alias("data_sources"), "status", *keep)
+
+
+def newest_price(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Each commodity's newest daily price on or before ``as_of``, with its date and source."""
+    newest = F.max(F.struct("price_date", F.col("price_value").alias("latest_price"),
+                            F.col("source").alias("price_source"))).alias("newest")
+    return up_to(daily, as_of).groupBy("commodity_code").agg(newest).select("commodity_code", "newest.*")
 
 
 SIGNAL_RUN_COLUMNS = ("signal_id", "commodity_code", "generated_at", *scoring.COMPONENTS,

@@ -15,6 +15,7 @@ from barrelwise.functions.columns import (
 from barrelwise.operators.commodities import current_dimension
 
 EIA_SOURCE = "EIA"
+FRED_SOURCE = "FRED"
 # FRED series ids and the commodity codes they price.
 FRED_SERIES_CODES = (("DCOILWTICO", "WTI"), ("DCOILBRENTEU", "BRENT"), ("DHHNGSP", "HH"))
 # Code every weekly petroleum summary row is filed under.
@@ -109,6 +110,20 @@ def fred_code(series_id: Column) -> Column:
     return expr
 
 
+def classify_fred_observations(payloads: DataFrame) -> DataFrame:
+    """Every observation as a price row, in the columns of ``classify_eia_elements``."""
+    code, value = fred_code(F.col("series_id")), F.col("el.value")
+    reason = (F.when(code.isNull(), F.lit("unmapped series"))
+              .when(strict_iso_date(F.col("el.date")).isNull(), F.lit("bad date"))
+              .otherwise(value_reject_reason(value)))
+    return (payloads.select("payload_id", "series_id", "fetched_at", F.posexplode("observations").alias("pos", "el"))
+            .select("payload_id", (F.col("pos") + 1).cast("int").alias("position"), code.alias("commodity_code"),
+                    F.lit("").alias("commodity_name"), F.col("el.date").alias("price_date"),
+                    parse_number(value).alias("price_value"), F.lit(FRED_SOURCE).alias("source"),
+                    F.col("fetched_at").alias("ingested_at"), value.alias("raw_value"),
+                    reason.alias("reject_reason")))
+
+
 def fred_latest_prices(payloads: DataFrame) -> DataFrame:
     """The first (newest) observation of each payload; never an older one."""
     first = F.get(F.col("observations"), 0)

@@ -90,8 +90,8 @@ def write_json_report(df: DataFrame, path: str) -> DataFrame:
             .option("timeZone", "UTC").option("mode", "FAILFAST").json(path))
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """JSON Lines with ISO UTC timestamps; touched partitions are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True) -> None:
+    """JSON Lines with ISO UTC timestamps; touched partitions are replaced, or all unless ``dynamic``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC")
      .option("ignoreNullFields", "false").partitionBy(*partition_by).json(path))
