@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.llm.huffman import STRIDE, Codec, code_lengths
 from barrelwise.llm.staging import new_folder, stage
-from barrelwise.llm.tokens import encoder, read_tokenizer
+from barrelwise.llm.tokens import encoder, largest_id, read_tokenizer
 
 END_ID = 0
 BLOCK_IDS = 1 << 19
@@ -35,9 +35,9 @@ BLOCKS = ("part int, block long, first_token long, n_tokens long, doc_ids array<
           "sizes array<long>, payload binary, marks binary")
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """Token ids of every text, with the end id, as packed unsigned 32-bit integers."""
-    spec, end = read_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+def tokenize(docs: DataFrame, spec: str, width: str, end_id: int = END_ID) -> DataFrame:
+    """Token ids of every text, with the end id, as packed integers of the numpy type ``width``."""
+    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -45,21 +45,22 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
                 part = batch.iloc[at:at + 1024]
                 ids = [x + end for x in encoder(spec).encode(part["text"].tolist())]
                 yield pd.DataFrame({"row_id": part["row_id"], "doc_id": part["doc_id"],
-                                    "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                                    "n_tokens": [len(x) // 4 for x in ids],
+                                    "ids": [np.frombuffer(x, "<u4").astype(width).tobytes() for x in ids]})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"),
                        F.col("doc_id").cast("string").alias("doc_id"), "text")
     return rows.mapInPandas(run, TOKENS)
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, width: str) -> DataFrame:
     """How often each id occurs over all documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 1024):
-                found = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at:at + 1024]), "<u4"))
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at:at + 1024]), width))
                 if len(found) > len(total):
                     found[:len(total)] += total
                     total = found
@@ -72,19 +73,19 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _coded(batches: Iterator[pd.DataFrame], lengths: np.ndarray) -> Iterator[pd.DataFrame]:
+def _coded(batches: Iterator[pd.DataFrame], lengths: np.ndarray, width: str) -> Iterator[pd.DataFrame]:
     """Rows with their ids coded: ``payload`` and ``marks``."""
     codec = Codec(lengths)
     for batch in batches:
         for at in range(0, len(batch), 512):
             part = batch.iloc[at:at + 512]
-            payload, marks = codec.encode(np.frombuffer(b"".join(part["ids"]), "<u4"),
+            payload, marks = codec.encode(np.frombuffer(b"".join(part["ids"]), width),
                                           part["n_tokens"].to_numpy())
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": part["n_tokens"],
                                 "payload": payload, "marks": marks})
 
 
-def _to_blocks(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
+def _to_blocks(tokens: DataFrame, lengths: np.ndarray, width: str) -> DataFrame:
     """Code documents and gather them in their order into blocks of at least ``BLOCK_IDS`` ids."""
 
     def block(part: int, number: int, first: int, rows: list[tuple]) -> pd.DataFrame:
@@ -99,7 +100,7 @@ def _to_blocks(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, first, held, rows = TaskContext.get().partitionId(), 0, 0, 0, []
-        for batch in _coded(batches, lengths):
+        for batch in _coded(batches, lengths, width):
             for row in zip(batch["doc_id"], batch["n_tokens"], batch["payload"], batch["marks"],
                            strict=True):
                 rows.append(row)
@@ -117,8 +118,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
                       end_id: int = END_ID) -> None:
     """Write the token files of ``docs`` (``doc_id``, ``text``) to a new folder ``path``."""
     spark = docs.sparkSession
-    tokens = stage(tokenize(docs, tokenizer_path, end_id), "token-ids")
-    counts = count_ids(tokens).toPandas()  # a row for each id in use: at most the vocabulary
+    spec = read_tokenizer(tokenizer_path)
+    # Two bytes an id halve what is staged and shuffled; larger vocabularies need four.
+    width = "<u2" if max(largest_id(spec), end_id) < 1 << 16 else "<u4"
+    tokens = stage(tokenize(docs, spec, width, end_id), "token-ids")
+    counts = count_ids(tokens, width).toPandas()  # a row for each id in use: at most the vocabulary
     size = int(counts["id"].max()) + 1 if len(counts) else 1
     total = np.zeros(size, np.int64)
     total[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
@@ -129,7 +133,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     # Finding the ranges reads the rows once more, so they are coded after it.
     by = [F.col("doc_id").cast("long"), F.col("row_id")]
     ordered = tokens.repartitionByRange(*by).sortWithinPartitions(*by)
-    (_to_blocks(ordered, lengths).write
+    (_to_blocks(ordered, lengths, width).write
      .option("compression", "none").parquet(f"{path}/blocks"))
 
 

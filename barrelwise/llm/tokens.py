@@ -27,6 +27,13 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def largest_id(spec: str) -> int:
+    """The largest id that a tokenizer gives."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(spec).get_vocab(with_added_tokens=True).values(), default=0)
+
+
 def default_tokenizer_path(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

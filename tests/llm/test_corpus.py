@@ -58,6 +58,17 @@ def test_huffman_round_trip_within_the_limit():
         assert (codec.decode(data, starts, counts) == part).all()
 
 
+def test_token_files_hold_ids_above_two_bytes(spark, byte_tokenizer, tmp_path):
+    docs = spark.createDataFrame([(2, "some words"), (1, None)], "doc_id long, text string")
+    ids = {}
+    for end in (0, 70_000):
+        token_files.write_token_files(docs, str(tmp_path / str(end)), byte_tokenizer, end)
+        rows = token_files.read_token_files(spark, str(tmp_path / str(end))).collect()
+        ids[end] = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows}
+    assert ids[70_000] == {doc: [*found[:-1], 70_000] for doc, found in ids[0].items()}
+    assert ids[0][1] == [0] and len(ids[0][2]) > 2
+
+
 def test_token_files_hold_all_ids_in_order(spark, byte_tokenizer, tmp_path):
     texts = ["b a", None, "", "long text " * 3000, "twice", "twice"]
     table = docs(spark, texts, [2**60 + 1, 5, 7, 1, 9, 9]).unionByName(docs(spark, ["no id"], [None]))
