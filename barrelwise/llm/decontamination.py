@@ -85,10 +85,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
                             & F.col("text_hash").eqNullSafe(F.col("likely_hash")))
     same = (F.col("gram") == gram) & (F.col("of") == F.col("width"))
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("width")).alias("end"))
-    hits = (found.groupBy("doc_id", "text_hash")
-            .agg(F.array_sort(F.collect_set(F.when(same, span))).alias("spans"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(same, F.col("item_ids"))))))
-                 .alias("items")))
+    # The words of a whole text stay behind: a text may have as many hits as words.
+    hits = (found.filter(same).select("doc_id", "text_hash", span.alias("span"), "item_ids")
+            .groupBy("doc_id", "text_hash")
+            .agg(F.array_sort(F.collect_set("span")).alias("spans"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items")))
     other = hits.withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_hash"})
     joined = counts.join(other, F.col("doc_id").eqNullSafe(F.col("hit_id"))
                          & (F.col("text_hash") == F.col("hit_hash")), "left")
