@@ -228,10 +228,11 @@ def test_contamination_and_removal(spark):
     assert nothing.filter("n_hit > 0").count() == 0 and nothing.count() == 6
 
 
-def test_hits_move_without_the_texts_around_them(spark, capsys):
+@pytest.mark.parametrize("job", [decontamination.remove_contaminated, decontamination.contamination_report])
+def test_hits_move_without_the_texts_around_them(spark, capsys, job):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
-    decontamination.remove_contaminated(docs(spark, [item, "a b"]), benchmark).explain("formatted")
+    job(docs(spark, [item, "a b"]), benchmark).explain("formatted")
     inputs = re.findall(r"\) ObjectHashAggregate\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert inputs and not [i for i in inputs if re.search(r"\b(words|text)#", i)]
 
