@@ -78,3 +78,8 @@ def test_window_regex_sees_windows(plans):
 
 def test_ingest_cutoff_reaches_the_scan(plans):
     assert "LessThanOrEqual(ingested_at," in plans["price_series_history"]
+
+
+def test_forecasts_compute_daily_prices_once(spark, data_root):
+    plan = physical_plan(prices.price_forecasts(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("FileScan") == 1
