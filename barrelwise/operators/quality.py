@@ -24,7 +24,11 @@ LANDING_COLUMNS = ("commodity_code", "commodity_name", "price_date", "price_valu
 def landing_quality_report(landing: DataFrame) -> DataFrame:
     """Fault counts per (source as given, UTC ingest date)."""
     v = F.col("price_value")
-    distinct_rows = landing.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Landed files hold far more rows than their size suggests.  Dealt out by their hash, repeats stay together and
+    # adaptive execution keeps what a task compares at once small; repeats of one row may still be split.
+    dealt = (landing.select(*LANDING_COLUMNS, F.xxhash64(*LANDING_COLUMNS).alias("row_hash"))
+             .hint("rebalance", "row_hash"))
+    distinct_rows = dealt.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     flagged = distinct_rows.select(
         "source", utc_date("ingested_at").alias("ingest_date"), "n",
         v.isNull().alias("is_null"),

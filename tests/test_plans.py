@@ -80,6 +80,11 @@ def test_ingest_cutoff_reaches_the_scan(plans):
     assert "LessThanOrEqual(ingested_at," in plans["price_series_history"]
 
 
+def test_quality_report_deals_rows_out_before_comparing_them(plans):
+    plan = plans["landing_quality_report"]
+    assert "HashAggregate" not in plan[plan.rindex("Exchange "):]
+
+
 def test_forecasts_compute_daily_prices_once(spark, data_root):
     plan = physical_plan(prices.price_forecasts(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("FileScan") == 1
