@@ -2,7 +2,8 @@
 
 Benchmark items become windows of 13 consecutive words (a shorter item is one window).
 Every word position of every document is hashed with the words after it and looked up
-among the windows; the words themselves confirm a hit.
+among the hashes of the windows.  Only what is found there meets the windows themselves,
+whose words confirm a hit.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from barrelwise.llm.staging import free_name, stage
 
 WINDOW = 13
-#: Up to this many windows are sent to every executor (some 200 MB); more are joined by a shuffle.
-BROADCAST_WINDOWS = 1_000_000
+#: The hashes of up to this many windows are sent to every executor (some 150 MB); more are joined by a shuffle.
+BROADCAST_WINDOWS = 2_000_000
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -34,15 +35,40 @@ def words_of(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows (``gram``, its ``width`` and ``hash``) with the items that hold them."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                             words_of(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    """Windows (``gram``, its words; ``width`` and ``hash``), once for each item that holds them."""
+    parts = int(benchmark.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Many windows come of a small file, which one task would read.
+    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").repartition(parts, "item_id")
+             .select("item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") > 0))
     width = F.least(F.size("words"), F.lit(window))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - width + 1))
     return (items.select("item_id", "words", width.alias("width"), starts.alias("at"))
             .select("item_id", "width", F.slice("words", F.col("at"), F.col("width")).alias("gram"))
-            .groupBy("gram", "width").agg(F.collect_set("item_id").alias("item_ids"))
-            .withColumn("hash", F.xxhash64("gram")))
+            .select("item_id", "width", F.array_join("gram", " ").alias("gram"), F.xxhash64("gram").alias("hash"))
+            .distinct())
+
+
+def _places_with(texts: DataFrame, hashes: DataFrame, widths: list[int], few: bool) -> DataFrame:
+    """Where ``texts`` have words of one of the ``hashes``: ``at``, ``width``, ``hash`` and the words (``found``)."""
+    words = texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words"))
+    at = words.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "word"))
+    gram = F.slice("words", F.col("at") + 1, F.col("width"))
+    if len(widths) == 1:
+        at = at.withColumn("width", F.lit(widths[0]))
+    else:  # at most one width for each length up to the window
+        at = at.withColumn("width", F.explode(F.array(*map(F.lit, widths)).cast("array<int>")))
+    at = at.withColumn("hash", F.xxhash64(gram))
+    if few:
+        places = at.join(F.broadcast(hashes), "hash", "left_semi")
+    else:  # only hashes and positions move, then each text with a hit once
+        likely = (at.select("doc_id", "text_hash", "at", "width", "hash").join(hashes, "hash", "left_semi")
+                  .groupBy(F.col("doc_id").alias("likely_id"), F.col("text_hash").alias("likely_hash"))
+                  .agg(F.collect_set(F.struct("at", "width", "hash")).alias("places")))
+        places = (texts.join(likely, F.col("doc_id").eqNullSafe(F.col("likely_id"))
+                             & (F.col("text_hash") == F.col("likely_hash")))
+                  .select("doc_id", "text_hash", words_of(F.col("text")).alias("words"), "places")
+                  .select("doc_id", "text_hash", "words", F.inline("places")))
+    return places.select("doc_id", "text_hash", "at", "width", "hash", F.array_join(gram, " ").alias("found"))
 
 
 def _covered(hits: Column) -> Column:
@@ -64,32 +90,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     """
     windows = stage(benchmark_windows(benchmark, window), "windows")
     widths = sorted(r["width"] for r in windows.select("width").distinct().collect())
-    count = windows.count()
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        words_of(F.col("text")).alias("words"))
-    counts = texts.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
-    at = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "word"))
-    gram = F.slice("words", F.col("at") + 1, F.col("width"))
-    if len(widths) == 1:
-        at = at.withColumn("width", F.lit(widths[0]))
-    else:  # at most one width for each length up to the window
-        at = at.withColumn("width", F.explode(F.array(*map(F.lit, widths)).cast("array<int>")))
-    at, windows = at.withColumn("hash", F.xxhash64(gram)), windows.withColumnRenamed("width", "of")
-    if count <= BROADCAST_WINDOWS:
-        found = at.join(F.broadcast(windows), "hash")
-    else:  # only hashes and positions move; the words of documents with hits confirm them afterwards
-        likely = (at.drop("words", "word").join(windows, "hash")
-                  .withColumnsRenamed({"doc_id": "likely_id", "text_hash": "likely_hash"}))
-        found = likely.join(texts.dropDuplicates(["doc_id", "text_hash"]),
-                            F.col("doc_id").eqNullSafe(F.col("likely_id"))
-                            & F.col("text_hash").eqNullSafe(F.col("likely_hash")))
-    same = (F.col("gram") == gram) & (F.col("of") == F.col("width"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    counts = texts.select("doc_id", "text_hash", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    hashes = windows.select("hash").distinct()
+    places = _places_with(texts, hashes, widths, hashes.count() <= BROADCAST_WINDOWS)
+    # Null-safe, or Spark would look for nulls in the words of every place before it looks up the hash.
+    same = F.col("gram").eqNullSafe(F.col("found")) & (F.col("of") == F.col("width"))
+    found = places.join(windows.withColumnRenamed("width", "of"), "hash").filter(same)
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("width")).alias("end"))
     # The words of a whole text stay behind: a text may have as many hits as words.
-    hits = (found.filter(same).select("doc_id", "text_hash", span.alias("span"), "item_ids")
+    hits = (found.select("doc_id", "text_hash", span.alias("span"), "item_id")
             .groupBy("doc_id", "text_hash")
             .agg(F.array_sort(F.collect_set("span")).alias("spans"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items")))
+                 F.array_sort(F.collect_set("item_id")).alias("items")))
     other = hits.withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_hash"})
     joined = counts.join(other, F.col("doc_id").eqNullSafe(F.col("hit_id"))
                          & (F.col("text_hash") == F.col("hit_hash")), "left")

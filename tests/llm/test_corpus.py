@@ -237,6 +237,14 @@ def test_hits_move_without_the_texts_around_them(spark, capsys, job):
     assert inputs and not [i for i in inputs if re.search(r"\b(words|text)#", i)]
 
 
+def test_a_large_benchmark_moves_no_word_lists(spark, capsys, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    benchmark = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(20)))], "item_id long, text string")
+    decontamination.contamination_report(docs(spark, ["a b"]), benchmark).explain("formatted")
+    moved = re.findall(r"\) (?:Broadcast)?Exchange\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not [m for m in moved if re.search(r"\bwords#", m)]
+
+
 def check_packing(rows, capacity):
     by_sequence = {}
     for r in rows:
