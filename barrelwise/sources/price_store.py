@@ -66,8 +66,8 @@ def read_price_series(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).select(*PRICE_SERIES_COLUMNS)
 
 
-def upsert_price_series(batch_series: DataFrame, path: str, staging: str) -> None:
-    """Merge a batch of accepted rows (repeats allowed) into the stored table.
+def upsert_price_series(batch_series: DataFrame, path: str, staging: str, repeats: bool = True) -> None:
+    """Merge a batch of accepted rows into the stored table; without ``repeats`` each key occurs once.
 
     Only the months present in the batch are read and rewritten; the stored
     side is pruned by a semi join on the partition column, which Spark turns
@@ -79,7 +79,7 @@ def upsert_price_series(batch_series: DataFrame, path: str, staging: str) -> Non
     batch = with_month(batch_series).select(*PRICE_SERIES_COLUMNS)
     stored = stored_table(spark, path)
     if stored is None:
-        write_price_series(newest_delivery(batch), path, dynamic=True)
+        write_price_series(newest_delivery(batch) if repeats else batch, path, dynamic=True)
         return
     months = with_month(batch_series).select(MONTH).distinct()
     current = stored.join(months, MONTH, "left_semi").select(*PRICE_SERIES_COLUMNS)

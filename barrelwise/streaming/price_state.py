@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from barrelwise.operators import prices as ops
 from barrelwise.operators.alerts import unusual_moves
 from barrelwise.sources import sinks
-from barrelwise.sources.price_store import read_price_series
+from barrelwise.sources.price_store import read_price_series, upsert_price_series
 from barrelwise.sources.schemas import PRICE_LANDING
 from barrelwise.streaming.incremental import (
-    BATCH, FILES_PER_BATCH, file_stream, price_upsert_handler, run_until_caught_up, write_batch_partition)
+    BATCH, FILES_PER_BATCH, file_stream, run_until_caught_up, write_batch_partition)
 
 #: Prices before a day that its figures may depend on.
 REACH = 31
@@ -42,14 +42,33 @@ def newest_daily(rows: DataFrame) -> DataFrame:
         "commodity_code", "price_date", "row.*")
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    schema = f"{DAILY}, part int"
+def rows_in_force(accepted: DataFrame) -> DataFrame:
+    """Accepted rows that are the ``newest`` delivery of their source or the price of their ``day``.
+
+    One exchange serves both choices.  Few rows of a task repeat each other, so they are not combined before it.
+    """
+    day = Window.partitionBy("commodity_code", "price_date")
+    source = Window.partitionBy("commodity_code", "price_date", "source")
+    newest = F.row_number().over(source.orderBy(*map(F.desc, ("ingested_at", "price_value", "commodity_name"))))
+    first = F.row_number().over(day.orderBy(F.desc_nulls_first("ingested_at"), "source", F.desc("price_value")))
+    return (accepted.repartition("commodity_code", "price_date")
+            .withColumn("newest", newest == 1).withColumn("day", first == 1).filter("newest or day"))
+
+
+def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The state, or None before the first batch."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(f"{DAILY}, part int").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _newest_days(daily: DataFrame) -> DataFrame:
+    """The ``STATE_ROWS`` newest daily prices of each commodity."""
+    newest = Window.partitionBy("commodity_code").orderBy(F.desc("price_date"))
+    return daily.withColumn("place", F.row_number().over(newest)).filter(F.col("place") <= STATE_ROWS).drop("place")
 
 
 def keep_current(spark: SparkSession, source_dir: str, work_dir: str,
@@ -60,15 +79,23 @@ def keep_current(spark: SparkSession, source_dir: str, work_dir: str,
     ``figures`` adds columns to daily prices and may look back over ``REACH`` prices.
     """
     table, state, results = (f"{work_dir}/{name}" for name in ("price_series", "state", "figures"))
-    upsert = price_upsert_handler(table, f"{work_dir}/staging", f"{work_dir}/quarantine")
     part = F.pmod(F.hash("commodity_code"), F.lit(STATE_PARTS)).alias("part")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        changes = sinks.persist(newest_daily(ops.accepted_prices(batch)), f"{work_dir}/changes")
+        write_batch_partition(ops.rejected_prices(batch), f"{work_dir}/quarantine", batch_id)
+        rows = sinks.persist(rows_in_force(ops.accepted_prices(batch)), f"{work_dir}/accepted")
+        upsert_price_series(rows.filter("newest"), table, f"{work_dir}/staging", repeats=False)
+        changes = rows.filter("day").select("commodity_code", "price_date", "price_value", "source", "ingested_at")
+        stored = _read_state(spark, state)
+        if stored is None:  # nothing to merge with
+            write_batch_partition(figures(changes.select("commodity_code", "price_date", "price_value")),
+                                  results, batch_id)
+            sinks.write_table(_newest_days(changes).select("*", part).repartition("part"), state, ["part"],
+                              dynamic=True)
+            return
         since = changes.groupBy("commodity_code").agg(F.min("price_date").alias("since"))
         parts = changes.select(part).distinct()
-        stored = _read_state(spark, state).join(parts, "part", "left_semi").drop("part")
+        stored = stored.join(parts, "part", "left_semi").drop("part")
 
         # Enough prices before the first change, or all there are?
         before = F.count_if(F.col("price_date") < F.col("since"))
@@ -87,10 +114,8 @@ def keep_current(spark: SparkSession, source_dir: str, work_dir: str,
         write_batch_partition(found.join(since, "commodity_code").filter("price_date >= since").drop("since"),
                               results, batch_id)
 
-        newest = Window.partitionBy("commodity_code").orderBy(F.desc("price_date"))
-        kept = base.withColumn("place", F.row_number().over(newest)).filter(F.col("place") <= STATE_ROWS)
         others = stored.join(since, "commodity_code", "left_anti")
-        merged = sinks.persist(kept.drop("place").unionByName(others).select("*", part), f"{work_dir}/new-state")
+        merged = sinks.persist(_newest_days(base).unionByName(others).select("*", part), f"{work_dir}/new-state")
         sinks.write_table(merged.repartition("part"), state, ["part"], dynamic=True)
 
     stream = file_stream(spark, source_dir, PRICE_LANDING, glob, files_per_batch)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -59,3 +60,20 @@ def test_a_revision_withdraws_an_alert(spark, tmp_path):
         spark.createDataFrame(part, PRICE_LANDING).coalesce(1).write.mode("append").parquet(source)
         found.append([r["price_date"].isoformat() for r in price_state.price_alerts(spark, source, work).collect()])
     assert [sorted(f) for f in found] == [[], [rows[25][2], rows[26][2]], []]
+
+
+def test_one_exchange_finds_the_newest_deliveries_and_daily_prices(spark, capsys):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    times = [None, at, at + dt.timedelta(days=1)]
+    pick = random.Random(7)
+    rows = [(pick.choice(["WTI", None]), pick.choice(["", "b", None]), f"2025-01-0{pick.randrange(1, 5)}",
+             float(pick.randrange(3)), pick.choice(["EIA", "FRED", None]), pick.choice(times)) for _ in range(200)]
+    accepted = ops.accepted_prices(spark.createDataFrame(rows, PRICE_LANDING))
+    found = price_state.rows_in_force(accepted)
+    found.explain()
+    assert len(re.findall(r"Exchange hashpartitioning", capsys.readouterr().out)) == 1
+    expected = ops.newest_delivery(accepted)
+    assert set(found.filter("newest").select(*expected.columns).collect()) == set(expected.collect())
+    daily = price_state.newest_daily(accepted)
+    assert set(found.filter("day").select(*daily.columns).collect()) == set(daily.collect())
+    assert found.filter("newest").count() == expected.count() and found.filter("day").count() == daily.count()
