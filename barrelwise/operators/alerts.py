@@ -24,7 +24,7 @@ def unusual_moves(daily: DataFrame) -> DataFrame:
     moved = (daily.select("commodity_code", "price_date", "price_value", previous.alias("previous_price"))
              .withColumn("return_pct", F.when(F.col("previous_price") > 0,
                                               (price - F.col("previous_price")) / F.col("previous_price") * 100.0)))
-    sizes = F.array_sort(F.collect_list(F.abs("return_pct")).over(w.rowsBetween(-USUAL_ROWS, -1)))
+    sizes = F.sort_array(F.collect_list(F.abs("return_pct")).over(w.rowsBetween(-USUAL_ROWS, -1)))
     n = F.size("sizes")
     middle = (F.try_element_at("sizes", F.floor((n + 1) / 2).cast("int"))
               + F.try_element_at("sizes", F.floor((n + 2) / 2).cast("int"))) / 2.0
