@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.llm.components import connected_components
 from barrelwise.llm.long_lists import by_run, meetings, runs
-from barrelwise.llm.shingles import mix, shingle_sets
+from barrelwise.llm.shingles import each_shingle_set, mix
 from barrelwise.llm.staging import free_name, stage
 
 SKETCH = 32
@@ -52,11 +52,10 @@ def sketch_documents(docs: DataFrame, width: int, k: int = SKETCH) -> DataFrame:
     @F.pandas_udf("n_shingles long, set_id long, sketch array<long>")
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for at in range(0, len(texts), 256):
-            for hashes in shingle_sets(texts.iloc[at:at + 256].tolist(), width):
-                set_id = mix(hashes.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(hashes)))
-                rows.append((len(hashes), int(set_id.view(np.int64)[0]) if len(hashes) else None,
-                             _signed(hashes[:k])))
+        for hashes in each_shingle_set(texts.tolist(), width):
+            set_id = mix(hashes.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(hashes)))
+            rows.append((len(hashes), int(set_id.view(np.int64)[0]) if len(hashes) else None,
+                         _signed(hashes[:k])))
         return pd.DataFrame({"n_shingles": [r[0] for r in rows],
                              "set_id": pd.array([r[1] for r in rows], "Int64"),
                              "sketch": [r[2] for r in rows]})
@@ -196,8 +195,7 @@ def _full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, width: int)
 
     @F.pandas_udf("values array<long>, parity array<long>")
     def full_set(texts: pd.Series) -> pd.DataFrame:
-        sets = [h for at in range(0, len(texts), 256)
-                for h in shingle_sets(texts.iloc[at:at + 256].tolist(), width)]
+        sets = list(each_shingle_set(texts.tolist(), width))
         return pd.DataFrame({"values": [h.view(np.int64) for h in sets],
                              "parity": [_parity(h) for h in sets]})
 
@@ -207,20 +205,16 @@ def _full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, width: int)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep pairs whose full shingle sets are similar."""
-
-    @F.pandas_udf("boolean")
-    def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(first, second, strict=True):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+    """Keep pairs whose full shingle sets are similar.
 
+    Built-in functions take the sets pair by pair; Python would get thousands of pairs at once.
+    """
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(end),
                                        F.col("values").alias(f"set_{end}")), end)
-    return pairs.filter(similar("set_a", "set_b")).select("a", "b")
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    return (pairs.select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("all"))
+            .filter(100 * F.col("both") >= percent * (F.col("all") - F.col("both"))).select("a", "b"))
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

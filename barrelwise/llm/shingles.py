@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+#: Characters of text hashed at once; that takes some hundred bytes of memory for each.
+AT_ONCE = 1 << 18
 _SEED = np.random.default_rng(20240229)
 _BYTE = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE = _SEED.integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
@@ -61,3 +63,14 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> list[np.ndarray]:
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def each_shingle_set(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray]:
+    """``shingle_sets`` one after another, in memory that does not grow with the number of texts."""
+    first, held = 0, 0
+    for at, text in enumerate(texts):
+        if held and held + len(text or "") > AT_ONCE:
+            yield from shingle_sets(texts[first:at], width)
+            first, held = at, 0
+        held += len(text or "") + 1
+    yield from shingle_sets(texts[first:], width)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from barrelwise.llm import (decontamination, huffman, licenses, near_duplicates, packing, token_files,
                             tokens, top_k)
+from barrelwise.llm import shingles as hashed
 from barrelwise.llm.components import connected_components
 
 
@@ -245,6 +246,25 @@ def test_a_large_benchmark_moves_no_word_lists(spark, capsys, monkeypatch):
     assert moved and not [m for m in moved if re.search(r"\bwords#", m)]
 
 
+def test_full_sets_are_compared_pair_by_pair(spark, capsys):
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    sets = spark.createDataFrame([(1, list(range(9))), (2, list(range(1, 10))), (3, list(range(2, 11)))],
+                                 "set_id long, values array<long>")
+    found = near_duplicates._verified(pairs, sets, 80)
+    found.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert found.collect() == [(1, 2)]
+
+
+def test_shingle_sets_do_not_depend_on_what_is_hashed_at_once(monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [made_up(rng, 30), None, "", "one two", made_up(rng, 60), "x"]
+    monkeypatch.setattr(hashed, "AT_ONCE", 100)
+    found = list(hashed.each_shingle_set(texts, 4))
+    assert [f.tolist() for f in found] == [s.tolist() for s in hashed.shingle_sets(texts, 4)]
+    assert not list(hashed.each_shingle_set([], 4))
+
+
 def check_packing(rows, capacity):
     by_sequence = {}
     for r in rows:
