@@ -44,6 +44,23 @@ def test_cached_encoding_equals_whole_encoding(byte_tokenizer):
     assert encoder.encode([None]) == [b""]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(name, monkeypatch):
+    path, pick = tokens.default_tokenizer_path(name), random.Random(4)
+    encoder, library = tokens.TextEncoder(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
+    texts = ["".join(pick.choices("abstÉß'.,!-7 \n", [9, 9, 9, 9, 1, 1, 1, 2, 2, 1, 1, 1, 7, 2], k=60))
+             for _ in range(3000)]  # made up of whatever may end a word
+    plain = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda some: asked.extend(some) or encode(some))
+    words = ["".join(pick.choices("efgh", k=12)) for _ in range(2000)]
+    text = "x " + ", ".join(words) + ".\n" + "! ".join(words)
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(
+        text, add_special_tokens=False).ids
+    assert len(asked) < 20  # texts handed to the library for 2,000 new words, each with two marks
+
+
 def test_huffman_round_trip_within_the_limit():
     rng = np.random.default_rng(0)
     ids = np.minimum(rng.geometric(0.3, 20_000), 900).astype("<u4")
